@@ -98,7 +98,7 @@ RANK = ("OrderDate DESC NULLS LAST, "
         f"CASE WHEN regexp_full_match(RawID, '{INT}') THEN TRY_CAST(RawID AS DECIMAL(38,0)) END "
         "ASC NULLS LAST, " + ", ".join(f"{c} ASC NULLS LAST" for c in TYPED) + ", RawID ASC NULLS LAST")
 CHECK_BAD = " OR ".join(
-    [f"{c} IS NULL" for c in NOT_NULL] + [f"length({c}) > {n}" for c, n in WIDTHS.items()])
+    [f"{c} IS NULL" for c in NOT_NULL] + [f"coalesce(length({c}) > {n}, false)" for c, n in WIDTHS.items()])
 
 # Cleaned feed, per-batch typed rows, per-batch check outcome and the two batch choices.
 FEED_CTES = f"""
@@ -656,3 +656,6 @@ REFERENCE_SQL = {
     "incremental_batch_load": INCREMENTAL_BATCH_LOAD_SQL,
     "rebuild_star_from_feed": REBUILD_STAR_FROM_FEED_SQL,
 }
+
+# The newest batch whose typed rows pass the NULL and width checks (NULL when none does).
+LOADABLE_BATCH_SQL = _with(FEED_CTES) + "\nSELECT loadable FROM pick"

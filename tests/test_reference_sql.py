@@ -7,7 +7,8 @@ import pytest
 from compare import assert_same_rows
 from conftest import data_dir, duck_views
 from starload.plans import jobs
-from starload.plans.reference_sql import REFERENCE_SQL
+from starload.operators.quality import CheckFailed
+from starload.plans.reference_sql import LOADABLE_BATCH_SQL, REFERENCE_SQL
 from starload.streaming import feed_stream
 
 FOLDERS = ["sf0.001", "odd"]
@@ -29,7 +30,12 @@ def duck(folder):
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_job_matches_reference_sql(spark, folder, duck, name):
-    df = job_for(name)(spark, folder)
+    try:
+        df = job_for(name)(spark, folder)
+    except CheckFailed:
+        # A load job refuses to run when no delivery batch passes the checks.
+        assert duck.execute(LOADABLE_BATCH_SQL).fetchone()[0] is None
+        return
     rows = df.collect()
     cur = duck.execute(REFERENCE_SQL[name])
     expected = cur.fetchall()
