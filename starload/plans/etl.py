@@ -63,12 +63,15 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def load_star(spark: SparkSession, typed: DataFrame, star: S.Star,
               start: str = S.CALENDAR_START, end: str = S.CALENDAR_END,
-              materialized: bool = False) -> LoadResult:
+              materialized: bool = False, check: bool = True) -> LoadResult:
     """Merge one batch of typed lines onto ``star``: customers, products, calendar, facts.
 
     New dimension rows get their keys (materialised by a checkpoint) before the
     fact join. Dimension keys must stay unique and the new fact lines unique on
     (OrderID, ProductKey) and fully resolved, otherwise CheckFailed is raised.
+    With ``check=False`` the caller checks instead, usually on the written
+    tables through :func:`check_load` before committing them, which avoids
+    computing the merge twice.
     """
     typed = typed.select(*S.TYPED_FIELDS)
     if not materialized:
@@ -81,11 +84,13 @@ def load_star(spark: SparkSession, typed: DataFrame, star: S.Star,
     resolved = facts.resolve_keys(typed, customers, products, dates)
     new_facts = facts.new_fact_rows(star.facts, resolved)
     merged = S.Star(customers, products, dates, star.facts.unionByName(new_facts))
-    _check_load(merged, new_facts)
+    if check:
+        check_load(merged, new_facts)
     return LoadResult(merged, new_facts, cust_changes, prod_changes)
 
 
-def _check_load(star: S.Star, new_facts: DataFrame) -> None:
+def check_load(star: S.Star, new_facts: DataFrame) -> None:
+    """Raise CheckFailed if a dimension key or a new fact key repeats."""
     dup = (quality.check_unique(star.customers, ["CustomerKey"], "customers")
            .unionByName(quality.check_unique(star.products, ["ProductKey"], "products"))
            .unionByName(quality.check_unique(new_facts, S.FACT_KEY, "facts"))
@@ -102,10 +107,12 @@ def stage_and_load(store: StarStore, raw: DataFrame, batch_id: int | None,
     spark = store.spark
     staged = raw_to_typed(raw, run_ts)
     previous = store.current()
-    result = load_star(spark, staged.typed, store.read(previous), start, end, materialized=True)
+    result = load_star(spark, staged.typed, store.read(previous), start, end, materialized=True,
+                       check=False)
     return store.commit_load(batch_id, result.star, result.new_facts, previous,
                              staging=staged.typed, errors=staged.errors,
-                             write_dates=previous is None or previous.dates is None)
+                             write_dates=previous is None or previous.dates is None,
+                             verify=check_load)
 
 
 def store_on_star_folder(spark: SparkSession, root: str, star_folder: str) -> StarStore:

@@ -267,9 +267,9 @@ def load_star(spark: SparkSession, folder: str, batch_id: int | None = None,
     typed = _typed_batch(spark, folder, batch_id)
     store = etl.store_on_star_folder(spark, out_dir or new_work_dir(spark, "load_star"), folder)
     previous = store.current()
-    result = etl.load_star(spark, typed, store.read(previous), materialized=True)
+    result = etl.load_star(spark, typed, store.read(previous), materialized=True, check=False)
     entry = store.commit_load(batch_id, result.star, result.new_facts, previous,
-                              write_dates=True)
+                              write_dates=True, verify=etl.check_load)
     return quality.load_audit(store.read(entry))
 
 

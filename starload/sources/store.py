@@ -19,28 +19,16 @@ the fact of version ``v`` is the base fact plus the segments of loads <= v.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from starload import schemas as S
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("version", T.IntegerType()),
-    T.StructField("batch_id", T.IntegerType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("customers", T.StringType()),
-    T.StructField("products", T.StringType()),
-    T.StructField("dates", T.StringType()),
-    T.StructField("facts", T.ArrayType(T.StringType())),
-    T.StructField("staging", T.StringType()),
-    T.StructField("errors", T.StringType()),
-    T.StructField("committed_at", T.TimestampNTZType()),
-])
-
 STATUS_BASE = "base"
 STATUS_LOADED = "loaded"
 STATUS_REJECTED = "rejected"
@@ -53,6 +41,41 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def write_new_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file; fails if it already exists."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_small_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """The text of every file in ``folder`` whose name ends in ``suffix``, by name.
+
+    Meant for metadata such as a commit log, never for table data.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    paths = sorted((s.getPath() for s in fs.listStatus(p)
+                    if s.isFile() and s.getPath().getName().endswith(suffix)),
+                   key=lambda q: q.getName())
+    texts = []
+    for q in paths:
+        stream = fs.open(q)
+        try:
+            texts.append(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+    return texts
+
+
 def write_clustered_fact(facts: DataFrame, path: str, partitions: int | None = None) -> None:
     """Write fact rows range-clustered on OrderDateKey, sorted by date then customer.
 
@@ -101,12 +124,19 @@ class StarStore:
         return f"{self.root}/_log"
 
     def entries(self) -> list[Entry]:
-        """All committed entries, oldest first (bounded by the number of loads)."""
-        if not path_exists(self.spark, self.log_path):
-            return []
-        rows = self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()
-        out = [Entry(r.version, r.batch_id, r.status, r.reason, r.customers, r.products, r.dates,
-                     list(r.facts or []), r.staging, r.errors) for r in rows]
+        """All committed entries, oldest first (bounded by the number of loads).
+
+        The log holds one small file per entry, read through the Hadoop file
+        system directly: a Spark job per look-up would cost more than the read.
+        """
+        fields = {f for f in Entry.__dataclass_fields__}
+        out = []
+        for text in read_small_files(self.spark, self.log_path, ".json"):
+            for line in text.splitlines():
+                if line.strip():
+                    record = {k: v for k, v in json.loads(line).items() if k in fields}
+                    record["facts"] = list(record.get("facts") or [])
+                    out.append(Entry(**record))
         return sorted(out, key=lambda e: (e.version, e.status != STATUS_REJECTED))
 
     def current(self) -> Entry | None:
@@ -125,11 +155,15 @@ class StarStore:
         return self.spark.createDataFrame(rows, "batch_id int, reason string")
 
     def _append(self, entry: Entry) -> None:
-        row = (entry.version, entry.batch_id, entry.status, entry.reason, entry.customers,
-               entry.products, entry.dates, entry.facts, entry.staging, entry.errors,
-               dt.datetime.now())
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").json(
-            self.log_path)
+        """Write the entry as its own small file through the Hadoop file system.
+
+        The file is created without overwrite, so two writers cannot both take
+        one version; no Spark job is needed for a single line.
+        """
+        record = asdict(entry)
+        record["committed_at"] = dt.datetime.now().isoformat(timespec="milliseconds")
+        write_new_file(self.spark, f"{self.log_path}/{entry.version:09d}.json",
+                       json.dumps(record) + "\n")
 
     def _next_version(self) -> int:
         versions = [e.version for e in self.entries()]
@@ -169,11 +203,14 @@ class StarStore:
 
     def commit_load(self, batch_id: int | None, star: S.Star, new_facts: DataFrame,
                     previous: Entry | None, staging: DataFrame | None = None,
-                    errors: DataFrame | None = None, write_dates: bool = False) -> Entry:
+                    errors: DataFrame | None = None, write_dates: bool = False,
+                    verify: Callable[[S.Star, DataFrame], None] | None = None) -> Entry:
         """Write one load to a fresh folder, then append its commit entry.
 
         Only after every table is written does the entry appear; until then the
-        previous version stays current.
+        previous version stays current. ``verify`` runs on the written tables
+        (the star of the new version and its new fact lines) before the entry
+        is appended; if it raises, nothing is committed.
         """
         version = self._next_version()
         folder = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
@@ -194,6 +231,10 @@ class StarStore:
         facts = (list(previous.facts) if previous else []) + [f"{folder}/facts_new"]
         entry = Entry(version, batch_id, STATUS_LOADED, None, f"{folder}/customers",
                       f"{folder}/products", dates_path, facts, staging_path, errors_path)
+        if verify is not None:
+            new_facts_written = S.conform(self.spark.read.parquet(f"{folder}/facts_new"),
+                                          S.FACT_SCHEMA)
+            verify(self.read(entry), new_facts_written)
         self._append(entry)
         return entry
 

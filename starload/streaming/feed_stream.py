@@ -227,8 +227,9 @@ class StarAppender:
         typed = etl.materialize(cleaning.raw_to_typed_rows(raw).filter(passes_checks()))
         previous = self.store.current()
         result = etl.load_star(raw.sparkSession, typed, self.store.read(previous),
-                               materialized=True)
+                               materialized=True, check=False)
         self.store.commit_load(epoch_id, result.star, result.new_facts, previous, staging=typed,
+                               verify=etl.check_load,
                                write_dates=previous is None or previous.dates is None)
 
 
