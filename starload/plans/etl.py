@@ -10,6 +10,7 @@ stored output as it was.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,14 +41,18 @@ class LoadResult:
     product_changes: DataFrame
 
 
-def raw_to_typed(raw: DataFrame, run_ts: Column | None = None) -> TypedBatch:
+def raw_to_typed(raw: DataFrame, run_ts: Column | None = None,
+                 checked: bool = False) -> TypedBatch:
     """Clean, type and deduplicate one batch; check it before anything is written.
 
     Raises CheckFailed when a typed row has a NULL ShipMode, CustomerName or
-    ProductName or a value wider than its column.
+    ProductName or a value wider than its column. ``checked=True`` says the
+    caller already ran these checks on the batch (as the batch-wise pre-check
+    of an incremental load does) and skips running them again.
     """
     typed = materialize(cleaning.raw_to_typed_rows(raw))
-    quality.assert_loadable(typed)
+    if not checked:
+        quality.assert_loadable(typed)
     return TypedBatch(typed, quality.error_log(raw, run_ts))
 
 
@@ -76,8 +81,12 @@ def load_star(spark: SparkSession, typed: DataFrame, star: S.Star,
     typed = typed.select(*S.TYPED_FIELDS)
     if not materialized:
         typed = materialize(typed)
-    cust_changes = dimensions.merge_customers_changes(star.customers, typed)
-    prod_changes = dimensions.merge_products_changes(star.products, typed)
+    # The two dimension merges are independent and each runs a few small
+    # eager jobs (next free key, key numbering); run them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        cust_future = pool.submit(dimensions.merge_customers_changes, star.customers, typed)
+        prod_future = pool.submit(dimensions.merge_products_changes, star.products, typed)
+        cust_changes, prod_changes = cust_future.result(), prod_future.result()
     customers = cust_changes.drop("_change")
     products = prod_changes.drop("_change")
     dates = dimensions.seed_calendar(spark, star.dates, start, end)
@@ -102,10 +111,11 @@ def check_load(star: S.Star, new_facts: DataFrame) -> None:
 
 def stage_and_load(store: StarStore, raw: DataFrame, batch_id: int | None,
                    run_ts: Column | None = None,
-                   start: str = S.CALENDAR_START, end: str = S.CALENDAR_END) -> Entry:
+                   start: str = S.CALENDAR_START, end: str = S.CALENDAR_END,
+                   checked: bool = False) -> Entry:
     """The whole load of one batch onto the store's current star; returns its entry."""
     spark = store.spark
-    staged = raw_to_typed(raw, run_ts)
+    staged = raw_to_typed(raw, run_ts, checked=checked)
     previous = store.current()
     result = load_star(spark, staged.typed, store.read(previous), start, end, materialized=True,
                        check=False)
@@ -134,8 +144,11 @@ def run_etl(store: StarStore, raw: DataFrame, batch_id: int | None = None,
 
 def batch_run_time(raw: DataFrame) -> Column:
     """A reproducible run time for replays: the batch's last arrival time."""
-    last = raw.agg(F.max("ArrivedAt")).first()[0]
-    return F.lit(last).cast("timestamp_ntz")
+    return run_time_of(raw.agg(F.max("ArrivedAt")).first()[0])
+
+
+def run_time_of(last_arrival) -> Column:
+    return F.lit(last_arrival).cast("timestamp_ntz")
 
 
 def incremental_batch_load(store: StarStore, feed: DataFrame) -> StarStore:
@@ -148,16 +161,18 @@ def incremental_batch_load(store: StarStore, feed: DataFrame) -> StarStore:
     """
     after = store.last_batch()
     pending = feed if after is None else feed.filter(F.col("BatchID") > F.lit(after))
-    checks = {r.BatchID: list(r.problems)
-              for r in tables.batch_check_results(pending).orderBy("BatchID").collect()}
+    last_arrivals = pending.groupBy("BatchID").agg(F.max("ArrivedAt").alias("last_arrival"))
+    checks = {r.BatchID: (list(r.problems), r.last_arrival)
+              for r in tables.batch_check_results(pending).join(last_arrivals, "BatchID")
+              .orderBy("BatchID").collect()}
     for batch_id in sorted(checks):
-        problems = checks[batch_id]
+        problems, last_arrival = checks[batch_id]
         if problems:
             store.record_rejection(batch_id, "failed checks: " + ", ".join(problems))
             continue
         raw = tables.batch(feed, batch_id)
         try:
-            stage_and_load(store, raw, batch_id, batch_run_time(raw))
+            stage_and_load(store, raw, batch_id, run_time_of(last_arrival), checked=True)
         except quality.CheckFailed as exc:
             store.record_rejection(batch_id, str(exc))
     return store

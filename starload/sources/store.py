@@ -22,6 +22,7 @@ import datetime as dt
 import json
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,6 +97,19 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def run_concurrently(writes: list[tuple[Callable[[DataFrame, str], None], DataFrame, str]]
+                     ) -> None:
+    """Run independent table writes as concurrent Spark jobs; re-raise the first error.
+
+    Each write is its own job over its own input, so the scheduler can run
+    their tasks side by side instead of leaving executors idle between jobs.
+    """
+    with ThreadPoolExecutor(max_workers=len(writes) or 1) as pool:
+        futures = [pool.submit(write, df, path) for write, df, path in writes]
+        for future in futures:
+            future.result()
+
+
 @dataclass
 class Entry:
     """One commit-log entry: where a version's tables live."""
@@ -174,16 +188,28 @@ class StarStore:
         entry = entry or self.current()
         spark = self.spark
 
-        def load(path: str | None, schema: T.StructType) -> DataFrame:
-            if path is None:
+        def read_paths(paths: list[str], schema: T.StructType) -> DataFrame:
+            # Files this store wrote carry exactly ``schema``, so giving it skips
+            # the footer reads of schema inference; tables from elsewhere are
+            # inferred and cast.
+            own = [p for p in paths if p.startswith(self.root + "/")]
+            other = [p for p in paths if not p.startswith(self.root + "/")]
+            parts = ([spark.read.schema(schema).parquet(*own)] if own else [])
+            parts += ([S.conform(spark.read.parquet(*other), schema)] if other else [])
+            if not parts:
                 return spark.createDataFrame([], schema)
-            return S.conform(spark.read.parquet(path), schema)
+            out = parts[0]
+            for part in parts[1:]:
+                out = out.unionByName(part)
+            return S.conform(out, schema)
+
+        def load(path: str | None, schema: T.StructType) -> DataFrame:
+            return read_paths([path] if path else [], schema)
 
         if entry is None:
             return S.Star(*[spark.createDataFrame([], S.STAR_SCHEMAS[k])
                             for k in ("customers", "products", "dates", "facts")])
-        facts = (S.conform(spark.read.parquet(*entry.facts), S.FACT_SCHEMA) if entry.facts
-                 else spark.createDataFrame([], S.FACT_SCHEMA))
+        facts = read_paths(list(entry.facts), S.FACT_SCHEMA)
         return S.Star(load(entry.customers, S.CUSTOMER_SCHEMA),
                       load(entry.products, S.PRODUCT_SCHEMA),
                       load(entry.dates, S.DATE_SCHEMA), facts)
@@ -214,26 +240,29 @@ class StarStore:
         """
         version = self._next_version()
         folder = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        write_table(S.conform(star.customers, S.CUSTOMER_SCHEMA), f"{folder}/customers")
-        write_table(S.conform(star.products, S.PRODUCT_SCHEMA), f"{folder}/products")
+        writes = [
+            (write_table, S.conform(star.customers, S.CUSTOMER_SCHEMA), f"{folder}/customers"),
+            (write_table, S.conform(star.products, S.PRODUCT_SCHEMA), f"{folder}/products"),
+            (write_clustered_fact, S.conform(new_facts, S.FACT_SCHEMA), f"{folder}/facts_new"),
+        ]
         dates_path = previous.dates if previous else None
         if write_dates or dates_path is None:
             dates_path = f"{folder}/dates"
-            write_table(S.conform(star.dates, S.DATE_SCHEMA), dates_path)
-        write_clustered_fact(S.conform(new_facts, S.FACT_SCHEMA), f"{folder}/facts_new")
+            writes.append((write_table, S.conform(star.dates, S.DATE_SCHEMA), dates_path))
         staging_path = errors_path = None
         if staging is not None:
             staging_path = f"{folder}/orders_typed"
-            write_table(S.conform(staging, S.TYPED_SCHEMA), staging_path)
+            writes.append((write_table, S.conform(staging, S.TYPED_SCHEMA), staging_path))
         if errors is not None:
             errors_path = f"{folder}/error_rows"
-            write_table(S.conform(errors, S.ERROR_SCHEMA), errors_path)
+            writes.append((write_table, S.conform(errors, S.ERROR_SCHEMA), errors_path))
+        run_concurrently(writes)
         facts = (list(previous.facts) if previous else []) + [f"{folder}/facts_new"]
         entry = Entry(version, batch_id, STATUS_LOADED, None, f"{folder}/customers",
                       f"{folder}/products", dates_path, facts, staging_path, errors_path)
         if verify is not None:
-            new_facts_written = S.conform(self.spark.read.parquet(f"{folder}/facts_new"),
-                                          S.FACT_SCHEMA)
+            new_facts_written = self.spark.read.schema(S.FACT_SCHEMA).parquet(
+                f"{folder}/facts_new")
             verify(self.read(entry), new_facts_written)
         self._append(entry)
         return entry
