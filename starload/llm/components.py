@@ -14,6 +14,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+#: Lists of at most so many ids are sent to every executor; longer ones are joined by a shuffle.
+MOST_SENT = 1_000_000
+
+
+def chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids``, which is written first."""
+    ids = cut_lineage(ids)
+    return docs.join(F.broadcast(ids) if ids.count() <= MOST_SENT else ids, "doc_id", "left_semi")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to the smallest node around it."""
     both = edges.union(edges.select(F.col("low"), F.col("high"))).toDF("node", "other")

@@ -54,32 +54,39 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     count = len(words) - size + 1
     out = np.full(count, size, dtype=np.uint64)
     for i in range(size):
-        out = mix(out * _BASE + words[i : i + count])
-    return out
+        out = out * _BASE + words[i : i + count]
+    return mix(out)
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """The text's distinct shingles, sorted."""
-    return np.unique(shingle_hashes(word_hashes(text)[0], size))
+    keys = np.sort(shingle_hashes(word_hashes(text)[0], size))
+    return keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
+
+
+def overlap(a: np.ndarray, b: np.ndarray) -> int:
+    """How many shingles two sets share."""
+    both = np.sort(np.concatenate([a, b]))
+    return int((both[1:] == both[:-1]).sum())
 
 
 class UniversalMinima:
-    """Minima of a set of 64-bit keys under many strongly universal hash functions.
+    """Minima of a set of 64-bit hashes under many universal hash functions.
 
-    Each function maps a key's upper 32 bits x to the upper half of a * x + b,
-    with a and b random 64-bit numbers drawn from ``seed``.
+    Each function maps the upper 32 bits x of a hash to a * x + b in 32 bits,
+    with a and b drawn from ``seed`` and a odd.
     """
 
     def __init__(self, count: int, seed: int = 1):
         draw = np.random.default_rng(seed)
-        self.a, self.b = draw.integers(1, 2**64 - 1, size=(2, count, 1), dtype=np.uint64)
+        self.a, self.b = draw.integers(0, 2**32, size=(2, count, 1), dtype=np.uint32)
+        self.a |= np.uint32(1)
 
     def values(self, keys: np.ndarray) -> np.ndarray:
-        """One row of 32-bit hash values for each function."""
-        return (self.a * (keys >> np.uint64(32)) + self.b) >> np.uint64(32)
+        """One row of hash values for each function."""
+        return self.a * (keys >> np.uint64(32)).astype(np.uint32) + self.b
 
     def signature(self, keys: np.ndarray) -> np.ndarray:
         """The minimum of each function, for a set that isn't empty."""
-        step = 1024  # keeps the table of hash values inside the CPU's cache
-        parts = [self.values(keys[i : i + step]).min(axis=1) for i in range(0, len(keys), step)]
-        return np.minimum.reduce(parts).astype(np.uint32)
+        step = 2048  # keeps the table of hash values inside the CPU's cache
+        return np.minimum.reduce([self.values(keys[i : i + step]).min(axis=1) for i in range(0, len(keys), step)])

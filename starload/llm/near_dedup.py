@@ -19,16 +19,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.components import connected_components, cut_lineage
-from starload.llm.hashing import UniversalMinima, shingle_set
+from starload.llm.components import chosen, connected_components, cut_lineage
+from starload.llm.hashing import UniversalMinima, overlap, shingle_set
 
 #: A pair at exactly 80 % similarity misses all 24 bands of 4 minima three times in a million.
 BANDS, ROWS = 24, 4
-#: Signatures of truly linked pairs agree on fewer minima than this less than once in a million.
-SLACK = 5.0
+#: Pairs are confirmed if they agree on as many minima as linked ones, less so many standard deviations.
+SLACK = 4.0
 #: Documents of one bucket that are compared with each other in one block.
 BLOCK = 500
 
@@ -64,25 +64,33 @@ def _least_agreeing(min_percent: int) -> int:
     return int(count * share - SLACK * (count * share * (1 - share)) ** 0.5)
 
 
+def _shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """doc_id and full shingle set, as 64-bit numbers."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(x.as_py(), shingle_words).tobytes() for x in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(rows, f"doc_id {kind}, shingles binary")
+
+
 def _confirm(pairs: DataFrame, docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """Those pairs (a, b) whose full shingle sets are similar enough."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, other = None, None
         for batch in batches:
             keep = []
-            for a, b, text in zip(batch.column("text_a"), batch.column("b"), batch.column("text_b")):
-                if other is None or last != b:
-                    last, other = b, shingle_set(text.as_py(), shingle_words)
-                own = shingle_set(a.as_py(), shingle_words)
-                shared = len(np.intersect1d(own, other, assume_unique=True))
-                keep.append(100 * shared >= min_percent * (len(own) + len(other) - shared))
+            for a, b in zip(batch.column("of_a"), batch.column("of_b")):
+                a, b = (np.frombuffer(x.as_py(), dtype=np.uint64) for x in (a, b))
+                shared = overlap(a, b)
+                keep.append(100 * shared >= min_percent * (len(a) + len(b) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     kind = pairs.schema["a"].dataType.simpleString()
+    pairs = cut_lineage(pairs)
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = cut_lineage(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    both = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-            .select("a", "b", "text_a", "text_b"))
+    sets = cut_lineage(_shingle_sets(chosen(docs, ids), shingle_words).dropDuplicates(["doc_id"]))
+    both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b").select("a", "b", "of_a", "of_b")
     return cut_lineage(both.mapInArrow(rows, f"a {kind}, b {kind}"))
 
 

@@ -6,9 +6,10 @@ the five words from there is the smallest among SPREAD neighbouring positions;
 a paragraph is the LENGTH words from an anchor. Wherever a passage of LENGTH +
 SPREAD - 1 words or more is pasted, it brings at least one whole paragraph.
 
-Paragraphs of equal words are one node. Two universal minima of a paragraph's
-shingles make a bucket key, and those that share a key are compared on their
-exact shingle sets. Nodes joined by a chain of links form one cluster.
+Paragraphs of equal words are one node. The minima of two universal hashes over
+a paragraph's shingles make its bucket key, and those that share a key are
+compared on their exact shingle sets. Nodes joined by a chain of links form one
+cluster.
 """
 
 from __future__ import annotations
@@ -21,13 +22,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.components import connected_components, cut_lineage
-from starload.llm.hashing import UniversalMinima, mix, shingle_hashes, shingle_set, word_hashes
+from starload.llm.hashing import UniversalMinima, shingle_hashes, word_hashes
 
 SHINGLE = 5
 LENGTH, SPREAD = 20, 31
-#: At 80 % similarity a paragraph shares one of 2 bands of 2 minima with chance 0.87, and a
-#: passage has several paragraphs; equal paragraphs share all.
-BANDS, ROWS = 2, 2
+#: Minima in a bucket key. Equal paragraphs always meet; at 80 % similarity two meet with chance
+#: 0.64, so that copies with 5 paragraphs in common are found in 99.4 % of all cases.
+ROWS = 2
 #: Paragraphs of one bucket that are compared with each other in one block.
 BLOCK = 500
 
@@ -53,9 +54,10 @@ def anchors(hashes: np.ndarray, spread: int) -> np.ndarray:
 
 
 def _paragraphs(docs: DataFrame) -> DataFrame:
-    """doc_id, place of the first word, first and last-plus-one character, node and bucket keys."""
+    """doc_id, place of the first word, first and last-plus-one character, node, bucket and shingles."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        minima = UniversalMinima(BANDS * ROWS, seed=2)
+        minima = UniversalMinima(ROWS, seed=2)
+        window = np.arange(LENGTH - SHINGLE + 1)[:, None]
         for batch in batches:
             owner, parts = [], []
             for i, text in enumerate(batch.column("text")):
@@ -64,52 +66,44 @@ def _paragraphs(docs: DataFrame) -> DataFrame:
                 if len(words) < LENGTH:
                     continue
                 shingles = shingle_hashes(words, SHINGLE)
-                inside = LENGTH - SHINGLE + 1
                 at = anchors(shingles[: len(words) - LENGTH + 1], SPREAD)
-                node = shingle_hashes(words, LENGTH)[at]
-                at = at[np.sort(np.unique(node, return_index=True)[1])]
-                table = shingles[at[:, None] + np.arange(inside)]
-                least = minima.values(table.ravel()).reshape(-1, *table.shape).min(axis=2).reshape(BANDS, ROWS, -1)
-                keys = [mix(mix(band[0] + np.uint64(k)) + band[1]) for k, band in enumerate(least)]
+                table = shingles[window + at]
+                node = shingle_hashes(table, len(table))[0]
+                first = np.sort(np.unique(node, return_index=True)[1])
+                at, node, table = at[first], node[first], table[:, first]
+                least = minima.values(table.ravel()).reshape(ROWS, *table.shape).min(axis=1).astype(np.uint64)
                 codes = np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
                 place = np.concatenate([[0], np.cumsum((codes & 0xC0) != 0x80)])
                 owner.append(np.full(len(at), i))
-                parts.append((at, place[starts[at]], place[ends[at + LENGTH - 1]], shingle_hashes(words, LENGTH)[at].view(np.int64),
-                              np.stack(keys, axis=1).view(np.int64)))
+                parts.append((at, place[starts[at]], place[ends[at + LENGTH - 1]], node.view(np.int64), shingle_hashes(least, ROWS)[0].view(np.int64),
+                              (table >> np.uint64(32)).astype(np.uint32).T))
             if owner:
-                word, start, end, node, keys = (np.concatenate(x) for x in zip(*parts))
+                word, start, end, node, bucket, table = (np.concatenate(x) for x in zip(*parts))
+                sets = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * len(window)), len(table), [None, pa.py_buffer(table.tobytes())])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(np.concatenate(owner))), pa.array(word), pa.array(start), pa.array(end), pa.array(node),
-                     pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, BANDS), pa.int32()), pa.array(keys.ravel()))],
-                    ["doc_id", "word", "start", "end", "node", "keys"])
+                    [batch.column("doc_id").take(pa.array(np.concatenate(owner))), *map(pa.array, (word, start, end, node, bucket)), sets.cast(pa.binary())],
+                    ["doc_id", "word", "start", "end", "node", "bucket", "shingles"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
-        rows, f"doc_id {kind}, word long, start long, end long, node long, keys array<long>")
+        rows, f"doc_id {kind}, word long, start long, end long, node long, bucket long, shingles binary")
 
 
 def _links(blocks: DataFrame, min_percent: int) -> DataFrame:
     """Links between the similar paragraphs of each block: enough to join all that belong together."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.empty((0, 2), dtype=np.int64)]
-            for items in batch.column("items"):
-                nodes = items.values.field("node").to_numpy()
-                sets = [shingle_set(x.as_py(), SHINGLE) for x in items.values.field("passage")]
-                sizes = np.array([len(x) for x in sets])
-                seen = np.unique(np.concatenate(sets), return_inverse=True)[1]
-                table = np.zeros((len(sets), seen.max() + 1), dtype=np.float32)
-                table[np.repeat(np.arange(len(sets)), sizes), seen] = 1
-                shared = table @ table.T
-                alike = 100 * shared >= min_percent * (sizes[:, None] + sizes - shared)
-                group = np.arange(len(sets))
-                for x in range(len(sets)):
-                    near = np.flatnonzero(alike[x] & (group != group[x]))
-                    for other in np.unique(group[near]):
-                        found.append(np.array([[nodes[x], nodes[near[group[near] == other][0]]]]))
-                        group[group == other] = group[x]
-            a, b = np.concatenate(found).T
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            found: list[tuple[int, int]] = []
+            for items in batch.column("items").to_pylist():
+                sets = [set(memoryview(x["shingles"]).cast("I")) for x in items]
+                group = list(range(len(items)))
+                for i, own in enumerate(sets):
+                    for j in range(i):
+                        shared = len(own & sets[j]) if group[i] != group[j] else 0
+                        if shared and 100 * shared >= min_percent * (len(own) + len(sets[j]) - shared):
+                            found.append((items[i]["node"], items[j]["node"]))
+                            group = [group[i] if g == group[j] else g for g in group]
+            yield pa.RecordBatch.from_pydict({"a": [a for a, _ in found], "b": [b for _, b in found]}, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
     return blocks.mapInArrow(rows, "a long, b long").distinct()
 
@@ -128,23 +122,19 @@ def shared_passages(docs: DataFrame, min_percent: int = 80) -> DataFrame:
     that repeat one doc_id, aren't shared.
     """
     paragraphs = _paragraphs(docs)
-    repeated = paragraphs.select(F.explode("keys").alias("bucket")).groupBy("bucket").count().where("count > 1").select("bucket")
-    members = cut_lineage(paragraphs.select("doc_id", "word", "start", "end", "node", F.explode("keys").alias("bucket")).join(repeated, "bucket"))
-
-    several = members.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("bucket")
-    variants = cut_lineage(members.join(several, "bucket").groupBy("bucket", "node").agg(F.min(F.struct("doc_id", "start", "end")).alias("at")))
-    places = variants.groupBy("node").agg(F.min("at").alias("at")).select("node", "at.*")
-    texts = cut_lineage(places.join(docs.select("doc_id", "text"), "doc_id").groupBy("node")
-                        .agg(F.any_value(F.expr("substring(text, int(start) + 1, int(end - start))")).alias("passage")))
-    sizes = variants.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-    blocks = (variants.select("bucket", "node").join(sizes, "bucket").join(texts, "node")
-              .withColumn("part", F.pmod(F.xxhash64("node", "bucket"), "parts").cast("int"))
+    repeated = paragraphs.groupBy("bucket").count().where("count > 1").select("bucket")
+    members = cut_lineage(paragraphs.join(repeated, "bucket"))
+
+    variants = members.groupBy("bucket", "node").agg(F.any_value("shingles").alias("shingles"))
+    sizes = (members.groupBy("bucket").agg(F.count_distinct("node").alias("nodes")).where("nodes > 1")
+             .select("bucket", F.ceil(F.col("nodes") / BLOCK).cast("int").alias("parts")))
+    blocks = (variants.join(sizes, "bucket").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .groupBy("bucket", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
-              .agg(F.collect_list(F.struct("node", "passage")).alias("items")).select("items"))
+              .agg(F.collect_list(F.struct("node", "shingles")).alias("items")).select("items"))
     groups = connected_components(_links(blocks, min_percent))
 
-    placed = cut_lineage(members.drop("bucket").distinct().join(groups, "node", "left")
+    placed = cut_lineage(members.select("doc_id", "word", "start", "end", "node").join(groups, "node", "left")
                          .select("doc_id", "word", "start", "end", F.coalesce("component", "node").alias("cluster_id")))
     shared = (placed.groupBy("cluster_id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
               .where("first < last").select("cluster_id", "first"))
