@@ -94,40 +94,55 @@ def _confirm(pairs: DataFrame, docs: DataFrame, shingle_words: int, min_percent:
     return cut_lineage(both.mapInArrow(rows, f"a {kind}, b {kind}"))
 
 
-def _open_pairs(members: DataFrame, groups: DataFrame, signatures: DataFrame, min_percent: int) -> DataFrame:
-    """Pairs of similar signatures whose documents share a bucket but not yet a group.
+def _further_links(members: DataFrame, groups: DataFrame, signatures: DataFrame, docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """Links between documents that share a bucket but not yet a group, enough to join all that belong together.
 
-    A bucket of n documents is dealt into blocks; each pair of blocks is one
-    bounded task, so that no bucket is gathered in one place.
+    A bucket of many documents is dealt into blocks, and each pair of blocks is
+    compared in one place: by signature, then on the full sets. A pair counts
+    in the first bucket that it shares.
     """
     least = _least_agreeing(min_percent)
 
+    def links(items: pa.StructArray, band: int, first: int, second: int) -> Iterator[tuple[int, int]]:
+        part, groups = items.field("part").to_numpy(), items.field("in_group").to_numpy(zero_copy_only=False).copy()
+        table, sets = items.field("signature").flatten().to_numpy().reshape(len(part), -1), items.field("shingles")
+        left, right = np.flatnonzero(part == first), np.flatnonzero(part == second)
+        for x in left:
+            ys = right[right > x] if first == second else right
+            ys = ys[groups[ys] != groups[x]]
+            same = table[ys] == table[x]
+            ys, same = (z[same.sum(axis=1) >= least] for z in (ys, same))
+            ys = ys[same.reshape(len(ys), BANDS, ROWS).all(axis=2).argmax(axis=1) == band]
+            own = np.frombuffer(sets[x].as_buffer(), dtype=np.uint64) if len(ys) else None
+            for y in ys:
+                if groups[y] != groups[x]:
+                    other = np.frombuffer(sets[y].as_buffer(), dtype=np.uint64)
+                    shared = overlap(own, other)
+                    if 100 * shared >= min_percent * (len(own) + len(other) - shared):
+                        groups[groups == groups[y]] = groups[x]
+                        yield x, y
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for items, first, second in zip(batch.column("items"), batch.column("i").to_pylist(), batch.column("j").to_pylist()):
-                flat = items.values
-                part, group = flat.field("part").to_numpy(), flat.field("in_group").to_numpy(zero_copy_only=False)
-                table = flat.field("signature").flatten().to_numpy().reshape(len(part), -1)
-                left, right = np.flatnonzero(part == first), np.flatnonzero(part == second)
-                for x in left:
-                    ys = right[group[right] != group[x]]
-                    ys = ys[ys > x] if first == second else ys
-                    ys = ys[(table[ys] == table[x]).sum(axis=1) >= least]
-                    if len(ys):
-                        ids = flat.field("doc")
-                        yield pa.RecordBatch.from_arrays([ids.take(pa.array(np.full(len(ys), x))), ids.take(pa.array(ys))], ["a", "b"])
+            for items, *block in zip(batch.column("items"), *(batch.column(c).to_pylist() for c in ("band", "i", "j"))):
+                found = [*links(items.values, *block)]
+                if found:
+                    ids = items.values.field("doc")
+                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(side)) for side in zip(*found)], ["a", "b"])
 
     kind = members.schema["doc"].dataType.simpleString()
     placed = (members.join(groups.toDF("doc", "in_group"), "doc", "left")
               .withColumn("in_group", F.coalesce("in_group", "doc")))
     several = (placed.groupBy("bucket").agg(F.min("in_group").alias("g"), F.max("in_group").alias("h"), F.count("*").alias("n"))
                .where("g < h").select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts")))
-    dealt = (placed.join(several, "bucket").join(signatures.toDF("doc", "signature"), "doc")
+    waiting = cut_lineage(placed.join(several, "bucket"))
+    sets = cut_lineage(_shingle_sets(chosen(docs, waiting.select(F.col("doc").alias("doc_id")).distinct()), shingle_words).dropDuplicates(["doc_id"]))
+    dealt = (waiting.join(signatures.toDF("doc", "signature"), "doc").join(sets.toDF("doc", "shingles"), "doc")
              .withColumn("part", F.pmod(F.xxhash64("doc", "bucket"), F.col("parts")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
     blocks = (dealt.groupBy("bucket", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
-              .agg(F.collect_list(F.struct("doc", "in_group", "part", "signature")).alias("items")))
-    return blocks.select("items", "i", "j").mapInArrow(rows, f"a {kind}, b {kind}").distinct()
+              .agg(F.collect_list(F.struct("doc", "in_group", "part", "signature", "shingles")).alias("items")))
+    return blocks.select("items", (F.col("bucket").bitwiseAND(31)).cast("int").alias("band"), "i", "j").mapInArrow(rows, f"a {kind}, b {kind}")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
@@ -148,7 +163,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     sets = cut_lineage(named.groupBy("digest").agg(F.min("doc_id").alias("doc"), F.any_value("signature").alias("signature")))
     signatures = sets.select("doc", "signature").dropDuplicates(["doc"])
 
-    keys = F.array(*[F.xxhash64(F.lit(i), F.slice("signature", ROWS * i + 1, ROWS)) for i in range(BANDS)])
+    # the last five bits of a bucket's key are the number of its band
+    keys = F.array(*[F.shiftleft(F.xxhash64(F.slice("signature", ROWS * i + 1, ROWS)), 5).bitwiseOR(i) for i in range(BANDS)])
     buckets = sets.select(F.explode(keys).alias("bucket"), "doc")
     shared = (buckets.groupBy("bucket").agg(F.min("doc").alias("lead"), F.max("doc").alias("last"))
               .where("lead < last").select("bucket", "lead"))
@@ -161,7 +177,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
             .where("doc_id > doc").select("doc_id", "doc").distinct())
     links = _confirm(alike, docs, shingle_words, min_percent)
     groups = connected_components(links)
-    more = _confirm(_open_pairs(members.select("bucket", "doc"), groups, signatures, min_percent), docs, shingle_words, min_percent)
+    more = _further_links(members.select("bucket", "doc"), groups, signatures, docs, shingle_words, min_percent)
     groups = connected_components(links.union(more).union(same))
 
     return (sketch.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
