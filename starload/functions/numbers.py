@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# \z, unlike $, does not match before a final line break.
 # Optional sign, digits, at most one decimal point: 12, 12., .5, -1234.565.
-DECIMAL_SHAPE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+DECIMAL_SHAPE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 # Optional sign and digits only.
-INTEGER_SHAPE = r"^[+-]?[0-9]+$"
+INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
 
 
 def to_decimal(c: Column, precision: int, scale: int) -> Column:

@@ -65,9 +65,7 @@ def kpi_summary(facts: DataFrame) -> DataFrame:
 
 def sales_profit_analysis(facts: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
     """Measures by Year, Quarter, Month, MonthName and Category."""
-    per = facts.groupBy("ProductKey", "OrderDateKey", "OrderID").agg(
-        F.sum("Sales").alias("Sales"), F.sum("Profit").alias("Profit"),
-        F.sum("Quantity").alias("Quantity"))
+    per = facts.select("ProductKey", "OrderDateKey", "OrderID", "Sales", "Profit", "Quantity")
     cal = calendar_for_join(dates.select("DateKEY", "Year", "Quarter", "Month", "MonthName"))
     joined = (per.join(products.select("ProductKey", "Category"), "ProductKey")
               .join(cal, per["OrderDateKey"] == cal["DateKEY"]))

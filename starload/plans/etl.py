@@ -73,7 +73,7 @@ def load_star(spark: SparkSession, typed: DataFrame, star: S.Star,
 
     New dimension rows get their keys (materialised by a checkpoint) before the
     fact join. Dimension keys must stay unique and the new fact lines unique on
-    (OrderID, ProductKey) and fully resolved, otherwise CheckFailed is raised.
+    (OrderID, ProductKey) with keys that match a dimension row, otherwise CheckFailed is raised.
     With ``check=False`` the caller checks instead, usually on the written
     tables through :func:`check_load` before committing them, which avoids
     computing the merge twice.
@@ -99,14 +99,19 @@ def load_star(spark: SparkSession, typed: DataFrame, star: S.Star,
 
 
 def check_load(star: S.Star, new_facts: DataFrame) -> None:
-    """Raise CheckFailed if a dimension key or a new fact key repeats."""
+    """Raise CheckFailed if a dimension key or a new fact key repeats, or a new fact key is unknown."""
     dup = (quality.check_unique(star.customers, ["CustomerKey"], "customers")
            .unionByName(quality.check_unique(star.products, ["ProductKey"], "products"))
            .unionByName(quality.check_unique(new_facts, S.FACT_KEY, "facts"))
-           .limit(10).collect())
+           .select("table_name").distinct().collect())
     if dup:
         names = sorted({r.table_name for r in dup})
         raise quality.CheckFailed("repeated keys in " + ", ".join(names), names)
+    unknown = (quality.check_foreign_keys(new_facts, star.customers, star.products, star.dates)
+               .select("key_name").distinct().collect())
+    if unknown:
+        names = sorted(r.key_name for r in unknown)
+        raise quality.CheckFailed("new fact rows match no dimension row by " + ", ".join(names), names)
 
 
 def stage_and_load(store: StarStore, raw: DataFrame, batch_id: int | None,
@@ -152,15 +157,15 @@ def run_time_of(last_arrival) -> Column:
 
 
 def incremental_batch_load(store: StarStore, feed: DataFrame) -> StarStore:
-    """Load every batch after the store's last one, in BatchID order.
+    """Load every batch that the store has neither loaded nor rejected, in BatchID order.
 
     All batches are checked in one pass first; a batch that fails is recorded
     as rejected with its failing columns and changes nothing. Each loaded batch
-    commits its own star version, so a stop at any point resumes after the
-    last committed batch with the same final result.
+    commits its own star version, so a stop at any point resumes with
+    the batches that are left.
     """
-    after = store.last_batch()
-    pending = feed if after is None else feed.filter(F.col("BatchID") > F.lit(after))
+    done = store.finished_batches()
+    pending = feed.filter(~F.col("BatchID").isin(*done)) if done else feed
     last_arrivals = pending.groupBy("BatchID").agg(F.max("ArrivedAt").alias("last_arrival"))
     checks = {r.BatchID: (list(r.problems), r.last_arrival)
               for r in tables.batch_check_results(pending).join(last_arrivals, "BatchID")

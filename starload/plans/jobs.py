@@ -14,6 +14,8 @@ is given; stored inputs are never modified.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,10 +151,9 @@ def raw_to_typed(spark: SparkSession, folder: str, batch_id: int | None = None,
     feed = _feed(spark, folder)
     raw = tables.batch(feed, _loadable(feed, batch_id))
     staged = etl.raw_to_typed(raw, etl.batch_run_time(raw))
-    out = out_dir or new_work_dir(spark, "raw_to_typed")
-    store_mod.write_table(S.conform(staged.typed, S.TYPED_SCHEMA), f"{out}/orders_typed")
-    store_mod.write_table(S.conform(staged.errors, S.ERROR_SCHEMA), f"{out}/error_rows")
-    return spark.read.parquet(f"{out}/orders_typed")
+    store = store_mod.StarStore(spark, out_dir or new_work_dir(spark, "raw_to_typed"))
+    store.commit_staging(batch_id, staged.typed, staged.errors)
+    return store.read_staging()
 
 
 def error_log(spark: SparkSession, folder: str, batch_id: int | None = None,
@@ -161,17 +162,23 @@ def error_log(spark: SparkSession, folder: str, batch_id: int | None = None,
     feed = _feed(spark, folder)
     raw = tables.batch(feed, _loadable(feed, batch_id))
     staged = etl.raw_to_typed(raw, etl.batch_run_time(raw))
-    out = out_dir or new_work_dir(spark, "error_log")
-    store_mod.write_table(S.conform(staged.errors, S.ERROR_SCHEMA), f"{out}/error_rows")
-    return spark.read.parquet(f"{out}/error_rows")
+    store = store_mod.StarStore(spark, out_dir or new_work_dir(spark, "error_log"))
+    store.commit_staging(batch_id, errors=staged.errors)
+    return store.read_errors()
 
 
 def staging_refresh(spark: SparkSession, folder: str, batch_id: int | None = None,
                     out_dir: str | None = None) -> DataFrame:
     """Replace the staging table with a batch's typed rows and read it back."""
     typed = _typed_batch(spark, folder, batch_id)
-    out = out_dir or new_work_dir(spark, "staging")
-    return store_mod.staging_refresh(spark, typed, f"{out}/orders_typed")
+    return store_mod.staging_refresh(spark, typed, out_dir or new_work_dir(spark, "staging"))
+
+
+def _stored(spark: SparkSession, df: DataFrame, schema, name: str, out_dir: str | None) -> DataFrame:
+    """Write a merged table to a fresh folder and read it back."""
+    path = f"{out_dir or new_work_dir(spark, 'merge')}/{name}-{uuid.uuid4().hex[:8]}"
+    store_mod.write_table(S.conform(df, schema), path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def one_per_customer(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
@@ -213,16 +220,20 @@ def assign_surrogate_keys(spark: SparkSession, folder: str,
     return keyed.select("CustomerID", "CustomerKey")
 
 
-def merge_customers(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
-    """The customer dimension after merging a batch."""
+def merge_customers(spark: SparkSession, folder: str, batch_id: int | None = None,
+                    out_dir: str | None = None) -> DataFrame:
+    """Merge a batch into the customer dimension; returns the new dimension as stored."""
     typed = _typed_batch(spark, folder, batch_id)
-    return dimensions.merge_customers(_star(spark, folder).customers, typed)
+    merged = dimensions.merge_customers(_star(spark, folder).customers, typed)
+    return _stored(spark, merged, S.CUSTOMER_SCHEMA, "customers", out_dir)
 
 
-def merge_products(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
-    """The product dimension after merging a batch (first variant per product)."""
+def merge_products(spark: SparkSession, folder: str, batch_id: int | None = None,
+                   out_dir: str | None = None) -> DataFrame:
+    """Merge a batch, one variant per product, into the product dimension; returns it as stored."""
     typed = _typed_batch(spark, folder, batch_id)
-    return dimensions.merge_products(_star(spark, folder).products, typed)
+    merged = dimensions.merge_products(_star(spark, folder).products, typed)
+    return _stored(spark, merged, S.PRODUCT_SCHEMA, "products", out_dir)
 
 
 def merge_products_all_variants(spark: SparkSession, folder: str,
@@ -246,10 +257,12 @@ def resolve_keys(spark: SparkSession, folder: str, batch_id: int | None = None)
     return facts.resolve_keys(typed, star.customers, star.products, star.dates)
 
 
-def merge_facts(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
-    """The fact table after an insert-only merge of a batch."""
-    _, _, result = _merged(spark, folder, batch_id)
-    return result.star.facts
+def merge_facts(spark: SparkSession, folder: str, batch_id: int | None = None,
+                out_dir: str | None = None) -> DataFrame:
+    """Append a batch's new lines to the fact table; returns the table with the lines as stored."""
+    _, star, result = _merged(spark, folder, batch_id)
+    new = _stored(spark, result.new_facts, S.FACT_SCHEMA, "facts_new", out_dir)
+    return star.facts.unionByName(new)
 
 
 def ignored_corrections(spark: SparkSession, folder: str,
@@ -314,23 +327,33 @@ def merge_change_counts(spark: SparkSession, folder: str,
 
 # ---------------------------------------------------------------- calendar and star
 
+def _covering(spark: SparkSession, folder: str, dates: DataFrame) -> DataFrame:
+    """``dates``; raises CheckFailed if an order date of the fact is not among them."""
+    star = tables.read_star(spark, folder)
+    missing = (star.facts.select("OrderDateKey").distinct()
+               .join(dates.select(F.col("DateKEY").alias("OrderDateKey")), "OrderDateKey", "left_anti")
+               .agg(F.count("*"), F.min("OrderDateKey")).first())
+    if missing[0]:
+        raise quality.CheckFailed(f"{missing[0]} order dates lie outside the calendar, the first {missing[1]}")
+    return dates
+
+
 def date_spine(spark: SparkSession, folder: str) -> DataFrame:
-    """Every day of the default calendar range."""
-    return dimensions.date_spine(spark)
+    """Every day of the default calendar range, which must hold all order dates of the fact."""
+    return _covering(spark, folder, dimensions.calendar(spark)).select("FullDate")
 
 
 def calendar_attributes(spark: SparkSession, folder: str) -> DataFrame:
-    """The date dimension rows of the default calendar range."""
-    return dimensions.calendar(spark)
+    """The date dimension rows of the default calendar range, which must hold all order dates of the fact."""
+    return _covering(spark, folder, dimensions.calendar(spark))
 
 
 def seed_calendar(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Seed the (absent, hence empty) stored date dimension, write and read it back."""
-    stored = tables.read_star(spark, folder).dates
-    dates = dimensions.seed_calendar(spark, stored)
-    out = out_dir or new_work_dir(spark, "seed_calendar")
-    store_mod.write_table(S.conform(dates, S.DATE_SCHEMA), f"{out}/dates")
-    return spark.read.parquet(f"{out}/dates")
+    """Write the date dimension if none is stored under ``out_dir``, and return it as stored."""
+    path = f"{out_dir or new_work_dir(spark, 'seed_calendar')}/dates"
+    if not store_mod.path_exists(spark, f"{path}/_SUCCESS"):
+        store_mod.write_table(S.conform(dimensions.calendar(spark), S.DATE_SCHEMA), path)
+    return _covering(spark, folder, spark.read.schema(S.DATE_SCHEMA).parquet(path))
 
 
 def fact_preview(spark: SparkSession, folder: str) -> DataFrame:

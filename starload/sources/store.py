@@ -33,6 +33,7 @@ from starload import schemas as S
 STATUS_BASE = "base"
 STATUS_LOADED = "loaded"
 STATUS_REJECTED = "rejected"
+STATUS_STAGED = "staged"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -43,15 +44,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_new_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file; fails if it already exists."""
+    """Create a small UTF-8 file; fails if it already exists.
+
+    The text is written under another name first, so a writer that dies leaves
+    no half-written file under ``path``.
+    """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(p, False)
+    draft = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(p) or not fs.rename(draft, p):
+        fs.delete(draft, False)
+        raise FileExistsError(path)
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files directly in ``folder``; none if it does not exist."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()] if fs.exists(p) else []
 
 
 def read_small_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
@@ -124,6 +140,8 @@ class Entry:
     facts: list[str] = field(default_factory=list)
     staging: str | None = None
     errors: str | None = None
+    stream: str | None = None
+    epoch: int | None = None
 
 
 class StarStore:
@@ -158,10 +176,13 @@ class StarStore:
         stars = [e for e in self.entries() if e.status in (STATUS_BASE, STATUS_LOADED)]
         return stars[-1] if stars else None
 
-    def last_batch(self) -> int | None:
-        """The last batch that was loaded or rejected, for resuming after a stop."""
-        done = [e.batch_id for e in self.entries() if e.batch_id is not None]
-        return max(done) if done else None
+    def finished_batches(self) -> set[int]:
+        """The batches that were loaded or rejected, for resuming after a stop."""
+        return {e.batch_id for e in self.entries() if e.batch_id is not None}
+
+    def last_epoch(self, stream: str) -> int | None:
+        """The last epoch that this stream committed; other streams and batches don't count."""
+        return max((e.epoch for e in self.entries() if e.stream == stream), default=None)
 
     def rejections(self) -> DataFrame:
         """Rejected batches with their reasons."""
@@ -180,8 +201,8 @@ class StarStore:
                        json.dumps(record) + "\n")
 
     def _next_version(self) -> int:
-        versions = [e.version for e in self.entries()]
-        return (max(versions) + 1) if versions else 1
+        taken = [int(n[:-5]) for n in file_names(self.spark, self.log_path) if n[:-5].isdigit() and n.endswith(".json")]
+        return max(taken, default=0) + 1
 
     def read(self, entry: Entry | None = None) -> S.Star:
         """The star of ``entry`` (default: current); empty tables with schemas if none."""
@@ -216,8 +237,33 @@ class StarStore:
 
     def read_staging(self) -> DataFrame | None:
         """The typed staging table of the latest load, or None before the first."""
-        loaded = [e for e in self.entries() if e.staging]
-        return self.spark.read.parquet(loaded[-1].staging) if loaded else None
+        paths = [e.staging for e in self.entries() if e.staging]
+        return self.spark.read.schema(S.TYPED_SCHEMA).parquet(paths[-1]) if paths else None
+
+    def read_errors(self) -> DataFrame | None:
+        """The error log of the latest load, or None before the first."""
+        paths = [e.errors for e in self.entries() if e.errors]
+        return self.spark.read.schema(S.ERROR_SCHEMA).parquet(paths[-1]) if paths else None
+
+    def commit_staging(self, batch_id: int | None = None, staging: DataFrame | None = None,
+                       errors: DataFrame | None = None) -> Entry:
+        """Replace the staging table, the error log or both; the star stays as it is.
+
+        Neither changes unless all writes succeed.
+        """
+        version = self._next_version()
+        folder = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        entry = Entry(version, None, STATUS_STAGED, reason=None if batch_id is None else f"batch {batch_id}")
+        writes = []
+        if staging is not None:
+            entry.staging = f"{folder}/orders_typed"
+            writes.append((write_table, S.conform(staging, S.TYPED_SCHEMA), entry.staging))
+        if errors is not None:
+            entry.errors = f"{folder}/error_rows"
+            writes.append((write_table, S.conform(errors, S.ERROR_SCHEMA), entry.errors))
+        run_concurrently(writes)
+        self._append(entry)
+        return entry
 
     def register_base(self, customers: str, products: str, facts: str,
                       dates: str | None = None) -> Entry:
@@ -230,7 +276,8 @@ class StarStore:
     def commit_load(self, batch_id: int | None, star: S.Star, new_facts: DataFrame,
                     previous: Entry | None, staging: DataFrame | None = None,
                     errors: DataFrame | None = None, write_dates: bool = False,
-                    verify: Callable[[S.Star, DataFrame], None] | None = None) -> Entry:
+                    verify: Callable[[S.Star, DataFrame], None] | None = None,
+                    stream: str | None = None, epoch: int | None = None) -> Entry:
         """Write one load to a fresh folder, then append its commit entry.
 
         Only after every table is written does the entry appear; until then the
@@ -259,7 +306,8 @@ class StarStore:
         run_concurrently(writes)
         facts = (list(previous.facts) if previous else []) + [f"{folder}/facts_new"]
         entry = Entry(version, batch_id, STATUS_LOADED, None, f"{folder}/customers",
-                      f"{folder}/products", dates_path, facts, staging_path, errors_path)
+                      f"{folder}/products", dates_path, facts, staging_path, errors_path,
+                      stream, epoch)
         if verify is not None:
             new_facts_written = self.spark.read.schema(S.FACT_SCHEMA).parquet(
                 f"{folder}/facts_new")
@@ -275,14 +323,13 @@ class StarStore:
 
 
 def staging_refresh(spark: SparkSession, typed: DataFrame, path: str) -> DataFrame:
-    """Replace the staging table at ``path`` with ``typed`` and read it back.
+    """Replace the staging table of the store at ``path`` with ``typed`` and read it back.
 
-    The rows are written to a fresh sibling folder first and the table is the
-    newest complete folder, so a failed write never leaves a half-replaced table.
+    A failed write leaves the previous table; readers use ``StarStore.read_staging``.
     """
-    folder = f"{path.rstrip('/')}/v-{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
-    write_table(S.conform(typed, S.TYPED_SCHEMA), folder)
-    return S.conform(spark.read.parquet(folder), S.TYPED_SCHEMA)
+    store = StarStore(spark, path)
+    store.commit_staging(staging=typed)
+    return store.read_staging()
 
 
 def star_persist(spark: SparkSession, star: S.Star, root: str) -> S.Star:

@@ -72,9 +72,17 @@ def batch_check_results(feed: DataFrame) -> DataFrame:
 
 
 def latest_loadable_batch(feed: DataFrame) -> int:
-    """The most recent batch whose typed rows pass the NULL and width checks."""
-    ok = batch_check_results(feed).filter(F.size("problems") == 0)
-    value = ok.agg(F.max("BatchID")).first()[0]
-    if value is None:
-        raise quality.CheckFailed("no delivery batch passes the load checks")
-    return int(value)
+    """The most recent batch whose typed rows pass the NULL and width checks.
+
+    The newest batch is checked first, then twice as many older ones each time,
+    so that usually one batch is read, not the whole feed.
+    """
+    batches = sorted((r.BatchID for r in feed.select("BatchID").distinct().collect()), reverse=True)
+    start, count = 0, 1
+    while start < len(batches):
+        some = feed.filter(F.col("BatchID").isin(*batches[start:start + count]))
+        value = batch_check_results(some).filter(F.size("problems") == 0).agg(F.max("BatchID")).first()[0]
+        if value is not None:
+            return int(value)
+        start, count = start + count, 2 * count
+    raise quality.CheckFailed("no delivery batch passes the load checks")

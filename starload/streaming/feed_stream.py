@@ -17,6 +17,7 @@ latest epoch.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +30,7 @@ from starload.operators import cleaning, quality
 from starload.plans import etl
 from starload.session import new_work_dir
 from starload.sources import tables
-from starload.sources.store import StarStore, path_exists
+from starload.sources.store import StarStore, path_exists, read_small_files
 
 
 def feed_source_path(folder: str) -> str:
@@ -212,24 +213,27 @@ def stream_reject_counts(spark: SparkSession, folder: str, out_dir: str | None =
 class StarAppender:
     """``foreachBatch`` target loading each micro-batch of raw lines onto a star store.
 
-    Each epoch is one batch load (batch id = epoch). An epoch already committed
-    is skipped on replay; rows that would fail the NULL or width checks are
-    left out instead of failing the stream.
+    Each epoch is one load. An epoch that this stream, told by the id in its
+    checkpoint folder, already committed is skipped on replay; loads of batches
+    and of other streams don't matter. Rows that would fail the NULL or width
+    checks are left out instead of failing the stream.
     """
 
-    def __init__(self, store: StarStore):
+    def __init__(self, store: StarStore, checkpoint: str):
         self.store = store
+        self.checkpoint = checkpoint
 
     def __call__(self, raw: DataFrame, epoch_id: int) -> None:
-        last = self.store.last_batch()
+        stream = json.loads(read_small_files(raw.sparkSession, self.checkpoint, "metadata")[0])["id"]
+        last = self.store.last_epoch(stream)
         if last is not None and epoch_id <= last:
             return
         typed = etl.materialize(cleaning.raw_to_typed_rows(raw).filter(passes_checks()))
         previous = self.store.current()
         result = etl.load_star(raw.sparkSession, typed, self.store.read(previous),
                                materialized=True, check=False)
-        self.store.commit_load(epoch_id, result.star, result.new_facts, previous, staging=typed,
-                               verify=etl.check_load,
+        self.store.commit_load(None, result.star, result.new_facts, previous, staging=typed,
+                               verify=etl.check_load, stream=stream, epoch=epoch_id,
                                write_dates=previous is None or previous.dates is None)
 
 
@@ -239,7 +243,8 @@ def stream_fact_append(spark: SparkSession, folder: str, out_dir: str | None = N
     root = out_dir or new_work_dir(spark, "stream_append")
     store = etl.store_on_star_folder(spark, f"{root}/star", folder)
     stream = read_feed_stream(spark, feed_source_path(folder), max_files_per_trigger)
-    query = (stream.writeStream.option("checkpointLocation", f"{root}/_checkpoints/append")
-             .foreachBatch(StarAppender(store)).trigger(availableNow=True).start())
+    checkpoint = f"{root}/_checkpoints/append"
+    query = (stream.writeStream.option("checkpointLocation", checkpoint)
+             .foreachBatch(StarAppender(store, checkpoint)).trigger(availableNow=True).start())
     _run(query)
     return store.read().facts
