@@ -112,10 +112,11 @@ def shared_passages(docs: DataFrame, min_percent: int = 80) -> DataFrame:
     """Passages of ``docs`` (``doc_id``, ``text``) that occur in more than one document.
 
     Returns one row for each passage and document: ``doc_id``, ``start`` and
-    ``end`` (characters from 0, end exclusive; up to SPREAD - 1 words may be
-    missing at either side), ``cluster_id`` (equal for copies of one passage)
+    ``end`` (characters from 0, end exclusive; at either side up to SPREAD - 1
+    words may be missing, or a few words of the surrounding text included), ``cluster_id`` (equal for copies of one passage)
     and ``kept`` (true for the copy in the smallest doc_id, which can stay when
-    the others are cut).
+    the others are cut). Where only some copies share the words next to a
+    passage, these are a cluster of their own.
 
     Documents of fewer than LENGTH words, null texts and rows without a doc_id
     have no passages. Passages that repeat within one document only, or in rows

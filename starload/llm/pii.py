@@ -38,8 +38,8 @@ _DOT, _AT = r"(?:\.|\[\.\]| ?[(\[](?:dot|DOT)[)\]] ?)", r"(?:@| ?[(\[](?:at|AT)[
 GENEROUS = {
     "email": rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{{1,64}}+{_AT}[A-Za-z0-9-]{{1,63}}+(?:{_DOT}[A-Za-z0-9-]{{1,63}}+){{1,8}}+",
     "ip": rf"(?<![0-9.])[0-9]{{1,3}}+(?:{_DOT}[0-9]{{1,3}}+){{3}}+(?![0-9]|\.[0-9])",
-    "card": r"(?<![0-9A-Za-z])[0-9]{4}+(?:[ ./-]{0,2}+[0-9]{3,6}+){2,4}+(?![0-9A-Za-z])",
-    "phone": r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}+[ .-]?+)?+(?:\([0-9]{2,4}+\)|[0-9]{2,4}+)[ .-]?+[0-9]{3}+[ .-]?+[0-9]{4}+(?![0-9A-Za-z])",
+    "card": r"(?<![0-9A-Za-z])[0-9]{4}(?:[ ./-]{0,2}[0-9]{3,6}){2,4}(?![0-9A-Za-z])",
+    "phone": r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}+[ .-]?+)?+(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9A-Za-z])",
 }
 CUES = r"(?i)\b(?:e-?mail|mail|contact|write|ip|host|server|card|visa|credit|pay|phone|tel|call|mobile|fax)\b"
 #: What describes a candidate, and how many values each has.
