@@ -10,6 +10,8 @@ from starload import schemas as S
 # Largest calendar (in rows) that is broadcast to the fact join. A day-grain
 # calendar of this size covers more than 270 years.
 CALENDAR_BROADCAST_ROWS = 100_000
+# Largest batch (in lines) whose order numbers are broadcast to the stored fact.
+BATCH_BROADCAST_ROWS = 1_000_000
 
 
 def calendar_for_join(dates: DataFrame) -> DataFrame:
@@ -43,6 +45,18 @@ def new_fact_rows(target: DataFrame, resolved: DataFrame) -> DataFrame:
     return resolved.join(target.select(*S.FACT_KEY), S.FACT_KEY, "left_anti")
 
 
+def lines_of_orders(target: DataFrame, typed: DataFrame) -> DataFrame:
+    """Keys of the stored lines that belong to the batch's orders.
+
+    A batch of bounded size is sent to the stored fact, which is then filtered
+    where it lies; a larger one leaves the fact as it is.
+    """
+    stored = target.select(*S.FACT_KEY)
+    if typed.count() > BATCH_BROADCAST_ROWS:
+        return stored
+    return stored.join(F.broadcast(typed.select("OrderID")), "OrderID", "left_semi")
+
+
 def merge_facts(target: DataFrame, resolved: DataFrame) -> DataFrame:
     """Insert-only merge: stored lines keep their first values, new lines are added."""
     return S.conform(target, S.FACT_SCHEMA).unionByName(new_fact_rows(target, resolved))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.operators.facts import calendar_for_join
+from starload.session import ensure_checkpoint_dir
 
 # Product categories laid out as columns by the segment pivot: (column, stored value).
 PIVOT_CATEGORIES = [
@@ -73,17 +74,40 @@ def sales_profit_analysis(facts: DataFrame, products: DataFrame, dates: DataFram
                         .agg(*_measures()))
 
 
+def rank_within(df: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """Add ``name``, the rank of each row by falling ``value`` in its ``group``; ties share a rank.
+
+    A group may hold a large share of all rows, so it is spread over tasks by
+    value: each ranks its own part and adds the number of rows in earlier parts.
+    Equal values always fall into one part. The parts are written first, as
+    their bounds are sampled and must not change between the two uses.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    order = F.col(value).desc_nulls_last()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    local = (df.repartitionByRange(parts, F.col(group), order)
+             .withColumn("_part", F.spark_partition_id())
+             .withColumn("_local", F.rank().over(Window.partitionBy("_part", group).orderBy(order)))
+             .checkpoint(eager=True))
+    before = Window.partitionBy("_group").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (local.groupBy(F.col(group).alias("_group"), F.col("_part").alias("_at")).agg(F.count("*").alias("_n"))
+               .select("_group", "_at", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    same_part = (F.col("_part") == F.col("_at")) & F.col(group).eqNullSafe(F.col("_group"))
+    return (local.join(offsets, same_part)
+            .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
+            .drop("_part", "_local", "_group", "_at", "_n", "_offset"))
+
+
 def customer_analysis(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """Measures per customer, ranked by sales within Segment (ties share a rank).
 
-    Facts are reduced to one row per customer before the join, so the
-    per-segment ranking window holds one row per customer.
+    Facts are reduced to one row per customer before the join.
     """
     totals = facts.groupBy("CustomerKey").agg(*_measures())
     joined = totals.join(customers.select("CustomerKey", "CustomerID", "CustomerName", "Segment"),
                          "CustomerKey")
-    w = Window.partitionBy("Segment").orderBy(F.col("total_sales").desc_nulls_last())
-    return _with_margin(joined).withColumn("sales_rank", F.rank().over(w)).select(
+    return rank_within(_with_margin(joined), "Segment", "total_sales", "sales_rank").select(
         "CustomerKey", "CustomerID", "CustomerName", "Segment", "total_sales", "total_profit",
         "total_quantity", "order_count", "profit_margin", "sales_rank")
 
@@ -94,8 +118,7 @@ def product_analysis(facts: DataFrame, products: DataFrame) -> DataFrame:
     joined = totals.join(
         products.select("ProductKey", "ProductID", "ProductName", "Category", "SubCategory"),
         "ProductKey")
-    w = Window.partitionBy("Category").orderBy(F.col("total_profit").desc_nulls_last())
-    return _with_margin(joined).withColumn("profit_rank", F.rank().over(w)).select(
+    return rank_within(_with_margin(joined), "Category", "total_profit", "profit_rank").select(
         "ProductKey", "ProductID", "ProductName", "Category", "SubCategory", "total_sales",
         "total_profit", "total_quantity", "order_count", "profit_margin", "profit_rank")
 

@@ -10,6 +10,7 @@ stored output as it was.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -41,18 +42,14 @@ class LoadResult:
     product_changes: DataFrame
 
 
-def raw_to_typed(raw: DataFrame, run_ts: Column | None = None,
-                 checked: bool = False) -> TypedBatch:
+def raw_to_typed(raw: DataFrame, run_ts: Column | None = None) -> TypedBatch:
     """Clean, type and deduplicate one batch; check it before anything is written.
 
     Raises CheckFailed when a typed row has a NULL ShipMode, CustomerName or
-    ProductName or a value wider than its column. ``checked=True`` says the
-    caller already ran these checks on the batch (as the batch-wise pre-check
-    of an incremental load does) and skips running them again.
+    ProductName or a value wider than its column.
     """
     typed = materialize(cleaning.raw_to_typed_rows(raw))
-    if not checked:
-        quality.assert_loadable(typed)
+    quality.assert_loadable(typed)
     return TypedBatch(typed, quality.error_log(raw, run_ts))
 
 
@@ -91,7 +88,7 @@ def load_star(spark: SparkSession, typed: DataFrame, star: S.Star,
     products = prod_changes.drop("_change")
     dates = dimensions.seed_calendar(spark, star.dates, start, end)
     resolved = facts.resolve_keys(typed, customers, products, dates)
-    new_facts = facts.new_fact_rows(star.facts, resolved)
+    new_facts = facts.new_fact_rows(facts.lines_of_orders(star.facts, typed), resolved)
     merged = S.Star(customers, products, dates, star.facts.unionByName(new_facts))
     if check:
         check_load(merged, new_facts)
@@ -117,10 +114,13 @@ def check_load(star: S.Star, new_facts: DataFrame) -> None:
 def stage_and_load(store: StarStore, raw: DataFrame, batch_id: int | None,
                    run_ts: Column | None = None,
                    start: str = S.CALENDAR_START, end: str = S.CALENDAR_END,
-                   checked: bool = False) -> Entry:
-    """The whole load of one batch onto the store's current star; returns its entry."""
+                   typed: DataFrame | None = None) -> Entry:
+    """The whole load of one batch onto the store's current star; returns its entry.
+
+    ``typed`` holds the batch's typed rows if they are already written and checked.
+    """
     spark = store.spark
-    staged = raw_to_typed(raw, run_ts, checked=checked)
+    staged = raw_to_typed(raw, run_ts) if typed is None else TypedBatch(typed, quality.error_log(raw, run_ts))
     previous = store.current()
     result = load_star(spark, staged.typed, store.read(previous), start, end, materialized=True,
                        check=False)
@@ -156,20 +156,28 @@ def run_time_of(last_arrival) -> Column:
     return F.lit(last_arrival).cast("timestamp_ntz")
 
 
+def typed_by_batch(store: StarStore, feed: DataFrame) -> DataFrame:
+    """The typed rows of every batch, written in the store's folder so that a load reads only its own."""
+    path = f"{store.root}/typed-{uuid.uuid4().hex[:8]}"
+    rows = cleaning.raw_to_typed_rows(feed, by=("BatchID",))
+    rows.hint("rebalance", F.col("BatchID")).write.partitionBy("BatchID").parquet(path)
+    return store.spark.read.schema(rows.schema).parquet(path)
+
+
 def incremental_batch_load(store: StarStore, feed: DataFrame) -> StarStore:
     """Load every batch that the store has neither loaded nor rejected, in BatchID order.
 
-    All batches are checked in one pass first; a batch that fails is recorded
-    as rejected with its failing columns and changes nothing. Each loaded batch
-    commits its own star version, so a stop at any point resumes with
-    the batches that are left.
+    All batches are typed in one pass first, written by BatchID and checked; a
+    batch that fails is recorded as rejected with its failing columns and
+    changes nothing. Each loaded batch commits its own star version, so a stop
+    at any point resumes with the batches that are left.
     """
     done = store.finished_batches()
     pending = feed.filter(~F.col("BatchID").isin(*done)) if done else feed
     last_arrivals = pending.groupBy("BatchID").agg(F.max("ArrivedAt").alias("last_arrival"))
-    checks = {r.BatchID: (list(r.problems), r.last_arrival)
-              for r in tables.batch_check_results(pending).join(last_arrivals, "BatchID")
-              .orderBy("BatchID").collect()}
+    typed = typed_by_batch(store, pending)
+    checks = {r.BatchID: (r.problems, r.last_arrival)
+              for r in last_arrivals.join(quality.load_violations(typed, by=("BatchID",)), "BatchID", "left").collect()}
     for batch_id in sorted(checks):
         problems, last_arrival = checks[batch_id]
         if problems:
@@ -177,7 +185,8 @@ def incremental_batch_load(store: StarStore, feed: DataFrame) -> StarStore:
             continue
         raw = tables.batch(feed, batch_id)
         try:
-            stage_and_load(store, raw, batch_id, run_time_of(last_arrival), checked=True)
+            stage_and_load(store, raw, batch_id, run_time_of(last_arrival),
+                           typed=tables.batch(typed, batch_id).select(*S.TYPED_FIELDS))
         except quality.CheckFailed as exc:
             store.record_rejection(batch_id, str(exc))
     return store

@@ -93,16 +93,18 @@ def read_small_files(spark: SparkSession, folder: str, suffix: str) -> list[str]
     return texts
 
 
-def write_clustered_fact(facts: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write fact rows range-clustered on OrderDateKey, sorted by date then customer.
+def write_clustered_fact(facts: DataFrame, path: str) -> None:
+    """Write fact rows range-clustered and sorted by date, customer and product.
+
+    A busy day is spread over several files, and a small batch makes few.
 
     Row-group min/max statistics then let an OrderDateKey range skip files and
     row groups, and Parquet bloom filters on CustomerKey and ProductKey let a
     point lookup skip row groups that do not hold the key.
     """
-    n = partitions or int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (facts.repartitionByRange(n, "OrderDateKey")
-     .sortWithinPartitions("OrderDateKey", "CustomerKey", "ProductKey")
+    keys = ["OrderDateKey", "CustomerKey", "ProductKey"]
+    (facts.repartitionByRange(*keys)
+     .sortWithinPartitions(*keys)
      .write.mode("errorifexists")
      .option("parquet.bloom.filter.enabled#CustomerKey", "true")
      .option("parquet.bloom.filter.enabled#ProductKey", "true")
