@@ -196,11 +196,11 @@ def merge_products_all_variants(target: DataFrame, typed: DataFrame) -> DataFram
         F.max(F.when(F.col("_hit") == 1, F.struct(*[F.col("_s_" + a).alias(a) for a in attrs])))
         .alias("_src"),
     )
-    conflicts = agg.filter(F.col("_hits") >= 2).select("ProductKey").limit(20).collect()
-    if conflicts:
-        keys = [str(r[0]) for r in conflicts]
-        raise CheckFailed("stored products match several changed source rows: " + ", ".join(keys),
-                          keys)
+    conflicts = agg.filter(F.col("_hits") >= 2).select("ProductKey")
+    first = [str(r[0]) for r in conflicts.orderBy("ProductKey").limit(20).collect()]
+    if first:
+        raise CheckFailed(f"{conflicts.count()} stored products match several changed source rows, the first: "
+                          + ", ".join(first), first)
     existing = agg.select(
         "ProductKey", "ProductID",
         *[F.when(F.col("_hits") == 1, F.col("_src")[a]).otherwise(F.col("_t_" + a)).alias(a)

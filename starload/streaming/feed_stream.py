@@ -1,18 +1,16 @@
 """Structured Streaming loads of the order feed.
 
-The feed is read as a stream of Parquet files. Deduplication is a streaming
-aggregation: per order line (trimmed OrderID, ProductID) the state store keeps
-the minimum of a struct whose leading fields encode the load's ranking
+The feed is read as a stream of Parquet files. The typed ingest keeps no state
+between micro-batches: each writes its best version of every order line (trimmed
+OrderID, ProductID), as a struct whose leading fields encode the load's ranking
 (latest OrderDate, then RawID as a number, then the cleaned columns, NULLs
-last). The minimum is associative and commutative, so the result does not
-depend on how arrivals are grouped into micro-batches, and late lines simply
-update their line's state.
-
-Updated rows leave each trigger in ``update`` mode through ``foreachBatch``
-into an append-only changelog, one folder per epoch, overwritten if the epoch
-is replayed after a failure; together with the query checkpoint this gives
-exactly-once results across restarts. A reader takes, per key, the row of the
-latest epoch.
+last). A reader takes the minimum over all micro-batches, so the result does not
+depend on how arrivals are grouped, and late lines simply join the comparison.
+
+Each epoch writes its own folder, overwritten if the epoch is replayed after a
+failure; together with the query checkpoint this gives exactly-once results
+across restarts. Running counts leave their aggregation in ``update`` mode in
+the same way, and there a reader takes, per key, the row of the latest epoch.
 """
 
 from __future__ import annotations
@@ -62,8 +60,8 @@ def _rank_fields() -> list[Column]:
 def best_versions(cleaned: DataFrame) -> DataFrame:
     """Per trimmed (OrderID, ProductID), the best-ranked cleaned version.
 
-    Works on batch and streaming frames alike; as a streaming aggregation the
-    state holds one struct per order line.
+    The minimum is associative, so versions that are already the best of a part
+    can be reduced again.
     """
     keyed = cleaned.select(F.col("OrderID").alias("_oid"), F.col("ProductID").alias("_pid"),
                            F.struct(*_rank_fields()).alias("_best"))
@@ -86,7 +84,7 @@ def passes_checks() -> Column:
 
 
 class ChangelogSink:
-    """``foreachBatch`` target writing each epoch's updated rows to its own folder."""
+    """``foreachBatch`` target writing each epoch's rows to its own folder."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
@@ -112,58 +110,43 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def start_ingest(raw_stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
-    """Start the dedup stream and its error-log stream; returns the dedup query.
+def start_ingest(raw_stream: DataFrame, root: str, available_now: bool = True) -> list[StreamingQuery]:
+    """Start the ingest of typed lines, the error log and the quarantine; returns the three queries.
 
-    Rejected raw rows are appended to ``root/errors`` by a second query with its
-    own checkpoint (the file sink is exactly-once).
+    Rejected raw rows are appended to ``root/errors``, and valid rows that fail
+    the NULL or width checks to ``root/quarantine``, each by a query with its own
+    checkpoint (the file sink is exactly-once). With ``available_now=False`` the
+    queries go on until they are stopped.
     """
     cleaned = cleaning.clean_feed(raw_stream, keep=("RawID",))
-    best = best_versions(cleaned)
-    writer = (best.writeStream.outputMode("update")
-              .option("checkpointLocation", f"{root}/_checkpoints/ingest")
-              .foreachBatch(ChangelogSink(f"{root}/best")))
-    errors = quality.error_log(raw_stream)
-    err_writer = (errors.writeStream.outputMode("append").format("parquet")
-                  .option("checkpointLocation", f"{root}/_checkpoints/errors")
-                  .option("path", f"{root}/errors"))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-        err_writer = err_writer.trigger(availableNow=True)
-    err_query = err_writer.start()
-    query = writer.start()
-    _run(err_query)
-    return query
-
-
-def _winners(spark: SparkSession, root: str) -> DataFrame | None:
-    if not path_exists(spark, f"{root}/best"):
-        return None
-    latest = ChangelogSink(f"{root}/best").latest(spark, ["_oid", "_pid"], None)
-    return unpack_best(latest)
+    sink = ChangelogSink(f"{root}/best")
+    failing = cleaned.filter(cleaning.valid_condition() & ~passes_checks())
+    writers = {
+        "errors": quality.error_log(raw_stream).writeStream.format("parquet").option("path", f"{root}/errors"),
+        "quarantine": failing.writeStream.format("parquet").option("path", f"{root}/quarantine"),
+        "ingest": cleaned.writeStream.foreachBatch(lambda batch, epoch: sink(best_versions(batch), epoch)),
+    }
+    queries = []
+    for name, writer in writers.items():
+        writer = writer.option("checkpointLocation", f"{root}/_checkpoints/{name}")
+        queries.append((writer.trigger(availableNow=True) if available_now else writer).start())
+    return queries
 
 
 def ingest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Current result of the ingest stream: valid winners that pass the checks."""
-    rows = _winners(spark, root)
-    if rows is None:
-        return spark.createDataFrame([], S.TYPED_SCHEMA)
-    return rows.filter(cleaning.valid_condition() & passes_checks()).select(*S.TYPED_FIELDS)
-
-
-def quarantined(spark: SparkSession, root: str) -> DataFrame:
-    """Valid winners left out because they fail the NULL or width checks."""
-    rows = _winners(spark, root)
-    if rows is None:
+    if not path_exists(spark, f"{root}/best"):
         return spark.createDataFrame([], S.TYPED_SCHEMA)
-    return rows.filter(cleaning.valid_condition() & ~passes_checks()).select(*S.TYPED_FIELDS)
+    best = spark.read.parquet(f"{root}/best").groupBy("_oid", "_pid").agg(F.min("_best").alias("_best"))
+    return unpack_best(best).filter(cleaning.valid_condition() & passes_checks()).select(*S.TYPED_FIELDS)
 
 
 def run_ingest(spark: SparkSession, source_path: str, root: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Process everything available at ``source_path`` and return the snapshot."""
     stream = read_feed_stream(spark, source_path, max_files_per_trigger)
-    _run(start_ingest(stream, root))
+    for query in start_ingest(stream, root):
+        _run(query)
     return ingest_snapshot(spark, root)
 
 
