@@ -97,18 +97,15 @@ def load_star(spark: SparkSession, typed: DataFrame, star: S.Star,
 
 def check_load(star: S.Star, new_facts: DataFrame) -> None:
     """Raise CheckFailed if a dimension key or a new fact key repeats, or a new fact key is unknown."""
-    dup = (quality.check_unique(star.customers, ["CustomerKey"], "customers")
-           .unionByName(quality.check_unique(star.products, ["ProductKey"], "products"))
-           .unionByName(quality.check_unique(new_facts, S.FACT_KEY, "facts"))
-           .select("table_name").distinct().collect())
-    if dup:
-        names = sorted({r.table_name for r in dup})
-        raise quality.CheckFailed("repeated keys in " + ", ".join(names), names)
+    repeated = (quality.check_unique(star.customers, ["CustomerKey"], "customers")
+                .unionByName(quality.check_unique(star.products, ["ProductKey"], "products"))
+                .unionByName(quality.check_unique(new_facts, S.FACT_KEY, "facts"))
+                .select(F.lit("repeated keys in ").alias("problem"), F.col("table_name").alias("name")))
     unknown = (quality.check_foreign_keys(new_facts, star.customers, star.products, star.dates)
-               .select("key_name").distinct().collect())
-    if unknown:
-        names = sorted(r.key_name for r in unknown)
-        raise quality.CheckFailed("new fact rows match no dimension row by " + ", ".join(names), names)
+               .select(F.lit("new fact rows match no dimension row by ").alias("problem"), F.col("key_name").alias("name")))
+    found = repeated.union(unknown).distinct().orderBy("problem", "name").collect()
+    if found:
+        raise quality.CheckFailed("; ".join(r.problem + r.name for r in found), [r.name for r in found])
 
 
 def stage_and_load(store: StarStore, raw: DataFrame, batch_id: int | None,

@@ -544,12 +544,15 @@ def csv_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_loadable_file(lines: DataFrame) -> str:
     """The last export file (by name) whose records pass the load checks."""
-    raw = csv_lines.csv_ingest(lines)
-    typed = cleaning.raw_to_typed_rows(raw, by=("FileName",))
-    checks = quality.load_violations(typed, by=("FileName",))
-    files = raw.select("FileName").distinct().join(checks, "FileName", "left")
-    ok = files.filter(F.col("problems").isNull() | (F.size("problems") == 0))
-    name = ok.agg(F.max("FileName")).first()[0]
+    def latest(some: DataFrame) -> str | None:
+        raw = csv_lines.csv_ingest(some)
+        typed = cleaning.raw_to_typed_rows(raw, by=("FileName",))
+        checks = quality.load_violations(typed, by=("FileName",))
+        files = raw.select("FileName").distinct().join(checks, "FileName", "left")
+        ok = files.filter(F.col("problems").isNull() | (F.size("problems") == 0))
+        return ok.agg(F.max("FileName")).first()[0]
+
+    name = tables.newest_passing(lines, "FileName", latest)
     if name is None:
         raise quality.CheckFailed("no export file passes the load checks")
     return name

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,18 +74,29 @@ def batch_check_results(feed: DataFrame) -> DataFrame:
         "BatchID", F.coalesce("problems", F.array().cast("array<string>")).alias("problems"))
 
 
-def latest_loadable_batch(feed: DataFrame) -> int:
-    """The most recent batch whose typed rows pass the NULL and width checks.
+def newest_passing(rows: DataFrame, name: str, latest: Callable[[DataFrame], Any]) -> Any:
+    """The last value of column ``name`` that ``latest`` accepts, or None.
 
-    The newest batch is checked first, then twice as many older ones each time,
-    so that usually one batch is read, not the whole feed.
+    ``latest`` gets the rows of some values and returns the last good one or
+    None. It is asked about the newest value first, then about twice as many
+    older ones each time, so that usually few rows are read.
     """
-    batches = sorted((r.BatchID for r in feed.select("BatchID").distinct().collect()), reverse=True)
+    values = sorted((r[0] for r in rows.select(name).where(F.col(name).isNotNull()).distinct().collect()), reverse=True)
     start, count = 0, 1
-    while start < len(batches):
-        some = feed.filter(F.col("BatchID").isin(*batches[start:start + count]))
-        value = batch_check_results(some).filter(F.size("problems") == 0).agg(F.max("BatchID")).first()[0]
-        if value is not None:
-            return int(value)
+    while start < len(values):
+        found = latest(rows.filter(F.col(name).isin(*values[start:start + count])))
+        if found is not None:
+            return found
         start, count = start + count, 2 * count
-    raise quality.CheckFailed("no delivery batch passes the load checks")
+    return None
+
+
+def latest_loadable_batch(feed: DataFrame) -> int:
+    """The most recent batch whose typed rows pass the NULL and width checks."""
+    def latest(some: DataFrame) -> int | None:
+        return batch_check_results(some).filter(F.size("problems") == 0).agg(F.max("BatchID")).first()[0]
+
+    found = newest_passing(feed, "BatchID", latest)
+    if found is None:
+        raise quality.CheckFailed("no delivery batch passes the load checks")
+    return found
