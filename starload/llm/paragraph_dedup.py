@@ -69,8 +69,6 @@ def _paragraphs(docs: DataFrame) -> DataFrame:
                 at = anchors(shingles[: len(words) - LENGTH + 1], SPREAD)
                 table = shingles[window + at]
                 node = shingle_hashes(table, len(table))[0]
-                first = np.sort(np.unique(node, return_index=True)[1])
-                at, node, table = at[first], node[first], table[:, first]
                 least = minima.values(table.ravel()).reshape(ROWS, *table.shape).min(axis=1).astype(np.uint64)
                 codes = np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
                 place = np.concatenate([[0], np.cumsum((codes & 0xC0) != 0x80)])
@@ -114,8 +112,8 @@ def shared_passages(docs: DataFrame, min_percent: int = 80) -> DataFrame:
     Returns one row for each passage and document: ``doc_id``, ``start`` and
     ``end`` (characters from 0, end exclusive; at either side up to SPREAD - 1
     words may be missing, or a few words of the surrounding text included), ``cluster_id`` (equal for copies of one passage)
-    and ``kept`` (true for the copy in the smallest doc_id, which can stay when
-    the others are cut). Where only some copies share the words next to a
+    and ``kept`` (true for the copies in the smallest doc_id, which can stay when
+    the others are cut). A passage that stands in a document several times has a row for each place. Where only some copies share the words next to a
     passage, these are a cluster of their own.
 
     Documents of fewer than LENGTH words, null texts and rows without a doc_id

@@ -91,6 +91,18 @@ def test_passages_pasted_into_other_texts_are_found(spark):
         assert len(inner) >= 12 and " ".join(inner) in by_id[3 * (r.doc_id // 3)]
 
 
+def test_every_place_of_a_shared_passage_is_found(spark):
+    draw = random.Random(11)
+    passage = words(draw, 60)
+    rows = [(i, " ".join(words(draw, 80) + passage + words(draw, 80) + passage * (i > 0) + words(draw, 80)), "x") for i in range(3)]
+    found = paragraph_dedup.shared_passages(spark.createDataFrame(rows, DOCS)).collect()
+    for i, text, _ in rows:
+        middle = " ".join(passage[29:31])
+        places = [m.start() for m in re.finditer(middle, text)]
+        assert len(places) == 1 + (i > 0)
+        assert all(any(r.start <= at < r.end and r.kept == (i == 0) for r in found if r.doc_id == i) for at in places)
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(1)
     table = draw.integers(-9, 9, (300, 12))
