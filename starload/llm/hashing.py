@@ -58,6 +58,15 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+def run_hashes(words: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Hash of each run of words, given by its first word and its number of words, at least one."""
+    if not len(first):
+        return np.empty(0, dtype=np.uint64)
+    begins = np.cumsum(size) - size
+    place = np.arange(int(size.sum())) - np.repeat(begins, size)
+    return mix(np.add.reduceat(words[np.repeat(first, size) + place] * _power_table(int(size.max()))[place], begins))
+
+
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """The text's distinct shingles, sorted."""
     keys = np.sort(shingle_hashes(word_hashes(text)[0], size))

@@ -1,36 +1,43 @@
-"""Passages that several documents share: MinHash banding of paragraphs.
-
-Line breaks don't mark where a copied passage begins, so paragraphs are cut
-where the words themselves say so. A word position is an anchor if the hash of
-the five words from there is the smallest among SPREAD neighbouring positions;
-a paragraph is the LENGTH words from an anchor. Wherever a passage of LENGTH +
-SPREAD - 1 words or more is pasted, it brings at least one whole paragraph.
-
-Paragraphs of equal words are one node. The minima of two universal hashes over
-a paragraph's shingles make its bucket key, and those that share a key are
-compared on their exact shingle sets. Nodes joined by a chain of links form one
-cluster.
+"""Passages that several documents share: equal pieces of text, and lines alike by MinHash banding.
+
+Two sorts of paragraphs are compared. Lines of SHINGLE words or more are taken
+whole: the minima of universal hashes over a line's shingles make its bucket
+keys, and lines that share a key are compared on their exact shingle sets.
+
+Copied passages can also begin and end in mid-line, so pieces are cut where the
+words themselves say so: a run of LENGTH words is a piece if, of its shingles,
+the first or the last has the smallest hash. Pieces are compared for equality.
+Which runs are pieces doesn't depend on the text around them, and every SAME
+words hold a whole one. This finds near copies too: if single words are
+replaced, inserted or left out in a passage of 44 words or more and 80 % of the
+shingles stay the same, SAME words in a row do.
+
+Paragraphs of equal words are one node. Only nodes and bucket keys are exchanged
+for all paragraphs; shingle sets are fetched for lines that share a bucket with
+others. Nodes joined by a chain of links form one cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.llm.components import connected_components, cut_lineage
-from starload.llm.hashing import UniversalMinima, shingle_hashes, word_hashes
+from starload.llm.components import MOST_SENT, connected_components, cut_lineage
+from starload.llm.hashing import UniversalMinima, mix, run_hashes, shingle_hashes, word_hashes
 
 SHINGLE = 5
-LENGTH, SPREAD = 20, 31
-#: Minima in a bucket key. Equal paragraphs always meet; at 80 % similarity two meet with chance
-#: 0.64, so that copies with 5 paragraphs in common are found in 99.4 % of all cases.
-ROWS = 2
-#: Paragraphs of one bucket that are compared with each other in one block.
+LENGTH = 14
+#: So many words always hold a piece.
+SAME = 2 * LENGTH - SHINGLE - 1
+#: Bucket keys of a line, and minima in each. Equal lines always meet; at 80 % similarity two meet with chance 0.64.
+BANDS, ROWS = 1, 2
+#: Lines of one bucket that are compared with each other in one block.
 BLOCK = 500
+_MINIMA = UniversalMinima(BANDS * ROWS, seed=2)
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -43,52 +50,103 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
-def anchors(hashes: np.ndarray, spread: int) -> np.ndarray:
-    """Positions with the smallest hash of some ``spread`` neighbours; of a run of equal ones, the first."""
-    width = min(spread, len(hashes))
-    least = _sliding(hashes, width, np.minimum)
-    edge = np.zeros(width - 1, dtype=hashes.dtype)
-    chosen = _sliding(np.concatenate([edge, least, edge]), width, np.maximum) == hashes
-    chosen[1:] &= hashes[1:] != hashes[:-1]
-    return np.flatnonzero(chosen)
+def piece_starts(shingles: np.ndarray) -> np.ndarray:
+    """First words of the pieces; ``shingles`` are all shingles of a text of LENGTH words or more, in order."""
+    width = LENGTH - SHINGLE + 1
+    least = _sliding(shingles, width, np.minimum)
+    return np.flatnonzero((shingles[: len(least)] == least) | (shingles[width - 1 :] == least))
 
 
-def _paragraphs(docs: DataFrame) -> DataFrame:
-    """doc_id, place of the first word, first and last-plus-one character, node, bucket and shingles."""
+class _Text:
+    """A text's words, and its paragraphs: lines of SHINGLE words or more, by first word and number of words."""
+
+    def __init__(self, text: str | None):
+        self.codes = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), dtype=np.uint8)
+        self.words, self.starts, self.ends = word_hashes(text)
+        self.shingles = shingle_hashes(self.words, SHINGLE) if len(self.words) >= SHINGLE else self.words[:0]
+        self.line_of = np.cumsum((self.codes == 0x0A) | (self.codes == 0x0D))[self.starts]
+        first = np.flatnonzero(np.diff(self.line_of, prepend=-1))
+        size = np.diff(first, append=len(self.words))
+        self.first, self.size = first[size >= SHINGLE], size[size >= SHINGLE]
+
+    def lines(self) -> np.ndarray:
+        """Node of each line."""
+        return run_hashes(self.words, self.first, self.size)
+
+    def line_shingles(self) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles of all lines, laid end to end, and where each line's begin."""
+        inside = self.line_of[: len(self.shingles)] == self.line_of[SHINGLE - 1 :]
+        count = self.size - SHINGLE + 1
+        return self.shingles[inside], np.cumsum(count) - count
+
+    def pieces(self) -> tuple[np.ndarray, np.ndarray]:
+        """First word and node of each piece."""
+        if len(self.words) < LENGTH:
+            return self.first[:0], self.words[:0]
+        at = piece_starts(self.shingles)
+        return at, run_hashes(self.words, at, np.full(len(at), LENGTH))
+
+
+def _rows(docs: DataFrame, schema: str, of_text: Callable[[_Text], tuple]) -> DataFrame:
+    """What ``of_text`` makes of each text, a tuple of columns; the doc_id is added if ``schema`` begins with it."""
+    names = [field.split()[0] for field in schema.split(", ")]
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        minima = UniversalMinima(ROWS, seed=2)
-        window = np.arange(LENGTH - SHINGLE + 1)[:, None]
         for batch in batches:
-            owner, parts = [], []
-            for i, text in enumerate(batch.column("text")):
-                text = text.as_py()
-                words, starts, ends = word_hashes(text)
-                if len(words) < LENGTH:
-                    continue
-                shingles = shingle_hashes(words, SHINGLE)
-                at = anchors(shingles[: len(words) - LENGTH + 1], SPREAD)
-                table = shingles[window + at]
-                node = shingle_hashes(table, len(table))[0]
-                least = minima.values(table.ravel()).reshape(ROWS, *table.shape).min(axis=1).astype(np.uint64)
-                codes = np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
-                place = np.concatenate([[0], np.cumsum((codes & 0xC0) != 0x80)])
-                owner.append(np.full(len(at), i))
-                parts.append((at, place[starts[at]], place[ends[at + LENGTH - 1]], node.view(np.int64), shingle_hashes(least, ROWS)[0].view(np.int64),
-                              (table >> np.uint64(32)).astype(np.uint32).T))
-            if owner:
-                word, start, end, node, bucket, table = (np.concatenate(x) for x in zip(*parts))
-                sets = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * len(window)), len(table), [None, pa.py_buffer(table.tobytes())])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(np.concatenate(owner))), *map(pa.array, (word, start, end, node, bucket)), sets.cast(pa.binary())],
-                    ["doc_id", "word", "start", "end", "node", "bucket", "shingles"])
+            parts = [of_text(_Text(text.as_py())) for text in batch.column("text")]
+            if not parts:
+                continue
+            columns = [pa.array(np.concatenate(x)) if isinstance(x[0], np.ndarray) else pa.array([y for z in x for y in z], pa.binary()) for x in zip(*parts)]
+            if names[0] == "doc_id":
+                columns.insert(0, batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(parts)), [len(x[0]) for x in parts]))))
+            yield pa.RecordBatch.from_arrays(columns, names)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
-        rows, f"doc_id {kind}, word long, start long, end long, node long, bucket long, shingles binary")
+    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(rows, schema)
+
+
+def _line_keys(text: _Text) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket key and node of each distinct line, once for each band."""
+    shingles, begins = text.line_shingles()
+    if not len(begins):
+        return begins.astype(np.int64), begins.astype(np.int64)
+    node, distinct = np.unique(text.lines(), return_index=True)
+    least = np.minimum.reduceat(_MINIMA.values(shingles), begins, axis=1)[:, distinct].astype(np.uint64)
+    key = np.arange(BANDS, dtype=np.uint64)[:, None] << np.uint64(32)
+    for row in range(ROWS):
+        key = mix(key + least[row::ROWS])
+    return key.ravel().view(np.int64), np.tile(node, BANDS).view(np.int64)
+
+
+def _keys(text: _Text) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket keys and nodes of the lines, and each distinct node under its own number."""
+    key, node = _line_keys(text)
+    own = np.unique(np.concatenate([text.lines(), text.pieces()[1]])).view(np.int64)
+    return np.concatenate([key, own]), np.concatenate([node, own])
+
+
+def _line_sets(text: _Text) -> tuple[np.ndarray, list[bytes]]:
+    """Node and shingles of each line."""
+    shingles, begins = text.line_shingles()
+    short = (shingles >> np.uint64(32)).astype(np.uint32)
+    return text.lines().view(np.int64), [x.tobytes() for x in np.split(short, begins[1:])] if len(begins) else []
+
+
+def _places(text: _Text) -> tuple[np.ndarray, ...]:
+    """First and last-plus-one word, first and last-plus-one character, and node of each paragraph."""
+    at, node = text.pieces()
+    word, stop = np.concatenate([text.first, at]), np.concatenate([text.first + text.size, at + LENGTH])
+    place = np.concatenate([[0], np.cumsum((text.codes & 0xC0) != 0x80)])
+    return word, stop, place[text.starts[word]], place[text.ends[stop - 1]], np.concatenate([text.lines(), node]).view(np.int64)
+
+
+def _matching(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``rows`` joined with ``chosen`` by the first column of ``chosen``, which is written first."""
+    chosen = cut_lineage(chosen)
+    return rows.join(F.broadcast(chosen) if chosen.count() <= MOST_SENT else chosen, chosen.columns[0])
 
 
 def _links(blocks: DataFrame, min_percent: int) -> DataFrame:
-    """Links between the similar paragraphs of each block: enough to join all that belong together."""
+    """Links between the similar lines of each block: enough to join all that belong together."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: list[tuple[int, int]] = []
@@ -106,41 +164,57 @@ def _links(blocks: DataFrame, min_percent: int) -> DataFrame:
     return blocks.mapInArrow(rows, "a long, b long").distinct()
 
 
+def _alike(docs: DataFrame, buckets: DataFrame, min_percent: int) -> DataFrame:
+    """node and component of the lines that are similar to others; ``buckets`` are those with several nodes."""
+    members = cut_lineage(_matching(_rows(docs, "bucket long, node long", _line_keys), buckets).distinct())
+    sets = _matching(_rows(docs, "node long, shingles binary", _line_sets), members.select("node").distinct())
+    sets = cut_lineage(sets.groupBy("node").agg(F.any_value("shingles").alias("shingles")))
+    # similar lines mostly share all their buckets; one bucket of the same nodes is enough
+    sizes = (members.groupBy("bucket").agg(F.count("*").alias("nodes"), F.bit_xor(F.xxhash64("node")).alias("which"))
+             .groupBy("nodes", "which").agg(F.min("bucket").alias("bucket"))
+             .select("bucket", F.ceil(F.col("nodes") / BLOCK).cast("int").alias("parts")))
+    blocks = (members.join(sizes, "bucket").join(sets, "node").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .groupBy("bucket", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+              .agg(F.collect_list(F.struct("node", "shingles")).alias("items")).select("items"))
+    return connected_components(_links(blocks, min_percent))
+
+
 def shared_passages(docs: DataFrame, min_percent: int = 80) -> DataFrame:
     """Passages of ``docs`` (``doc_id``, ``text``) that occur in more than one document.
 
-    Returns one row for each passage and document: ``doc_id``, ``start`` and
-    ``end`` (characters from 0, end exclusive; at either side up to SPREAD - 1
-    words may be missing, or a few words of the surrounding text included), ``cluster_id`` (equal for copies of one passage)
-    and ``kept`` (true for the copies in the smallest doc_id, which can stay when
-    the others are cut). A passage that stands in a document several times has a row for each place. Where only some copies share the words next to a
-    passage, these are a cluster of their own.
+    Returns one row for each place of a passage: ``doc_id``, ``start`` and
+    ``end`` (characters from 0, end exclusive), ``cluster_id`` (equal for copies
+    of one passage) and ``kept`` (true for the copies in the smallest doc_id,
+    which can stay when the others are cut). Where only some copies share the
+    words next to a passage, these are a cluster of their own.
 
-    Documents of fewer than LENGTH words, null texts and rows without a doc_id
-    have no passages. Passages that repeat within one document only, or in rows
-    that repeat one doc_id, aren't shared.
-    """
-    paragraphs = _paragraphs(docs)
-    repeated = paragraphs.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = cut_lineage(paragraphs.join(repeated, "bucket"))
+    Lines of SHINGLE words or more are found whole, if ``min_percent`` of their
+    shingles are the same. Of passages that begin or end in mid-line, the words
+    that are the same are found: all runs of SAME words, and some from LENGTH
+    words on. At either end of a run up to SAME - LENGTH words may be missing.
 
-    variants = members.groupBy("bucket", "node").agg(F.any_value("shingles").alias("shingles"))
-    sizes = (members.groupBy("bucket").agg(F.count_distinct("node").alias("nodes")).where("nodes > 1")
-             .select("bucket", F.ceil(F.col("nodes") / BLOCK).cast("int").alias("parts")))
-    blocks = (variants.join(sizes, "bucket").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .groupBy("bucket", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
-              .agg(F.collect_list(F.struct("node", "shingles")).alias("items")).select("items"))
-    groups = connected_components(_links(blocks, min_percent))
+    Lines of fewer than SHINGLE words are found only as part of longer passages.
+    Null texts and rows without a doc_id have no passages. Passages that repeat
+    within one document only, or in rows that repeat one doc_id, aren't shared.
+    """
+    met = cut_lineage(_rows(docs, "bucket long, node long", _keys).groupBy("bucket")
+                      .agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"))
+                      .where("n > 1 and (low < high or low = bucket)").select("bucket", "low", "high"))
+    groups = cut_lineage(_alike(docs, met.where("low < high").select("bucket"), min_percent))
+    equal = met.where("low = high").select(F.col("low").alias("node"))
+    clusters = equal.join(groups, "node", "full").select("node", F.coalesce("component", "node").alias("cluster_id"))
 
-    placed = cut_lineage(members.select("doc_id", "word", "start", "end", "node").join(groups, "node", "left")
-                         .select("doc_id", "word", "start", "end", F.coalesce("component", "node").alias("cluster_id")))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    places = _rows(docs, f"doc_id {kind}, word long, stop long, start long, end long, node long", _places)
+    placed = cut_lineage(_matching(places, clusters).drop("node"))
     shared = (placed.groupBy("cluster_id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
               .where("first < last").select("cluster_id", "first"))
     found = placed.join(shared, "cluster_id").withColumn("kept", F.col("doc_id") == F.col("first"))
-    in_text = Window.partitionBy("doc_id", "kept").orderBy("word", "end")
-    return (found.withColumn("opens", (F.col("word") - F.lag("word", 1, -SPREAD - 1).over(in_text) > SPREAD).cast("int"))
-            .withColumn("passage", F.sum("opens").over(in_text))
+    in_text = Window.partitionBy("doc_id", "kept").orderBy("word", F.desc("stop"))
+    reached = F.max("stop").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    return (found.withColumn("opens", F.coalesce(F.col("word") >= reached, F.lit(True)).cast("int"))
+            .withColumn("passage", F.sum("opens").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy("doc_id", "kept", "passage")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("cluster_id", "word").alias("cluster_id"))
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("cluster_id", F.struct("word", -F.col("stop"))).alias("cluster_id"))
             .select("doc_id", "start", "end", "cluster_id", "kept"))

@@ -91,6 +91,25 @@ def test_passages_pasted_into_other_texts_are_found(spark):
         assert len(inner) >= 12 and " ".join(inner) in by_id[3 * (r.doc_id // 3)]
 
 
+def test_short_passages_and_passages_with_a_changed_word_are_found(spark):
+    draw, rows, places = random.Random(12), [], {}
+    around = lambda: words(draw, draw.randrange(40, 90))
+    for n, changed in [(30, None)] * 10 + [(50, 25), (50, 20), (50, 33), (60, 30), (60, 12)] * 4:
+        passage = words(draw, n)
+        for copy in range(2):
+            rows.append((len(rows), " ".join(around() + [w if i != changed or not copy else "changed" for i, w in enumerate(passage)] + around()), "x"))
+    lines = len(rows)
+    for n in [5, 9, 14, 19] * 3:
+        line = " ".join(words(draw, n))
+        for copy in range(2):
+            rows.append((len(rows), "\n".join([" ".join(around()), line, " ".join(around())]), "x"))
+            places[len(rows) - 1] = line
+    clean = [(1000 + i, " ".join(words(draw, 150)), "x") for i in range(20)]
+    found = paragraph_dedup.shared_passages(spark.createDataFrame(rows + clean, DOCS)).collect()
+    assert {r.doc_id for r in found} == set(range(len(rows)))
+    assert {i: rows[i][1][r.start:r.end] for r in found if (i := r.doc_id) >= lines} == places
+
+
 def test_every_place_of_a_shared_passage_is_found(spark):
     draw = random.Random(11)
     passage = words(draw, 60)
