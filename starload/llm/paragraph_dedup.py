@@ -33,8 +33,8 @@ SHINGLE = 5
 LENGTH = 14
 #: So many words always hold a piece.
 SAME = 2 * LENGTH - SHINGLE - 1
-#: Bucket keys of a line, and minima in each. Equal lines always meet; at 80 % similarity two meet with chance 0.64.
-BANDS, ROWS = 1, 2
+#: Bucket keys of a line, and minima in each. Equal lines always meet; at 80 % similarity two miss each other twice in a thousand times.
+BANDS, ROWS = 6, 2
 #: Lines of one bucket that are compared with each other in one block.
 BLOCK = 500
 _MINIMA = UniversalMinima(BANDS * ROWS, seed=2)

@@ -110,6 +110,15 @@ def test_short_passages_and_passages_with_a_changed_word_are_found(spark):
     assert {i: rows[i][1][r.start:r.end] for r in found if (i := r.doc_id) >= lines} == places
 
 
+def test_lines_of_80_percent_similarity_are_found_whole(spark):
+    draw, rows = random.Random(13), []
+    for _ in range(40):
+        line = words(draw, 49)
+        rows += [(len(rows), " ".join(line), "x"), (len(rows) + 1, " ".join(line[:24] + ["changed"] + line[25:]), "x")]
+    found = paragraph_dedup.shared_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id, r.start, r.end) for r in found) == [(i, 0, len(text)) for i, text, _ in rows]
+
+
 def test_every_place_of_a_shared_passage_is_found(spark):
     draw = random.Random(11)
     passage = words(draw, 60)
