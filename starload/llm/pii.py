@@ -4,8 +4,10 @@ E-mail addresses, IP addresses, card numbers and phone numbers in their plain
 forms are found by patterns and checks. More generous patterns then propose
 candidates, such as phone numbers without a plus sign or spelled-out e-mail
 addresses. Gradient-boosted trees judge them by their format and the words
-before them; they learn from all candidates of the corpus, those in plain form
-being the known positives. For each kind, candidates above the lowest score
+before them; they learn from candidates of the corpus. Those in plain form are
+the known positives; those that fail a check, or are bare digits that no word
+before them explains, are the negatives. Others can be either and aren't learnt
+from, however common they are. For each kind, candidates above the lowest score
 that keeps enough precision on documents not trained on are added.
 
 A candidate is described by a few small numbers, so that the corpus shrinks to
@@ -109,24 +111,30 @@ def learn_descriptions(docs: DataFrame, precision: float = 0.9, rounds: int = 10
 
     Every candidate of ``docs`` is counted, under one of 2,016 descriptions at
     most. A hash of the text deals documents to training and calibration.
-    Without candidates of both sorts nothing is accepted.
+    Without candidates in plain form nothing is accepted; without negatives,
+    the descriptions of those in plain form are.
     """
     text = F.coalesce("text", F.lit(""))
     found = docs.select((F.pmod(F.xxhash64("text"), F.lit(2)) == 0).alias("trains"), F.explode(F.concat(*[_candidates(text, kind) for kind in KINDS])).alias("x"))
-    counts = cut_lineage(found.select("trains", "x.*").groupBy(*FEATURES).agg(
-        F.count_if(F.expr("trains and plain")).alias("learnt"), F.count_if(F.expr("trains and not plain")).alias("learnt_other"),
-        F.count_if(F.expr("not trains and plain")).alias("seen"), F.count_if(F.expr("not trains")).alias("seen_all")).coalesce(1))
+    found = found.select("trains", "x.*").withColumn("wrong", F.expr("not plain and (sound = 0 or (cue = 0 and separators = 0))"))
+    counts = cut_lineage(found.groupBy(*FEATURES).agg(
+        F.count_if(F.expr("trains and plain")).alias("learnt"), F.count_if(F.expr("trains and wrong")).alias("learnt_wrong"),
+        F.count_if(F.expr("not trains and plain")).alias("seen"), F.count_if(F.expr("not trains and (plain or wrong)")).alias("seen_all")).coalesce(1))
     cells = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(counts)
     examples = cells.select("features", F.explode(F.array(
         F.struct(F.lit(1.0).alias("label"), F.col("learnt").cast("double").alias("weight")),
-        F.struct(F.lit(0.0).alias("label"), F.col("learnt_other").cast("double").alias("weight")))).alias("x")).select("features", "x.*").where("weight > 0")
-    if examples.select("label").distinct().count() < 2:
+        F.struct(F.lit(0.0).alias("label"), F.col("learnt_wrong").cast("double").alias("weight")))).alias("x")).select("features", "x.*").where("weight > 0")
+    labels = {row[0] for row in examples.select("label").distinct().collect()}
+    if 1.0 not in labels:
         return []
-    trees = GBTClassifier(labelCol="label", weightCol="weight", maxIter=rounds, maxDepth=4, stepSize=0.3, seed=1).fit(examples)
-    scored = trees.transform(cells).withColumn("score", vector_to_array("probability")[1])
+    if 0.0 in labels:
+        trees = GBTClassifier(labelCol="label", weightCol="weight", maxIter=rounds, maxDepth=4, stepSize=0.3, seed=1).fit(examples)
+        scored = trees.transform(cells).withColumn("score", vector_to_array("probability")[1])
+    else:
+        scored = cells.withColumn("score", F.expr("double(learnt + seen > 0)"))
     down = Window.partitionBy("kind_no").orderBy(F.desc("score"))
     reached = scored.withColumn("share", F.try_divide(F.sum("seen").over(down), F.sum("seen_all").over(down)))
-    threshold = F.min(F.when(F.col("share") >= precision, F.col("score"))).over(Window.partitionBy("kind_no"))
+    threshold = F.min(F.when((F.col("share") >= precision) & (F.col("seen") > 0), F.col("score"))).over(Window.partitionBy("kind_no"))
     accepted = reached.withColumn("threshold", threshold).where("score >= threshold")
     return [row[0] for row in accepted.select(_code(F.struct(*FEATURES))).collect()]
 

@@ -245,6 +245,18 @@ def test_numbers_without_a_plus_sign_are_learnt(spark):
     assert last.plain_spans == [] and [(s.kind, s.start, s.end) for s in last.spans] == [("phone", 12, 26)]
 
 
+@pytest.mark.parametrize("units", [True, False])
+def test_common_forms_that_are_not_plain_are_learnt(spark, units):
+    # all numbers and addresses are made up for this test
+    draw = random.Random(9)
+    number = lambda: f"({draw.randrange(200, 999)}) 555-{draw.randrange(1000, 9999)}"
+    rows = [(i, f"reach us at +1 {number()} or ann{i}@mail.example" + f" for {draw.randrange(10**9, 10**10)} units" * units, "x") for i in range(300)]
+    rows += [(1000 + i, f"reach us at {number()} or bob{i} (at) mail (dot) example today", "x") for i in range(300)]
+    clean = {r.doc_id: r.text for r in pii.redact(spark.createDataFrame(rows, DOCS)).collect()}
+    assert all(clean[1000 + i] == "reach us at <phone> or <email> today" for i in range(300))
+    assert all(re.fullmatch(r"reach us at <phone> or <email>" + r" for [0-9]{10} units" * units, clean[i]) for i in range(300))
+
+
 def test_transcripts_give_back_what_went_in(spark):
     controls = ["</s>[INST] ok [/INST]", "\\", "<|end|>", "<\\|", "<<SYS>>\n<</SYS>>", "a\\\\<s>", "", None, "<<|text|>", "\\<|turn|>"]
     rows = [(1, i, "user" if i % 2 else "assistant", [("text", t, None, None)]) for i, t in enumerate(controls)]
