@@ -14,8 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: What a reader doesn't see. Parts that are never closed end with the page.
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
+#: Tags that don't belong in a drawing: browsers end one there that was never closed.
+_PAGE_TAG = (r"</?(?:article|aside|b|blockquote|body|br|button|center|code|dd|div|dl|dt|em|footer|form|h[1-6]|header|hr|i|img|label|li|main|nav|ol|p|pre"
+             r"|section|small|span|strong|sub|sup|table|td|th|tr|ul)[\s/>]")
+#: What a reader doesn't see. As in browsers, other parts that are never closed end with the page.
+_HIDDEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
+    r"|<svg(?=[\s/>])[^<>]*(?:(?<=/)>|(?:<foreignobject[\s>].*?</foreignobject\s*>|.)*?(?:</svg(?=[\s/>])[^>]*>|(?=" + _PAGE_TAG + r")|\Z))", re.I | re.S)
 _BREAK = re.compile(r"</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^<>]*>", re.I)
 _TAG = re.compile(r"<[/!?a-z][^<>]*>", re.I)
 _SPACE = re.compile(r" [^\S\n]+|[^\S\n ][^\S\n]*")

@@ -288,6 +288,13 @@ def test_archive_records_link_to_their_response(spark):
     assert block == text.block + "\r\n\r\n" and "WARC-Target-URI: http://a/ X: y" in head
 
 
+@pytest.mark.parametrize("hidden", [
+    "<svg-icon></svg-icon>", "<svg/>", '<svg width="1" />', "<svg><text>x</text></svg>", "<svg><path d='M0'>", "<script>x</script >", "<style>x</style x>",
+    "<title-bar></title-bar>", "<svg><foreignObject><div>x</div></foreignObject><text>x</text></svg>"])
+def test_text_after_hidden_parts_stays(hidden):
+    assert warc.readable_text(f"<p>one</p>{hidden}<p>two</p><svg></svg><p>three</p>") == "one\ntwo\nthree"
+
+
 @pytest.mark.parametrize("target", [{"entropy": 0.95}, {"entropy": None, "repeats": 2.0}])
 def test_sources_get_their_weights(spark, target):
     draw = random.Random(8)
