@@ -27,8 +27,9 @@ from starload.llm.hashing import UniversalMinima, overlap, shingle_set
 
 #: A pair at exactly 80 % similarity misses all 24 bands of 4 minima three times in a million.
 BANDS, ROWS = 24, 4
-#: Pairs are confirmed if they agree on as many minima as linked ones, less so many standard deviations.
-SLACK = 4.0
+#: Pairs are confirmed if they agree on as many minima as linked ones, less so many standard deviations;
+#: a pair at exactly 80 % similarity agrees on fewer about once in a million times.
+SLACK = 5.0
 #: Documents of one bucket that are compared with each other in one block.
 BLOCK = 500
 

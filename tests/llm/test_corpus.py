@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import random
 import re
 
@@ -75,6 +76,11 @@ def test_near_duplicates_equal_brute_force(spark):
     assert left.columns == ["doc_id", "text", "kept"] and left.count() == sum(r.kept for r in found)
 
 
+def test_signatures_of_similar_documents_pass_the_filter():
+    count, least = near_dedup.BANDS * near_dedup.ROWS, near_dedup._least_agreeing(80)
+    assert sum(math.comb(count, k) * 0.8**k * 0.2 ** (count - k) for k in range(least)) < 2e-6
+
+
 def test_passages_pasted_into_other_texts_are_found(spark):
     draw, rows = random.Random(5), []
     for p in range(8):
