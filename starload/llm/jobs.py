@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.decontamination import find_benchmark_items
+from starload.llm.fill_in_middle import round_trip
 from starload.llm.mixing import mix_sources
 from starload.llm.near_dedup import near_duplicates
+from starload.llm.packing import pack
 from starload.llm.paragraph_dedup import shared_passages
 from starload.llm.pii import KINDS, find_personal_data, learn_descriptions, of_kind
+from starload.llm.source_audit import audit_sources
 from starload.llm.token_counts import count_tokens, read_pieces
 from starload.llm.topk import top_k
 from starload.llm.toxicity import learn_toxicity, score_toxicity
@@ -85,3 +88,19 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Draw the documents so that the sources' weights have nine tenths of the largest entropy."""
     docs = table(spark, folder, "documents").select("doc_id", "source", "text")
     return mix_sources(docs).select("doc_id", "source", "copy", "weight", "place")
+
+
+def middle_completion(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite half of the documents for fill-in-the-middle training; digests prove that each text can be restored."""
+    return round_trip(table(spark, folder, "documents"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that mark each source."""
+    return audit_sources(table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place every document's tokens in sequences of 1,024, similar documents side by side."""
+    return pack(table(spark, folder, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
