@@ -23,20 +23,21 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from starload.session import new_work_dir
+from starload.session import ensure_checkpoint_dir, new_work_dir
 
-# A single space before a letter or digit always begins a new unit of byte-level BPE, so parts can be encoded apart.
-PART_BREAK = re.compile(r" (?=\w)")
-HELD_PARTS = 500_000
+# Cuts a text where byte-level BPE always begins a new unit, so that the parts can be encoded apart:
+# letters and digits with the space before them, or other characters with what an apostrophe or white space joins to them.
+PART = re.compile(r" ?[^\W_]+|(?:[^\w ]|_| (?![^\W_]))+(?:(?<=[\s'])[^\W_]+)?")
+HELD_PARTS = 1_000_000
+PARTS_AT_ONCE = 100
 DIMENSIONS = 4
 BITS = 15
 BUCKETS = 256
-BATCH_TOKENS = 2_000_000
+BATCH_BYTES = 4 << 20
 
 
 class PartEncoder:
@@ -44,21 +45,37 @@ class PartEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.line_end, = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
+    def learn(self, parts: list[str]) -> None:
+        """Encode new parts; plain words go many at a time, as lines, because each call costs more than a word."""
+        words = [part for part in parts if part[0] == " " and part[1:].isalnum()]
+        others = [part for part in parts if not (part[0] == " " and part[1:].isalnum())]
+        lines = ["\n".join(words[i : i + PARTS_AT_ONCE]) + "\n" for i in range(0, len(words), PARTS_AT_ONCE)]
+        found = [np.array(x.ids, dtype=self.type) for x in self.tokenizer.encode_batch_fast(lines + others, add_special_tokens=False)]
+        if words:
+            ids = np.concatenate(found[: len(lines)])
+            size, data, start = self.type.itemsize, ids.tobytes(), 0
+            for word, end in zip(words, np.flatnonzero(ids == self.line_end).tolist(), strict=True):
+                self.known[word] = data[start * size : end * size]
+                start = end + 1
+        self.known.update(zip(others, (x.tobytes() for x in found[len(lines) :])))
+
     def __call__(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        first, *parts = PART_BREAK.split(text)
-        parts = [" " + part for part in parts]
-        parts.insert(0, first)
-        known = self.known
-        new = list({part for part in parts if part not in known})
-        if len(known) + len(new) > HELD_PARTS:
-            known.clear()
-            new = list(set(parts))
-        for part, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            known[part] = np.array(found.ids, dtype="<u4").tobytes()
-        return b"".join(map(known.__getitem__, parts))
+        """The text's ids as numbers of this encoder's type; written-out special tokens get their own ids."""
+        if any(token in text for token in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.type).tobytes()
+        parts = PART.findall(text)
+        new = {part for part in parts if part not in self.known}
+        if len(self.known) + len(new) > HELD_PARTS:
+            self.known.clear()
+            new = set(parts)
+        if new:
+            self.learn(list(new))
+        return b"".join(map(self.known.__getitem__, parts))
 
 
 @cache
@@ -117,31 +134,48 @@ def curve_keys(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Each document's token ids with its end mark, and its key on the curve."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        to_ids, end = encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
+        to_ids = encoder(tokenizer)
+        end = np.array([end_id], dtype=to_ids.type).tobytes()
 
-        def done(rows: list, ids: list) -> pa.RecordBatch:
-            lengths = np.array([len(x) // 4 for x in ids])
-            key = curve_keys(np.frombuffer(b"".join(ids), dtype="<u4"), lengths)
-            held = pa.record_batch([pa.array(key), pa.array(lengths), pa.array(ids, pa.binary())], ["key", "doc_tokens", "ids"])
-            return pa.RecordBatch.from_arrays([*batch.take(pa.array(rows)).drop_columns("text").columns, *held.columns], ["doc_id", "row", *held.schema.names])
+        def done(part: pa.RecordBatch, ids: list[bytes]) -> pa.RecordBatch:
+            lengths = np.array([len(x) // to_ids.type.itemsize for x in ids])
+            key = curve_keys(np.frombuffer(b"".join(ids), dtype=to_ids.type), lengths)
+            return pa.RecordBatch.from_arrays(
+                [part["doc_id"], part["row"], pa.array(key), pa.array(lengths), pa.array(ids, pa.binary())],
+                ["doc_id", "row", "key", "doc_tokens", "ids"])
 
         for batch in batches:
-            rows, ids, size = [], [], 0
-            for i, text in enumerate(batch["text"].to_pylist()):
-                rows.append(i)
-                ids.append(to_ids(text or "") + end)
-                size += len(ids[-1]) // 4
-                if size > BATCH_TOKENS:
-                    yield done(rows, ids)
-                    rows, ids, size = [], [], 0
-            if rows:
-                yield done(rows, ids)
+            first, ids, size = 0, [], 0
+            for i, text in enumerate(batch["text"]):
+                ids.append(to_ids(text.as_py() or "") + end)
+                size += len(ids[-1])
+                if size > BATCH_BYTES or i + 1 == len(batch):
+                    yield done(batch.slice(first, len(ids)), ids)
+                    first, ids, size = i + 1, [], 0
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text").mapInArrow(
         encode, f"doc_id {kind}, row long, key long, doc_tokens long, ids binary")
 
 
+def lay_end_to_end(documents: DataFrame) -> DataFrame:
+    """How many tokens lie before each row's, in the order of the keys."""
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = 0
+        for part, row, n in (batch.columns for batch in batches):
+            ends = before + np.cumsum(n.to_numpy())
+            yield pa.RecordBatch.from_arrays([part, row, n, pa.array(ends - n.to_numpy())], ["part", "row", "doc_tokens", "before"])
+            before = int(ends[-1]) if len(ends) else before
+
+    ensure_checkpoint_dir(documents.sparkSession)
+    ordered = documents.select("key", "row", "doc_tokens").repartitionByRange("key", "row").sortWithinPartitions("key", "row")
+    summed = ordered.select(F.spark_partition_id().alias("part"), "row", "doc_tokens").mapInArrow(
+        add_up, "part int, row long, doc_tokens long, before long").checkpoint()
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = summed.groupBy("part").agg(F.sum("doc_tokens").alias("n")).select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    return summed.join(parts, "part").select("row", (F.col("offset") + F.col("before")).alias("first"))
+
+
 def pack(docs: DataFrame, tokenizer: str | None = None, length: int = 1024, end_id: int = 0) -> DataFrame:
     """Cut the documents' tokens into pieces and place them in sequences of ``length`` tokens.
 
@@ -150,34 +184,38 @@ def pack(docs: DataFrame, tokenizer: str | None = None, length: int = 1024, end_
     ``tokenizer`` is the file of a byte-level BPE tokenizer, by default one in ``TOKENIZER_DIR``.
     """
     spark = docs.sparkSession
-    work = new_work_dir(spark, "packing")
+    path = new_work_dir(spark, "packing")
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    # Written once, because the range sort reads its input twice: for its bounds and for its rows.
-    encode_documents(docs, tokenizer, end_id).write.parquet(f"{work}/encoded")
-    ordered = spark.read.parquet(f"{work}/encoded").repartitionByRange("key", "row").sortWithinPartitions("key", "row")
+    # Written once, because the sort needs the keys before the ids can be cut.
+    encode_documents(docs, tokenizer, end_id).write.option("compression", "zstd").parquet(path)
+    encoded = spark.read.parquet(path)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = 0
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ends = before + np.cumsum(batch["doc_tokens"].to_numpy())
-            yield batch.append_column("before", pa.array(ends - batch["doc_tokens"].to_numpy()))
-            before = int(ends[-1]) if len(ends) else before
-
-    placed = ordered.withColumn("part", F.spark_partition_id()).drop("key", "row")
-    placed.mapInArrow(add_up, T.StructType([*placed.schema, T.StructField("before", T.LongType())])).write.parquet(f"{work}/placed")
-    placed = spark.read.parquet(f"{work}/placed")
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = placed.groupBy("part").agg(F.sum("doc_tokens").alias("n")).select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+            document, rows = [], []
+            for i, (n, first, ids) in enumerate(zip(*(batch[c].to_pylist() for c in ("doc_tokens", "first", "ids")))):
+                tokens = np.frombuffer(ids, dtype=f"<u{len(ids) // n}").astype("<u4")
+                start = 0
+                while start < n:
+                    sequence_id, offset = divmod(first + start, length)
+                    size = min(n - start, length - offset)
+                    document.append(i)
+                    rows.append((start, size, tokens[start : start + size].tobytes(), n, sequence_id, offset))
+                    start += size
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].take(pa.array(document)), *map(pa.array, zip(*rows))],
+                    ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-    first = F.col("offset") + F.col("before")
-    last = first + F.col("doc_tokens") - 1
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    placed = encoded.join(lay_end_to_end(encoded), "row").select("doc_id", "doc_tokens", "first", "ids")
+    return placed.mapInArrow(cut, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
-    def piece(sequence_id: Column) -> Column:
-        begin = F.greatest(first, sequence_id * length)
-        size = F.least(last + 1, (sequence_id + 1) * length) - begin
-        ids = F.substring("ids", ((begin - first) * 4 + 1).cast("int"), (size * 4).cast("int"))
-        return F.struct((begin - first).alias("start"), size.alias("length"), ids.alias("ids"), "doc_tokens",
-                        sequence_id.alias("sequence_id"), (begin % length).alias("offset"))
 
-    sequences = F.sequence(F.floor(first / length), F.floor(last / length))
-    return placed.join(parts, "part").select("doc_id", F.inline(F.transform(sequences, piece)))
+def sequences(pieces: DataFrame, length: int = 1024) -> DataFrame:
+    """The packed sequences: sequence_id and ids, padded with zeros to ``length`` unless their length is a power of two."""
+    in_order = F.array_sort(F.collect_list(F.struct("offset", "ids")))
+    ids = F.aggregate(in_order, F.lit(b""), lambda held, piece: F.concat(held, piece["ids"]))
+    tokens = (F.length("ids") / 4).cast("long")
+    return pieces.groupBy("sequence_id").agg(ids.alias("ids")).withColumn(
+        "ids", F.when(F.bit_count(tokens) == 1, F.col("ids")).otherwise(F.rpad("ids", F.lit(4 * length), F.lit(b"\x00"))))

@@ -16,10 +16,10 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 def test_parts_encode_like_whole_texts():
     whole, parts = Tokenizer.from_file(TOKENIZER), packing.PartEncoder(TOKENIZER)
     draw = random.Random(4)
-    bits = [" ", " ", "  ", "\n", " \n", "\t", "it's", "A", "b", "7", "...", "ñ", "漢字", "\U0001f600", " ", "\x85", "\x1c", "_", "<|endoftext|>", "word"]
+    bits = [" ", " ", "  ", "\n", " \n", "\t", "it's", "A", "b", "7", "...", "ñ", "漢字", "\U0001f600", " ", "\x85", "\x1c", "_", "<|endoftext|>", "word", "²", "\u0301", "\u200b", "\xa0", "Ⅷ", "'s"]
     texts = ["", " ", "x", *("".join(draw.choices(bits, k=draw.randrange(1, 40))) for _ in range(3000))]
     for text in texts:
-        assert np.frombuffer(parts(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
+        assert np.frombuffer(parts(text), parts.type).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_the_curve_visits_every_cell_in_single_steps():
@@ -36,12 +36,17 @@ def test_every_token_lies_in_one_piece_and_sequences_are_full(spark):
     rows = [(i, " ".join(draw.choices(topics[i % 3], k=draw.randrange(5, 200))), "x") for i in range(300)]
     rows += [(1000, None, "x"), (1001, "", None), (1002, "long text " * 40_000, "x"), (None, "no id", "x")] + [(1003, "a copy", "x")] * 200
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(5)
-    pieces = packing.pack(docs, TOKENIZER, length=256).collect()
+    packed = packing.pack(docs, TOKENIZER, length=256).checkpoint()
+    pieces = packed.collect()
 
     place = 0
     for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
         assert divmod(place, 256) == (p.sequence_id, p.offset) and 0 < p.length <= 256 - p.offset and len(p.ids) == 4 * p.length
         place += p.length
+    full = {s.sequence_id: s.ids for s in packing.sequences(packed, 256).collect()}
+    assert len(full) == -(-place // 256) and {len(ids) for ids in full.values()} == {1024}
+    assert all(full[p.sequence_id][4 * p.offset :].startswith(p.ids) for p in pieces)
+
     whole = Tokenizer.from_file(TOKENIZER)
     for doc_id, text, _ in rows:
         if doc_id == 1003:
