@@ -20,6 +20,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ PARTS_AT_ONCE = 100
 DIMENSIONS = 4
 BITS = 15
 BUCKETS = 256
-BATCH_BYTES = 4 << 20
+BATCH_CHARS = 2_000_000
 
 
 class PartEncoder:
@@ -64,18 +65,19 @@ class PartEncoder:
                 start = end + 1
         self.known.update(zip(others, (x.tobytes() for x in found[len(lines) :])))
 
-    def __call__(self, text: str) -> bytes:
-        """The text's ids as numbers of this encoder's type; written-out special tokens get their own ids."""
-        if any(token in text for token in self.special):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.type).tobytes()
-        parts = PART.findall(text)
-        new = {part for part in parts if part not in self.known}
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """The texts' ids as numbers of this encoder's type; written-out special tokens get their own ids."""
+        divided = [PART.findall(text) for text in texts]
+        new = set(chain.from_iterable(divided)).difference(self.known)
         if len(self.known) + len(new) > HELD_PARTS:
             self.known.clear()
-            new = set(parts)
-        if new:
-            self.learn(list(new))
-        return b"".join(map(self.known.__getitem__, parts))
+            new = set(chain.from_iterable(divided))
+        self.learn(list(new))
+        found = [b"".join(map(self.known.__getitem__, parts)) for parts in divided]
+        for i, text in enumerate(texts):
+            if any(token in text for token in self.special):
+                found[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.type).tobytes()
+        return found
 
 
 @cache
@@ -137,21 +139,20 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         to_ids = encoder(tokenizer)
         end = np.array([end_id], dtype=to_ids.type).tobytes()
 
-        def done(part: pa.RecordBatch, ids: list[bytes]) -> pa.RecordBatch:
-            lengths = np.array([len(x) // to_ids.type.itemsize for x in ids])
-            key = curve_keys(np.frombuffer(b"".join(ids), dtype=to_ids.type), lengths)
-            return pa.RecordBatch.from_arrays(
-                [part["doc_id"], part["row"], pa.array(key), pa.array(lengths), pa.array(ids, pa.binary())],
-                ["doc_id", "row", "key", "doc_tokens", "ids"])
-
         for batch in batches:
-            first, ids, size = 0, [], 0
+            texts, first, size = [], 0, 0
             for i, text in enumerate(batch["text"]):
-                ids.append(to_ids(text.as_py() or "") + end)
-                size += len(ids[-1])
-                if size > BATCH_BYTES or i + 1 == len(batch):
-                    yield done(batch.slice(first, len(ids)), ids)
-                    first, ids, size = i + 1, [], 0
+                texts.append(text.as_py() or "")
+                size += len(texts[-1])
+                if size > BATCH_CHARS or i + 1 == len(batch):
+                    ids = [x + end for x in to_ids(texts)]
+                    lengths = np.array([len(x) // to_ids.type.itemsize for x in ids])
+                    key = curve_keys(np.frombuffer(b"".join(ids), dtype=to_ids.type), lengths)
+                    part = batch.slice(first, len(ids))
+                    yield pa.RecordBatch.from_arrays(
+                        [part["doc_id"], part["row"], pa.array(key), pa.array(lengths), pa.array(ids, pa.binary())],
+                        ["doc_id", "row", "key", "doc_tokens", "ids"])
+                    texts, first, size = [], i + 1, 0
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text").mapInArrow(

@@ -18,8 +18,8 @@ def test_parts_encode_like_whole_texts():
     draw = random.Random(4)
     bits = [" ", " ", "  ", "\n", " \n", "\t", "it's", "A", "b", "7", "...", "ñ", "漢字", "\U0001f600", " ", "\x85", "\x1c", "_", "<|endoftext|>", "word", "²", "\u0301", "\u200b", "\xa0", "Ⅷ", "'s"]
     texts = ["", " ", "x", *("".join(draw.choices(bits, k=draw.randrange(1, 40))) for _ in range(3000))]
-    for text in texts:
-        assert np.frombuffer(parts(text), parts.type).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
+    for text, ids in zip(texts, parts(texts), strict=True):
+        assert np.frombuffer(ids, parts.type).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_the_curve_visits_every_cell_in_single_steps():
