@@ -17,74 +17,55 @@ no rows; columns other than doc_id and text play no part.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starload.session import ensure_checkpoint_dir, new_work_dir
 
-# Cuts a text where byte-level BPE always begins a new unit, so that the parts can be encoded apart:
-# letters and digits with the space before them, or other characters with what an apostrophe or white space joins to them.
-PART = re.compile(r" ?[^\W_]+|(?:[^\w ]|_| (?![^\W_]))+(?:(?<=[\s'])[^\W_]+)?")
-HELD_PARTS = 1_000_000
-PARTS_AT_ONCE = 100
+# The units that byte-level BPE encodes apart.
+UNITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DIMENSIONS = 4
 BITS = 15
 BUCKETS = 256
 BATCH_CHARS = 2_000_000
 
 
-class PartEncoder:
-    """Token ids of texts by a byte-level BPE tokenizer, which encodes each distinct part once."""
+class Encoder:
+    """Token ids of texts by the tokenizer in a file, a byte-level BPE that splits texts into ``UNITS``.
+
+    tiktoken does the work with the file's vocabulary, several times as fast. The ids are the
+    same if every token's own text gives just that token: then only one merge can make it.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        own = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [byte for byte in range(256) if byte not in own]
+        # The file writes these bytes as characters of the same number, the others as those from 256 on.
+        byte_of = {chr(byte): byte for byte in own} | {chr(256 + i): byte for i, byte in enumerate(others)}
+        special = {token.content: i for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if token not in special}
+        self.fast = tiktoken.Encoding(path, pat_str=UNITS, mergeable_ranks=ranks, special_tokens=special)
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.line_end, = self.tokenizer.encode("\n", add_special_tokens=False).ids
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def learn(self, parts: list[str]) -> None:
-        """Encode new parts; plain words go many at a time, as lines, because each call costs more than a word."""
-        words = [part for part in parts if part[0] == " " and part[1:].isalnum()]
-        others = [part for part in parts if not (part[0] == " " and part[1:].isalnum())]
-        lines = ["\n".join(words[i : i + PARTS_AT_ONCE]) + "\n" for i in range(0, len(words), PARTS_AT_ONCE)]
-        found = [np.array(x.ids, dtype=self.type) for x in self.tokenizer.encode_batch_fast(lines + others, add_special_tokens=False)]
-        if words:
-            ids = np.concatenate(found[: len(lines)])
-            size, data, start = self.type.itemsize, ids.tobytes(), 0
-            for word, end in zip(words, np.flatnonzero(ids == self.line_end).tolist(), strict=True):
-                self.known[word] = data[start * size : end * size]
-                start = end + 1
-        self.known.update(zip(others, (x.tobytes() for x in found[len(lines) :])))
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """The texts' ids as numbers of this encoder's type; written-out special tokens get their own ids."""
-        divided = [PART.findall(text) for text in texts]
-        new = set(chain.from_iterable(divided)).difference(self.known)
-        if len(self.known) + len(new) > HELD_PARTS:
-            self.known.clear()
-            new = set(chain.from_iterable(divided))
-        self.learn(list(new))
-        found = [b"".join(map(self.known.__getitem__, parts)) for parts in divided]
-        for i, text in enumerate(texts):
-            if any(token in text for token in self.special):
-                found[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.type).tobytes()
-        return found
+
+    def __call__(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all").astype(self.type)
+        except ValueError:  # tiktoken gives up on very long runs of white space
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.type)
 
 
 @cache
-def encoder(path: str) -> PartEncoder:
+def encoder(path: str) -> Encoder:
     """One encoder for each Python process."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks already use all cores
-    return PartEncoder(path)
+    return Encoder(path)
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -137,7 +118,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Each document's token ids with its end mark, and its key on the curve."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to_ids = encoder(tokenizer)
-        end = np.array([end_id], dtype=to_ids.type).tobytes()
+        end = np.array([end_id], dtype=to_ids.type)
 
         for batch in batches:
             texts, first, size = [], 0, 0
@@ -145,12 +126,12 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                 texts.append(text.as_py() or "")
                 size += len(texts[-1])
                 if size > BATCH_CHARS or i + 1 == len(batch):
-                    ids = [x + end for x in to_ids(texts)]
-                    lengths = np.array([len(x) // to_ids.type.itemsize for x in ids])
-                    key = curve_keys(np.frombuffer(b"".join(ids), dtype=to_ids.type), lengths)
+                    ids = [np.append(to_ids(text), end) for text in texts]
+                    lengths = np.array([len(x) for x in ids])
                     part = batch.slice(first, len(ids))
                     yield pa.RecordBatch.from_arrays(
-                        [part["doc_id"], part["row"], pa.array(key), pa.array(lengths), pa.array(ids, pa.binary())],
+                        [part["doc_id"], part["row"], pa.array(curve_keys(np.concatenate(ids), lengths)), pa.array(lengths),
+                         pa.array([x.tobytes() for x in ids], pa.binary())],
                         ["doc_id", "row", "key", "doc_tokens", "ids"])
                     texts, first, size = [], i + 1, 0
 

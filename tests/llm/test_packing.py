@@ -13,13 +13,16 @@ from starload.llm import packing
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def test_parts_encode_like_whole_texts():
-    whole, parts = Tokenizer.from_file(TOKENIZER), packing.PartEncoder(TOKENIZER)
+def test_ids_are_those_of_the_tokenizer():
+    whole, encode = Tokenizer.from_file(TOKENIZER), packing.Encoder(TOKENIZER)
+    # Then only one merge can make each token, and the faster library must find the same ones.
+    vocabulary = whole.get_vocab(with_added_tokens=False)
+    assert all([t.id for t in whole.model.tokenize(token)] == [i] for token, i in vocabulary.items() if token != "<|endoftext|>")
     draw = random.Random(4)
     bits = [" ", " ", "  ", "\n", " \n", "\t", "it's", "A", "b", "7", "...", "ñ", "漢字", "\U0001f600", " ", "\x85", "\x1c", "_", "<|endoftext|>", "word", "²", "\u0301", "\u200b", "\xa0", "Ⅷ", "'s"]
     texts = ["", " ", "x", *("".join(draw.choices(bits, k=draw.randrange(1, 40))) for _ in range(3000))]
-    for text, ids in zip(texts, parts(texts), strict=True):
-        assert np.frombuffer(ids, parts.type).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
+    for text in [*texts, " \n" * 600_000 + "x", "a" * 600_000]:
+        assert encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text[:100])
 
 
 def test_the_curve_visits_every_cell_in_single_steps():
