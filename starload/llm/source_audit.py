@@ -44,10 +44,12 @@ def count_terms(docs: DataFrame) -> DataFrame:
     fields = "lang string, source string, term binary, n long, n_docs long"
     schema = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.binary()), ("n", pa.int64()), ("n_docs", pa.int64())])
 
-    def counted(groups: dict) -> pa.RecordBatch:
-        rows = [(*group, term, n, n_docs[term]) for group, (n_terms, n_docs) in groups.items() for term, n in n_terms.items()]
-        rows += [(*group, None, 0, 0) for group in groups]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
+    def counted(groups: dict) -> Iterator[pa.RecordBatch]:
+        for (lang, source), (n_terms, n_docs) in groups.items():
+            terms = [None, *n_terms]
+            yield pa.RecordBatch.from_arrays([
+                pa.repeat(pa.scalar(lang, pa.string()), len(terms)), pa.repeat(pa.scalar(source, pa.string()), len(terms)), pa.array(terms, pa.binary()),
+                pa.array([0, *n_terms.values()], pa.int64()), pa.array([0, *map(n_docs.__getitem__, n_terms)], pa.int64())], schema=schema)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups: dict = defaultdict(lambda: (Counter(), Counter()))
@@ -58,10 +60,9 @@ def count_terms(docs: DataFrame) -> DataFrame:
                 n_terms.update(terms)
                 n_docs.update(set(terms))
             if sum(len(n) for n, _ in groups.values()) > HELD_TERMS:
-                yield counted(groups)
+                yield from counted(groups)
                 groups.clear()
-        if groups:
-            yield counted(groups)
+        yield from counted(groups)
 
     texts = docs.select(F.coalesce("lang", F.lit("")), F.coalesce("source", F.lit("")), F.coalesce("text", F.lit("")).cast("binary"))
     return texts.mapInArrow(count, fields).groupBy("lang", "source", F.col("term").cast("string").alias("term")).agg(
