@@ -30,32 +30,33 @@ CHANGE_UNCHANGED = "unchanged"
 CHANGE_TARGET_ONLY = "target_only"
 
 
-def first_by_attributes(df: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
-    """One whole row per ``key``: the first when ordered by ``attrs``, NULLs last.
+def first_by_attributes(df: DataFrame, key: str, attrs: Sequence[str],
+                        by: Sequence[str] = ()) -> DataFrame:
+    """One whole row per ``by`` and ``key``: the first when ordered by ``attrs``, NULLs last.
 
     Attributes always come from a single row. ``row_number() == 1`` plans as a
     WindowGroupLimit applied before and after the shuffle, so a customer with a
     large share of the lines is reduced map-side.
     """
-    w = Window.partitionBy(key).orderBy(*[F.col(a).asc_nulls_last() for a in attrs])
-    return (df.select(key, *attrs)
+    w = Window.partitionBy(*by, key).orderBy(*[F.col(a).asc_nulls_last() for a in attrs])
+    return (df.select(*by, key, *attrs)
             .withColumn("_rank", F.row_number().over(w))
             .filter(F.col("_rank") == 1).drop("_rank"))
 
 
-def one_per_customer(typed: DataFrame) -> DataFrame:
-    """One attribute set per CustomerID (exact, case-sensitive)."""
-    return first_by_attributes(typed, "CustomerID", S.CUSTOMER_ATTRS)
+def one_per_customer(typed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One attribute set per CustomerID (exact, case-sensitive), for each ``by`` group."""
+    return first_by_attributes(typed, "CustomerID", S.CUSTOMER_ATTRS, by)
 
 
-def distinct_products(typed: DataFrame) -> DataFrame:
+def distinct_products(typed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Distinct (ProductID, Category, SubCategory, ProductName), NULL equal to NULL."""
-    return typed.select("ProductID", *S.PRODUCT_ATTRS).distinct()
+    return typed.select(*by, "ProductID", *S.PRODUCT_ATTRS).distinct()
 
 
-def first_variant_per_product(typed: DataFrame) -> DataFrame:
+def first_variant_per_product(typed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per ProductID, the first distinct attribute set by Category, SubCategory, ProductName."""
-    return first_by_attributes(distinct_products(typed), "ProductID", S.PRODUCT_ATTRS)
+    return first_by_attributes(distinct_products(typed, by), "ProductID", S.PRODUCT_ATTRS, by)
 
 
 def _differs(attrs: Sequence[str], left: str = "_t_", right: str = "_s_") -> list[Column]:
@@ -149,6 +150,38 @@ def merge_changes(target: DataFrame, source: DataFrame, natural_key: str,
     return existing.select(*fields, "_change").unionByName(inserted.select(*fields, "_change"))
 
 
+def merge_batches(target: DataFrame, source: DataFrame, natural_key: str, surrogate_key: str,
+                  attrs: Sequence[str]) -> DataFrame:
+    """The rows that merging many batches one after another inserts or overwrites, with BatchID.
+
+    ``source`` has at most one row per BatchID and natural key. All batches are
+    merged at once: new keys are numbered by the first batch that has them, and a
+    stored row changes with each batch whose attributes differ from those of the
+    batch before that had the same key. That batch left the row with its own
+    attributes or with equal ones, so comparing with it is comparing with the row.
+    """
+    first = source.groupBy(natural_key).agg(F.min("BatchID").alias("_first"))
+    new = first.join(target.select(natural_key), natural_key, "left_anti")
+    keyed = assign_surrogate_keys(new, surrogate_key, ["_first", natural_key], max_key(target, surrogate_key))
+    stored = target.join(source.select(natural_key), natural_key, "left_semi")
+    keys = stored.select(surrogate_key, natural_key).unionByName(keyed.select(surrogate_key, natural_key))
+    fields = [surrogate_key, natural_key, *attrs, "BatchID"]
+    versions = source.join(keys, natural_key).select(fields).unionByName(
+        stored.withColumn("BatchID", F.lit(None).cast("int")).select(fields))
+    text_of = F.struct(*[text.null_as_empty(F.col(a)).alias(a) for a in attrs])
+    before = F.lag(text_of).over(Window.partitionBy(surrogate_key).orderBy(F.col("BatchID").asc_nulls_first()))
+    return (versions.withColumn("_same", before.eqNullSafe(text_of))
+            .where(F.col("BatchID").isNotNull() & ~F.col("_same")).select(fields))
+
+
+def with_changes(target: DataFrame, changes: DataFrame, surrogate_key: str) -> DataFrame:
+    """``target`` after the changes of :func:`merge_batches`."""
+    values = [c for c in target.columns if c != surrogate_key]
+    latest = changes.groupBy(surrogate_key).agg(F.max_by(F.struct(*values), "BatchID").alias("_row")).select(
+        surrogate_key, *[F.col(f"_row.{c}").alias(c) for c in values])
+    return target.join(latest, surrogate_key, "left_anti").unionByName(latest)
+
+
 def merge_customers_changes(target: DataFrame, typed: DataFrame) -> DataFrame:
     """Customer merge fed by :func:`one_per_customer`, tagged by outcome."""
     return merge_changes(target, one_per_customer(typed), "CustomerID", "CustomerKey",

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starload import schemas as S
 
@@ -22,8 +25,8 @@ def calendar_for_join(dates: DataFrame) -> DataFrame:
 
 
 def resolve_keys(typed: DataFrame, customers: DataFrame, products: DataFrame,
-                 dates: DataFrame) -> DataFrame:
-    """Replace natural keys and the order date by dimension keys.
+                 dates: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Replace natural keys and the order date by dimension keys; ``keep`` names columns to keep.
 
     Inner joins: lines with no customer, product or calendar row drop out. A
     ProductID with two stored rows yields two fact lines. The customer and
@@ -37,7 +40,8 @@ def resolve_keys(typed: DataFrame, customers: DataFrame, products: DataFrame,
     joined = (typed.join(prod, "ProductID")
               .join(cust, "CustomerID")
               .join(cal, typed["OrderDate"] == cal["FullDate"]))
-    return S.conform(joined.withColumn("OrderDateKey", F.col("DateKEY")), S.FACT_SCHEMA)
+    kept = [typed.schema[c] for c in keep]
+    return S.conform(joined.withColumn("OrderDateKey", F.col("DateKEY")), T.StructType(kept + S.FACT_SCHEMA.fields))
 
 
 def new_fact_rows(target: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -45,6 +49,13 @@ def new_fact_rows(target: DataFrame, resolved: DataFrame) -> DataFrame:
     return resolved.join(target.select(*S.FACT_KEY), S.FACT_KEY, "left_anti")
 
 
+def first_of_batches(resolved: DataFrame) -> DataFrame:
+    """Of the resolved lines of many batches, those that the first batch to have each brings."""
+    values = [c for c in resolved.columns if c not in S.FACT_KEY]
+    return resolved.groupBy(*S.FACT_KEY).agg(F.min_by(F.struct(*values), "BatchID").alias("_row")).select(
+        *S.FACT_KEY, *[F.col(f"_row.{c}").alias(c) for c in values]).select(resolved.columns)
+
+
 def lines_of_orders(target: DataFrame, typed: DataFrame) -> DataFrame:
     """Keys of the stored lines that belong to the batch's orders.
 

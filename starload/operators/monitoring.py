@@ -102,3 +102,16 @@ def calendar_misses(typed: DataFrame, start: str = S.CALENDAR_START,
     """Typed lines whose OrderDate lies outside the calendar, so they miss the fact."""
     d0, d1 = F.lit(start).cast("date"), F.lit(end).cast("date")
     return typed.filter((F.col("OrderDate") < d0) | (F.col("OrderDate") > d1))
+
+
+def misread_dates(feed: DataFrame) -> DataFrame:
+    """Raw rows ordered after they were shipped, unless their order date is read day first.
+
+    Such a date was probably written day first and read month first.
+    """
+    written = text.trim_spaces(F.col("OrderDate"))
+    day_first = F.when(written.rlike(date_fns.DATE_LAYOUTS[2][0]), F.try_to_date(written, date_fns.DATE_LAYOUTS[2][1]))
+    return feed.select(
+        "RawID", "BatchID", date_fns.parse_mixed_date(written).alias("OrderDate"),
+        date_fns.parse_mixed_date(text.trim_spaces(F.col("ShipDate"))).alias("ShipDate"), day_first.alias("day_first_date"),
+    ).where("OrderDate > ShipDate and day_first_date <= ShipDate")

@@ -10,6 +10,7 @@ shuffle) followed by an ``unpivot`` into one row per column.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,18 +51,19 @@ def serialize_raw(cols: Sequence[str] = tuple(S.PAYLOAD_FIELDS), sep: str = "|")
     return F.concat_ws(sep, *[F.col(c) for c in cols])
 
 
-def error_log(raw: DataFrame, run_ts: Column | None = None) -> DataFrame:
+def error_log(raw: DataFrame, run_ts: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """One error-log row per rejected raw row, repeated rows each logged.
 
     ``run_ts`` stamps ErrorAt; by default the load's local time. Source IDs are
-    the raw, untrimmed values.
+    the raw, untrimmed values. ``keep`` names columns that go before the log's own.
     """
     ts = F.localtimestamp() if run_ts is None else run_ts
     classified = classify_errors(
-        raw.withColumn("_rawrow", serialize_raw()), keep=("OrderID", "ProductID", "_rawrow")
+        raw.withColumns({"_rawrow": serialize_raw(), "_at": ts}), keep=("OrderID", "ProductID", "_rawrow", "_at", *keep)
     )
     return classified.filter(F.col("Reason").isNotNull()).select(
-        ts.cast("timestamp_ntz").alias("ErrorAt"),
+        *keep,
+        F.col("_at").cast("timestamp_ntz").alias("ErrorAt"),
         F.lit(S.ERROR_STAGE).alias("ErrorStage"),
         F.col("Reason"),
         F.col("OrderID").alias("Source_orderID"),
@@ -101,17 +103,44 @@ def load_violations(typed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     One aggregation computes every count; ``problems`` lists failing columns
     as ``null:<col>`` or ``width:<col>``, empty when the load may proceed.
+    ``failed`` has the counts of these columns, ``typed_rows`` that of all rows.
     """
     nn = [F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in S.NOT_NULL_FIELDS]
     wd = [F.count_if(text.code_point_length(F.col(c)) > F.lit(n)).alias(f"width:{c}")
           for c, n in S.TYPED_WIDTHS.items()]
-    wide = typed.groupBy(*by).agg(*nn, *wd) if by else typed.agg(*nn, *wd)
+    counts = [*nn, *wd, F.count(F.lit(1)).alias("typed_rows")]
+    wide = typed.groupBy(*by).agg(*counts) if by else typed.agg(*counts)
     names = [f"null:{c}" for c in S.NOT_NULL_FIELDS] + [f"width:{c}" for c in S.TYPED_WIDTHS]
     problems = F.filter(
         F.array(*[F.when(F.col(f"`{n}`") > 0, F.lit(n)) for n in names]),
         lambda x: x.isNotNull(),
     )
-    return wide.select(*by, problems.alias("problems"))
+    none = F.lit(0).cast("bigint")
+    failed = F.filter(
+        F.array(*[F.struct(F.lit(c).alias("column_name"),
+                           (F.col(f"`null:{c}`") if c in S.NOT_NULL_FIELDS else none).alias("null_count"),
+                           (F.col(f"`width:{c}`") if c in S.TYPED_WIDTHS else none).alias("too_long"))
+                  for c in S.TYPED_FIELDS]),
+        lambda x: (x["null_count"] > 0) | (x["too_long"] > 0),
+    )
+    return wide.select(*by, "typed_rows", problems.alias("problems"), failed.alias("failed"))
+
+
+def _fails(c: str) -> Column:
+    """Whether column ``c`` of a typed row is NULL against the rules or wider than declared."""
+    missing = F.col(c).isNull() if c in S.NOT_NULL_FIELDS else F.lit(False)
+    wide = text.code_point_length(F.col(c)) > F.lit(S.TYPED_WIDTHS[c]) if c in S.TYPED_WIDTHS else F.lit(False)
+    return missing | F.coalesce(wide, F.lit(False))
+
+
+def failing_columns() -> Column:
+    """The columns of a typed row that would fail a batch load, in schema order."""
+    return F.filter(F.array(*[F.when(_fails(c), F.lit(c)) for c in S.TYPED_FIELDS]), lambda c: c.isNotNull())
+
+
+def passes_checks() -> Column:
+    """Whether a typed row keeps the NULL and width rules that would fail a batch load."""
+    return ~reduce(Column.__or__, [_fails(c) for c in S.TYPED_FIELDS])
 
 
 def assert_loadable(typed: DataFrame) -> None:

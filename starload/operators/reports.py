@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from starload.operators.facts import calendar_for_join
 from starload.session import ensure_checkpoint_dir
 
+# Most products of one order whose pairs one task makes at a time.
+PAIR_BLOCK = 1000
 # Product categories laid out as columns by the segment pivot: (column, stored value).
 PIVOT_CATEGORIES = [
     ("Furniture", "Furniture"),
@@ -275,3 +277,61 @@ def discount_profit_regression(facts: DataFrame, products: DataFrame) -> DataFra
     return m.select("Category", "n", slope.alias("slope"),
                     F.when(has_x, F.col("my") - slope * F.col("mx")).alias("intercept"),
                     r2.alias("r2"))
+
+
+def delivery_times(typed: DataFrame) -> DataFrame:
+    """Days from order to shipment per order month and ship mode: mean, 90th percentile and lines shipped too early.
+
+    Lines are counted per number of days first. The percentile is exact: the first
+    number of days at which the running count reaches nine tenths.
+    """
+    group = ["Year", "Month", "ShipMode"]
+    counts = typed.groupBy(
+        F.year("OrderDate").alias("Year"), F.month("OrderDate").alias("Month"), "ShipMode",
+        F.date_diff("ShipDate", "OrderDate").alias("days")).agg(F.count("*").alias("n"))
+    up_to = F.sum("n").over(Window.partitionBy(*group).orderBy("days"))
+    reached = 10 * up_to >= 9 * F.sum("n").over(Window.partitionBy(*group))
+    return counts.withColumn("_reached", reached).groupBy(*group).agg(
+        F.sum("n").alias("line_count"),
+        (F.sum(F.col("n") * F.col("days")).cast("double") / F.sum("n")).alias("avg_days"),
+        F.min(F.when(F.col("_reached"), F.col("days"))).alias("p90_days"),
+        F.sum(F.when(F.col("days") < 0, F.col("n")).otherwise(0)).alias("early_lines"))
+
+
+def customer_retention(facts: DataFrame) -> DataFrame:
+    """Per month of a customer's first order, how many customers ordered again how many months later.
+
+    One shuffle brings each customer's months together; a year of orders has at most twelve.
+    """
+    month = (F.col("OrderDateKey") / 10000).cast("int") * 12 + (F.col("OrderDateKey") / 100).cast("int") % 100 - 1
+    months = facts.groupBy("CustomerKey").agg(F.collect_set(month).alias("months"))
+    active = (months.select(F.array_min("months").alias("first"), F.explode("months").alias("month"))
+              .groupBy("first", (F.col("month") - F.col("first")).alias("months_since")).agg(F.count("*").alias("active_customers")))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("first"))
+    return active.withColumn("cohort_size", size).select(
+        F.floor(F.col("first") / 12).cast("int").alias("cohort_year"), (F.col("first") % 12 + 1).alias("cohort_month"), "months_since",
+        "active_customers", "cohort_size", (F.col("active_customers") / F.col("cohort_size")).alias("retention"))
+
+
+def products_bought_together(facts: DataFrame, products: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
+    """Pairs of products that occur in one order, and how much more often than chance.
+
+    An order of more than ``block`` products is divided into blocks by a hash. Each
+    two blocks meet in a join key of their own, so no task makes all pairs of a large order.
+    """
+    ensure_checkpoint_dir(facts.sparkSession)
+    baskets = (facts.select("OrderID", "ProductKey").join(products.select("ProductKey", "ProductID"), "ProductKey")
+               .select("OrderID", "ProductID").distinct().checkpoint())
+    orders = baskets.groupBy("OrderID").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    placed = baskets.join(orders, "OrderID").withColumn("block", F.pmod(F.hash("ProductID"), "blocks"))
+    one = placed.select("OrderID", F.col("ProductID").alias("one"), F.col("block").alias("i"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("j"))
+    other = placed.select("OrderID", F.col("ProductID").alias("other"), F.explode(F.sequence(F.lit(0), "block")).alias("i"), F.col("block").alias("j"))
+    pairs = one.join(other, ["OrderID", "i", "j"]).where("i < j or one < other")
+    together = pairs.groupBy(F.least("one", "other").alias("product_a"), F.greatest("one", "other").alias("product_b")).agg(
+        F.count("*").alias("orders_together"))
+
+    sold = baskets.groupBy("ProductID").agg(F.count("*").alias("n"))
+    lift = F.col("orders_together").cast("double") * orders.count() / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return (together.join(sold.select(F.col("ProductID").alias("product_a"), F.col("n").alias("orders_a")), "product_a")
+            .join(sold.select(F.col("ProductID").alias("product_b"), F.col("n").alias("orders_b")), "product_b")
+            .select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift")))

@@ -10,7 +10,6 @@ stored output as it was.
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -21,7 +20,8 @@ from starload import schemas as S
 from starload.operators import cleaning, dimensions, facts, quality
 from starload.sources import tables
 from starload.session import ensure_checkpoint_dir
-from starload.sources.store import Entry, StarStore
+from starload.sources.store import (STATUS_LOADED, STATUS_REJECTED, Entry, StarStore, run_concurrently,
+                                    write_clustered_fact, write_table)
 
 
 @dataclass
@@ -111,7 +111,8 @@ def check_load(star: S.Star, new_facts: DataFrame) -> None:
 def stage_and_load(store: StarStore, raw: DataFrame, batch_id: int | None,
                    run_ts: Column | None = None,
                    start: str = S.CALENDAR_START, end: str = S.CALENDAR_END,
-                   typed: DataFrame | None = None) -> Entry:
+                   typed: DataFrame | None = None, source: str | None = None,
+                   figures: dict[str, int] | None = None) -> Entry:
     """The whole load of one batch onto the store's current star; returns its entry.
 
     ``typed`` holds the batch's typed rows if they are already written and checked.
@@ -124,7 +125,7 @@ def stage_and_load(store: StarStore, raw: DataFrame, batch_id: int | None,
     return store.commit_load(batch_id, result.star, result.new_facts, previous,
                              staging=staged.typed, errors=staged.errors,
                              write_dates=previous is None or previous.dates is None,
-                             verify=check_load)
+                             verify=check_load, source=source, figures=figures)
 
 
 def store_on_star_folder(spark: SparkSession, root: str, star_folder: str) -> StarStore:
@@ -153,37 +154,122 @@ def run_time_of(last_arrival) -> Column:
     return F.lit(last_arrival).cast("timestamp_ntz")
 
 
-def typed_by_batch(store: StarStore, feed: DataFrame) -> DataFrame:
-    """The typed rows of every batch, written in the store's folder so that a load reads only its own."""
-    path = f"{store.root}/typed-{uuid.uuid4().hex[:8]}"
-    rows = cleaning.raw_to_typed_rows(feed, by=("BatchID",))
-    rows.hint("rebalance", F.col("BatchID")).write.partitionBy("BatchID").parquet(path)
-    return store.spark.read.schema(rows.schema).parquet(path)
+def _write_by_batch(df: DataFrame, path: str) -> None:
+    df.hint("rebalance", F.col("BatchID")).write.partitionBy("BatchID").parquet(path)
 
 
 def incremental_batch_load(store: StarStore, feed: DataFrame) -> StarStore:
     """Load every batch that the store has neither loaded nor rejected, in BatchID order.
 
-    All batches are typed in one pass first, written by BatchID and checked; a
-    batch that fails is recorded as rejected with its failing columns and
-    changes nothing. Each loaded batch commits its own star version, so a stop
+    A batch that fails the checks is recorded as rejected with its failing columns
+    and changes nothing. Each loaded batch commits its own star version, so a stop
     at any point resumes with the batches that are left.
     """
     done = store.finished_batches()
-    pending = feed.filter(~F.col("BatchID").isin(*done)) if done else feed
-    last_arrivals = pending.groupBy("BatchID").agg(F.max("ArrivedAt").alias("last_arrival"))
-    typed = typed_by_batch(store, pending)
-    checks = {r.BatchID: (r.problems, r.last_arrival)
-              for r in last_arrivals.join(quality.load_violations(typed, by=("BatchID",)), "BatchID", "left").collect()}
-    for batch_id in sorted(checks):
-        problems, last_arrival = checks[batch_id]
-        if problems:
-            store.record_rejection(batch_id, "failed checks: " + ", ".join(problems))
-            continue
-        raw = tables.batch(feed, batch_id)
+    return load_waiting(store, feed.filter(~F.col("BatchID").isin(*done)) if done else feed)
+
+
+def load_waiting(store: StarStore, raw: DataFrame, files: dict[int, str] | None = None) -> StarStore:
+    """Load waiting batches, which arrive as one feed, in BatchID order with one pass over all.
+
+    The result is that of loading them one after another: each has its own version,
+    error log and new fact lines. But the work is that of one load, however many
+    batches wait. Should the checks of the written tables find anything, the
+    batches are loaded one by one, so that only those at fault are rejected.
+    With ``files``, each batch is an export file, logged by its name; files without
+    records count as loaded.
+    """
+    spark, folder, files = store.spark, store.new_folder(), files or {}
+    _write_by_batch(cleaning.raw_to_typed_rows(raw, by=("BatchID",)), f"{folder}/orders_typed")
+    typed = spark.read.schema(S.with_batch(S.TYPED_SCHEMA)).parquet(f"{folder}/orders_typed")
+    counted = quality.classify_errors(raw, keep=("BatchID", "ArrivedAt")).groupBy("BatchID").agg(
+        F.count(F.lit(1)).alias("raw_rows"), F.count("Reason").alias("error_rows"), F.max("ArrivedAt").alias("arrived_at"))
+    batches = counted.join(quality.load_violations(typed, by=("BatchID",)), "BatchID", "left").collect()
+
+    entries = {}
+    for b in batches:
+        entries[b.BatchID] = Entry(0, b.BatchID, STATUS_LOADED, figures={"raw_rows": b.raw_rows, "error_rows": b.error_rows, "typed_rows": b.typed_rows or 0})
+        if b.problems:
+            entries[b.BatchID].status, entries[b.BatchID].reason = STATUS_REJECTED, "failed checks: " + ", ".join(b.problems)
+            entries[b.BatchID].failed = [f.asDict() for f in b.failed]
+    for number, name in files.items():
+        entry = entries.setdefault(number, Entry(0, None, STATUS_LOADED, figures={"raw_rows": 0, "error_rows": 0, "typed_rows": 0}))
+        entry.batch_id, entry.source = None, name
+
+    loading = [(b.BatchID, b.arrived_at) for b in batches if not b.problems]
+    if any(entry.status == STATUS_LOADED for entry in entries.values()):
+        passed = spark.createDataFrame(loading, "BatchID int, _loaded_at timestamp_ntz")
         try:
-            stage_and_load(store, raw, batch_id, run_time_of(last_arrival),
-                           typed=tables.batch(typed, batch_id).select(*S.TYPED_FIELDS))
-        except quality.CheckFailed as exc:
-            store.record_rejection(batch_id, str(exc))
+            _load_together(store, raw.join(passed, "BatchID"), typed.join(passed.select("BatchID"), "BatchID"), folder, entries)
+        except quality.CheckFailed:
+            return _load_one_by_one(store, raw, typed, dict(loading), entries)
+    store.append_all([entries[number] for number in sorted(entries)])
+    return store
+
+
+def _load_together(store: StarStore, raw: DataFrame, typed: DataFrame, folder: str, entries: dict[int, Entry]) -> None:
+    """Write the tables of all passed batches to ``folder`` and complete their entries."""
+    spark, previous = store.spark, store.current()
+    star = store.read(previous)
+    repeated = quality.check_unique(star.customers, ["CustomerID"], "customers")
+    if not repeated.isEmpty():
+        raise quality.CheckFailed("repeated CustomerID in customers", ["customers"])
+    by = ("BatchID",)
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        jobs = [
+            pool.submit(lambda: write_table(dimensions.merge_batches(
+                star.customers, dimensions.one_per_customer(typed, by), "CustomerID", "CustomerKey", S.CUSTOMER_ATTRS), f"{folder}/customer_changes")),
+            pool.submit(lambda: write_table(dimensions.merge_batches(
+                star.products, dimensions.first_variant_per_product(typed, by), "ProductID", "ProductKey", S.PRODUCT_ATTRS), f"{folder}/product_changes")),
+            pool.submit(lambda: _write_by_batch(quality.error_log(raw, F.col("_loaded_at"), by), f"{folder}/error_rows")),
+        ]
+        for job in jobs:
+            job.result()
+
+    last = max(entries)
+    changed = store.read(Entry(0, None, STATUS_LOADED, customers=previous and previous.customers, products=previous and previous.products,
+                               changes=[*(previous.changes if previous else []), (folder, last)]))
+    dates_path = previous and previous.dates
+    writes = [(write_table, changed.customers, f"{folder}/customers"), (write_table, changed.products, f"{folder}/products")]
+    if not dates_path:
+        dates_path = f"{folder}/dates"
+        writes.append((write_table, S.conform(dimensions.seed_calendar(spark, star.dates), S.DATE_SCHEMA), dates_path))
+    run_concurrently(writes)
+    merged = store.read(Entry(0, None, STATUS_LOADED, customers=f"{folder}/customers", products=f"{folder}/products", dates=dates_path))
+
+    resolved = facts.resolve_keys(typed, merged.customers, merged.products, merged.dates, by)
+    new = facts.new_fact_rows(facts.lines_of_orders(star.facts, typed), facts.first_of_batches(resolved))
+    write_clustered_fact(new, f"{folder}/facts_new", by)
+    written = store.read_through(f"{folder}/facts_new", S.FACT_SCHEMA, last)
+    check_load(S.Star(merged.customers, merged.products, merged.dates, written), written)
+    added = {r.BatchID: r["count"] for r in written.groupBy("BatchID").count().collect()}
+
+    segments = list(previous.facts) if previous else []
+    loaded = [number for number in sorted(entries) if entries[number].status == STATUS_LOADED]
+    for number in loaded:
+        entry = entries[number]
+        if number in added:
+            segments = [*segments, f"{folder}/facts_new/BatchID={number}"]
+        entry.facts, entry.part, entry.dates = segments, number, dates_path
+        entry.figures["new_facts"] = added.get(number, 0)
+        entry.staging, entry.errors, entry.new_facts = f"{folder}/orders_typed", f"{folder}/error_rows", f"{folder}/facts_new"
+        if number == loaded[-1]:
+            entry.customers, entry.products = f"{folder}/customers", f"{folder}/products"
+        else:
+            entry.customers, entry.products = previous and previous.customers, previous and previous.products
+            entry.changes = [*(previous.changes if previous else []), (folder, number)]
+
+
+def _load_one_by_one(store: StarStore, raw: DataFrame, typed: DataFrame, loading: dict, entries: dict[int, Entry]) -> StarStore:
+    """Load the passed batches singly and reject those whose written tables fail the checks."""
+    for number in sorted(entries):
+        planned = entries[number]
+        if planned.status == STATUS_LOADED:
+            try:
+                stage_and_load(store, tables.batch(raw, number), planned.batch_id, run_time_of(loading.get(number)),
+                               typed=tables.batch(typed, number).select(*S.TYPED_FIELDS), source=planned.source, figures=planned.figures)
+                continue
+            except quality.CheckFailed as exc:
+                planned.status, planned.reason = STATUS_REJECTED, str(exc)
+        store.append_all([planned])
     return store

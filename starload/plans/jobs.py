@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starload import schemas as S
 from starload.functions.dates import date_key
 from starload.operators import cleaning, dimensions, facts, monitoring, quality, reports
-from starload.plans import etl
+from starload.plans import audits, etl
 from starload.session import new_work_dir
 from starload.sources import csv_lines, store as store_mod, tables
 
@@ -350,10 +350,11 @@ def calendar_attributes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seed_calendar(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write the date dimension if none is stored under ``out_dir``, and return it as stored."""
+    """Fill the date dimension under ``out_dir`` if it is absent or empty, and return it as stored."""
     path = f"{out_dir or new_work_dir(spark, 'seed_calendar')}/dates"
-    if not store_mod.path_exists(spark, f"{path}/_SUCCESS"):
-        store_mod.write_table(S.conform(dimensions.calendar(spark), S.DATE_SCHEMA), path)
+    stored = spark.read.schema(S.DATE_SCHEMA).parquet(path) if store_mod.path_exists(spark, path) else None
+    if stored is None or stored.isEmpty():
+        S.conform(dimensions.calendar(spark), S.DATE_SCHEMA).write.mode("append").parquet(path)
     return _covering(spark, folder, spark.read.schema(S.DATE_SCHEMA).parquet(path))
 
 
@@ -486,6 +487,22 @@ def discount_profit_regression(spark: SparkSession, folder: str) -> DataFrame:
     return reports.discount_profit_regression(star.facts, star.products)
 
 
+def delivery_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long the feed's lines take to ship, per order month and ship mode."""
+    return reports.delivery_times(cleaning.raw_to_typed_rows(_feed(spark, folder)).filter(quality.passes_checks()))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each first-order month buy again in later months."""
+    return reports.customer_retention(_star(spark, folder).facts)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products in one order, and how much more often than chance they meet."""
+    star = _star(spark, folder)
+    return reports.products_bought_together(star.facts, star.products)
+
+
 # ---------------------------------------------------------------- feed monitoring
 
 def repeated_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -518,6 +535,11 @@ def product_variants(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.product_variants(_feed(spark, folder))
 
 
+def misread_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows whose order date was probably read with day and month swapped."""
+    return monitoring.misread_dates(_feed(spark, folder))
+
+
 def calendar_misses(spark: SparkSession, folder: str) -> DataFrame:
     """Typed lines (each batch its own load) dated outside the calendar."""
     typed = cleaning.raw_to_typed_rows(_feed(spark, folder), by=("BatchID",))
@@ -584,13 +606,37 @@ def monthly_sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sales_profit_analysis(lines, products, dimensions.calendar(spark))
 
 
+def _all_batches_loaded(spark: SparkSession, folder: str, out_dir: str | None) -> store_mod.StarStore:
+    store = etl.store_on_star_folder(spark, out_dir or new_work_dir(spark, "incremental"), folder)
+    return etl.incremental_batch_load(store, _feed(spark, folder))
+
+
 def incremental_batch_load(spark: SparkSession, folder: str,
                            out_dir: str | None = None) -> DataFrame:
     """Every batch in order onto the stored star; returns the final fact."""
-    store = etl.store_on_star_folder(spark, out_dir or new_work_dir(spark, "incremental"),
-                                     folder)
-    etl.incremental_batch_load(store, _feed(spark, folder))
-    return store.read().facts
+    return _all_batches_loaded(spark, folder, out_dir).read().facts
+
+
+def load_reconciliation(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load every batch and account for each typed line: rejected, outside the calendar, inserted or already there."""
+    return audits.reconcile_load(_all_batches_loaded(spark, folder, out_dir), _feed(spark, folder))
+
+
+def error_log_history(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load every batch and return the error logs of all that were loaded."""
+    store = _all_batches_loaded(spark, folder, out_dir)
+    return store.of_all_batches("errors", S.ERROR_SCHEMA).select("BatchID", *S.ERROR_SCHEMA.names)
+
+
+def rejected_batches(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load every batch and return the columns that made batches fail, with their counts."""
+    return _all_batches_loaded(spark, folder, out_dir).failed_checks()
+
+
+def restate_facts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the stored fact up to date with the feed's latest values of its lines; returns it."""
+    store = etl.store_on_star_folder(spark, out_dir or new_work_dir(spark, "restate"), folder)
+    return audits.restate_facts(store, _feed(spark, folder))
 
 
 def rebuild_star_from_feed(spark: SparkSession, folder: str,

@@ -529,6 +529,36 @@ WITH c AS ({cleaned_select('order_feed', 'ArrivedAt')})
 SELECT CAST(ArrivedAt AS DATE) AS arrival_date, {REASON} AS Reason, count(*) AS error_count
 FROM c WHERE {REASON} IS NOT NULL GROUP BY 1, 2"""
 
+STREAM_QUARANTINE_SQL = _with(STREAM_WINNERS.replace("RawID, ArrivedAt,", "RawID, BatchID, ArrivedAt,")) + f"""
+SELECT RawID, BatchID, {TYPED_LIST}, list_filter([{', '.join(
+    f"CASE WHEN {' OR '.join(([c + ' IS NULL'] if c in NOT_NULL else []) + ([f'length({c}) > {WIDTHS[c]}'] if c in WIDTHS else []))} THEN '{c}' END"
+    for c in TYPED if c in NOT_NULL or c in WIDTHS)}], lambda x: x IS NOT NULL) AS failed_columns
+FROM ranked WHERE rn = 1 AND {VALID} AND ({CHECK_BAD})"""
+DELIVERY_TIMES_SQL = _with(STREAM_WINNERS) + """
+SELECT CAST(year(OrderDate) AS INTEGER) AS Year, CAST(month(OrderDate) AS INTEGER) AS Month, ShipMode, count(*) AS line_count,
+       avg(ShipDate - OrderDate) AS avg_days, quantile_disc(CAST(ShipDate - OrderDate AS INTEGER), 0.9) AS p90_days,
+       count(*) FILTER (ShipDate < OrderDate) AS early_lines
+FROM final GROUP BY 1, 2, 3"""
+CUSTOMER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT CustomerKey, OrderDateKey // 10000 * 12 + OrderDateKey // 100 % 100 - 1 AS m FROM star_facts),
+c AS (SELECT CustomerKey, min(m) AS c FROM m GROUP BY CustomerKey),
+s AS (SELECT c, count(*) AS n FROM c GROUP BY c)
+SELECT c // 12 AS cohort_year, c % 12 + 1 AS cohort_month, m - c AS months_since, count(*) AS active_customers, n AS cohort_size,
+       count(*) / n AS retention
+FROM m JOIN c USING (CustomerKey) JOIN s USING (c) GROUP BY c, m, n"""
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT OrderID, ProductID FROM star_facts JOIN star_products USING (ProductKey)),
+n AS (SELECT ProductID, count(*) AS n FROM b GROUP BY ProductID)
+SELECT x.ProductID AS product_a, y.ProductID AS product_b, count(*) AS orders_together, nx.n AS orders_a, ny.n AS orders_b,
+       count(*)::DOUBLE * (SELECT count(DISTINCT OrderID) FROM b) / (nx.n::DOUBLE * ny.n) AS lift
+FROM b x JOIN b y ON x.OrderID = y.OrderID AND x.ProductID < y.ProductID
+JOIN n nx ON nx.ProductID = x.ProductID JOIN n ny ON ny.ProductID = y.ProductID GROUP BY x.ProductID, y.ProductID, nx.n, ny.n"""
+MISREAD_DATES_SQL = f"""
+WITH d AS (SELECT RawID, BatchID, {_date('OrderDate')} AS OrderDate, {_date('ShipDate')} AS ShipDate,
+                  CASE WHEN regexp_full_match({_t('OrderDate')}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+                       THEN try_strptime({_t('OrderDate')}, '%d/%m/%Y')::DATE END AS day_first_date FROM order_feed)
+SELECT * FROM d WHERE OrderDate > ShipDate AND day_first_date <= ShipDate"""
+
 # Batch-by-batch loads stated set-wise over the loadable batches.
 _SEQ_CTES = f"""
 typed_ok AS (SELECT t.* FROM typed_all t JOIN batch_ok o USING (BatchID) WHERE o.ok),
@@ -568,6 +598,43 @@ UNION ALL
 SELECT {FACT_COLS} FROM firsts f WHERE NOT EXISTS (
   SELECT 1 FROM star_facts s WHERE s.OrderID = f.OrderID AND s.ProductKey = f.ProductKey)"""
 
+_FIRSTS = """
+res AS (SELECT b.BatchID, b.OrderID, b.ProductID, p.ProductKey, b.Sales
+        FROM typed_ok b JOIN keys_p p USING (ProductID) JOIN cal c ON b.OrderDate = c.FullDate),
+firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY OrderID, ProductKey ORDER BY BatchID) AS r FROM res) f
+           WHERE r = 1 AND NOT EXISTS (SELECT 1 FROM star_facts s WHERE s.OrderID = f.OrderID AND s.ProductKey = f.ProductKey)),
+added AS (SELECT BatchID, OrderID, ProductID, count(*) AS n, sum(Sales) AS s FROM firsts GROUP BY ALL)"""
+LOAD_RECONCILIATION_SQL = _with(FEED_CTES, _SEQ_CTES, _seq_keys("star_customers", "star_products"), _FIRSTS) + """
+SELECT BatchID, CASE WHEN NOT ok THEN 'batch rejected'
+                     WHEN OrderDate NOT BETWEEN DATE '2014-01-04' AND DATE '2017-12-30' THEN 'outside calendar'
+                     WHEN a.n > 0 THEN 'inserted' ELSE 'already loaded' END AS outcome,
+       count(*) AS line_count, CAST(sum(t.Sales) AS DECIMAL(20,2)) AS line_sales,
+       CAST(coalesce(sum(a.n), 0) AS BIGINT) AS fact_rows, CAST(coalesce(sum(a.s), 0) AS DECIMAL(20,2)) AS fact_sales
+FROM typed_all t JOIN batch_ok USING (BatchID) LEFT JOIN added a USING (BatchID, OrderID, ProductID)
+GROUP BY ALL"""
+ERROR_LOG_HISTORY_SQL = _with(FEED_CTES) + f"""
+SELECT BatchID, max_at AS ErrorAt, 'RAW_TO_TYPED' AS ErrorStage, c.Reason, f.OrderID AS Source_orderID, f.ProductID AS Source_productID,
+       concat_ws('|', {', '.join('f.' + c for c in TYPED)}) AS RAWROW
+FROM (SELECT *, row_number() OVER () AS n FROM order_feed) f
+JOIN (SELECT {REASON} AS Reason, n FROM ({cleaned_select('(SELECT *, row_number() OVER () AS n FROM order_feed)', 'n')})) c USING (n)
+JOIN (SELECT BatchID, max(ArrivedAt) AS max_at FROM order_feed GROUP BY BatchID) USING (BatchID)
+JOIN batch_ok USING (BatchID)
+WHERE ok AND c.Reason IS NOT NULL"""
+REJECTED_BATCHES_SQL = _with(FEED_CTES) + "\nSELECT * FROM (" + "\nUNION ALL ".join(
+    f"SELECT BatchID, '{c}' AS column_name, "
+    + (f"count(*) FILTER ({c} IS NULL)" if c in NOT_NULL else "0") + " AS null_count, "
+    + (f"count(*) FILTER (length({c}) > {WIDTHS[c]})" if c in WIDTHS else "0") + " AS too_long FROM typed_all GROUP BY BatchID"
+    for c in TYPED) + ")\nWHERE null_count > 0 OR too_long > 0"
+RESTATE_FACTS_SQL = _with(FEED_CTES, _SEQ_CTES, """
+latest AS (SELECT OrderID, ProductID, max_by(t, BatchID) AS v FROM typed_ok t
+           WHERE OrderDate BETWEEN DATE '2014-01-04' AND DATE '2017-12-30' GROUP BY ALL),
+v AS (SELECT OrderID, ProductKey, v FROM latest JOIN star_products USING (ProductID))""") + """
+SELECT f.OrderID, CASE WHEN v IS NULL THEN f.OrderDateKey ELSE CAST(strftime(v.OrderDate, '%Y%m%d') AS INTEGER) END AS OrderDateKey,
+       f.CustomerKey, f.ProductKey, CASE WHEN v IS NULL THEN f.Sales ELSE v.Sales END AS Sales,
+       CASE WHEN v IS NULL THEN f.Quantity ELSE v.Quantity END AS Quantity,
+       CASE WHEN v IS NULL THEN f.Discount ELSE v.Discount END AS Discount, CASE WHEN v IS NULL THEN f.Profit ELSE v.Profit END AS Profit
+FROM star_facts f LEFT JOIN v USING (OrderID, ProductKey)"""
+
 _EMPTY = ("empty_c AS (SELECT CAST(NULL AS BIGINT) AS CustomerKey, CAST(NULL AS VARCHAR) AS CustomerID "
           "WHERE false), empty_p AS (SELECT CAST(NULL AS BIGINT) AS ProductKey, "
           "CAST(NULL AS VARCHAR) AS ProductID WHERE false)")
@@ -653,6 +720,15 @@ REFERENCE_SQL = {
     "stream_ingest_typed": STREAM_INGEST_TYPED_SQL,
     "stream_daily_sales": STREAM_DAILY_SALES_SQL,
     "stream_reject_counts": STREAM_REJECT_COUNTS_SQL,
+    "load_reconciliation": LOAD_RECONCILIATION_SQL,
+    "error_log_history": ERROR_LOG_HISTORY_SQL,
+    "rejected_batches": REJECTED_BATCHES_SQL,
+    "restate_facts": RESTATE_FACTS_SQL,
+    "stream_quarantine": STREAM_QUARANTINE_SQL,
+    "delivery_times": DELIVERY_TIMES_SQL,
+    "customer_retention": CUSTOMER_RETENTION_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "misread_dates": MISREAD_DATES_SQL,
     "incremental_batch_load": INCREMENTAL_BATCH_LOAD_SQL,
     "rebuild_star_from_feed": REBUILD_STAR_FROM_FEED_SQL,
 }

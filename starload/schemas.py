@@ -184,3 +184,8 @@ STAR_SCHEMAS = {
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select and cast ``df``'s columns to exactly ``schema``, in its order."""
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def with_batch(schema: T.StructType) -> T.StructType:
+    """The schema with a BatchID column at its end, as in tables that hold several batches."""
+    return T.StructType([*schema.fields, T.StructField("BatchID", T.IntegerType())])

@@ -10,10 +10,14 @@ Layout under ``root``::
     _log/                 one JSON file per committed load or rejected batch
     v000001-<token>/      one load: customers, products, [dates], facts_new,
                           orders_typed, error_rows
-
-Dimensions are written whole per load (they are dimension-sized). The fact is
-append-only: each load writes only its new lines, clustered by order date, and
-the fact of version ``v`` is the base fact plus the segments of loads <= v.
+    v000002-<token>/      many waiting batches loaded together: the same tables, with
+                          BatchID, and customer_changes, product_changes
+
+A single load writes its dimensions whole (they are dimension-sized). Batches that
+are loaded together have a version each; the last one has the whole dimensions, the
+others the rows that changed up to them. The fact is append-only: each load writes
+only its new lines, clustered by order date, and the fact of version ``v`` is the base
+fact plus the segments of loads <= v. Restating lines replaces the segments that hold them.
 """
 
 from __future__ import annotations
@@ -21,19 +25,24 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starload import schemas as S
+from starload.operators import dimensions
+from starload.operators.quality import CheckFailed
 
 STATUS_BASE = "base"
 STATUS_LOADED = "loaded"
 STATUS_REJECTED = "rejected"
 STATUS_STAGED = "staged"
+STATUS_RESTATED = "restated"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -93,8 +102,8 @@ def read_small_files(spark: SparkSession, folder: str, suffix: str) -> list[str]
     return texts
 
 
-def write_clustered_fact(facts: DataFrame, path: str) -> None:
-    """Write fact rows range-clustered and sorted by date, customer and product.
+def write_clustered_fact(facts: DataFrame, path: str, by: Sequence[str] = ()) -> None:
+    """Write fact rows range-clustered and sorted by date, customer and product, in a folder for each ``by`` value.
 
     A busy day is spread over several files, and a small batch makes few.
 
@@ -102,10 +111,10 @@ def write_clustered_fact(facts: DataFrame, path: str) -> None:
     row groups, and Parquet bloom filters on CustomerKey and ProductKey let a
     point lookup skip row groups that do not hold the key.
     """
-    keys = ["OrderDateKey", "CustomerKey", "ProductKey"]
+    keys = [*by, "OrderDateKey", "CustomerKey", "ProductKey"]
     (facts.repartitionByRange(*keys)
      .sortWithinPartitions(*keys)
-     .write.mode("errorifexists")
+     .write.mode("errorifexists").partitionBy(*by)
      .option("parquet.bloom.filter.enabled#CustomerKey", "true")
      .option("parquet.bloom.filter.enabled#ProductKey", "true")
      .parquet(path))
@@ -144,6 +153,18 @@ class Entry:
     errors: str | None = None
     stream: str | None = None
     epoch: int | None = None
+    # The new fact lines of this load alone.
+    new_facts: str | None = None
+    # The load's BatchID in tables that hold several batches.
+    part: int | None = None
+    # Folders with dimension changes to apply in this order, each up to a BatchID.
+    changes: list[tuple[str, int]] = field(default_factory=list)
+    # The export file that was loaded, row counts of the load, and failed checks by column.
+    source: str | None = None
+    figures: dict[str, int] | None = None
+    failed: list[dict] = field(default_factory=list)
+    # Old and new values of restated fact lines.
+    restated: str | None = None
 
 
 class StarStore:
@@ -174,8 +195,8 @@ class StarStore:
         return sorted(out, key=lambda e: (e.version, e.status != STATUS_REJECTED))
 
     def current(self) -> Entry | None:
-        """The latest entry that holds a star (base or loaded)."""
-        stars = [e for e in self.entries() if e.status in (STATUS_BASE, STATUS_LOADED)]
+        """The latest entry that holds a star (base, loaded or restated)."""
+        stars = [e for e in self.entries() if e.status in (STATUS_BASE, STATUS_LOADED, STATUS_RESTATED)]
         return stars[-1] if stars else None
 
     def finished_batches(self) -> set[int]:
@@ -233,19 +254,65 @@ class StarStore:
             return S.Star(*[spark.createDataFrame([], S.STAR_SCHEMAS[k])
                             for k in ("customers", "products", "dates", "facts")])
         facts = read_paths(list(entry.facts), S.FACT_SCHEMA)
-        return S.Star(load(entry.customers, S.CUSTOMER_SCHEMA),
-                      load(entry.products, S.PRODUCT_SCHEMA),
-                      load(entry.dates, S.DATE_SCHEMA), facts)
+        customers, products = load(entry.customers, S.CUSTOMER_SCHEMA), load(entry.products, S.PRODUCT_SCHEMA)
+        for folder, last in entry.changes:
+            customers = dimensions.with_changes(
+                customers, self.read_through(f"{folder}/customer_changes", S.CUSTOMER_SCHEMA, last), "CustomerKey")
+            products = dimensions.with_changes(
+                products, self.read_through(f"{folder}/product_changes", S.PRODUCT_SCHEMA, last), "ProductKey")
+        return S.Star(customers, products, load(entry.dates, S.DATE_SCHEMA), facts)
+
+    def read_through(self, path: str, schema: T.StructType, last: int) -> DataFrame:
+        """The rows of batches up to ``last`` in a table that holds several, with their BatchID."""
+        return self.spark.read.schema(S.with_batch(schema)).parquet(path).where(F.col("BatchID") <= last)
+
+    def _of_load(self, path: str, entry: Entry, schema: T.StructType) -> DataFrame:
+        """One load's rows of a table that it wrote alone or together with other batches."""
+        if entry.part is None:
+            return self.spark.read.schema(schema).parquet(path)
+        return self.read_through(path, schema, entry.part).where(F.col("BatchID") == entry.part).drop("BatchID")
+
+    def of_all_batches(self, table: str, schema: T.StructType) -> DataFrame:
+        """What every committed delivery batch wrote to its ``errors`` or ``new_facts``, with BatchID.
+
+        Batches that were loaded together are read together. A stopped run leaves
+        rows of batches that it didn't commit; those come after the last committed one.
+        """
+        alone, together = [], {}
+        for e in self.entries():
+            path = getattr(e, table)
+            if e.batch_id is not None and path:
+                if e.part is None:
+                    alone.append((path, e.batch_id))
+                else:
+                    together[path] = max(e.part, together.get(path, e.part))
+        found = self.spark.createDataFrame([], S.with_batch(schema))
+        for path, batch_id in alone:
+            found = found.unionByName(self.spark.read.schema(schema).parquet(path).withColumn("BatchID", F.lit(batch_id)))
+        for path, last in together.items():
+            found = found.unionByName(self.read_through(path, schema, last))
+        return found
 
     def read_staging(self) -> DataFrame | None:
         """The typed staging table of the latest load, or None before the first."""
-        paths = [e.staging for e in self.entries() if e.staging]
-        return self.spark.read.schema(S.TYPED_SCHEMA).parquet(paths[-1]) if paths else None
+        staged = [e for e in self.entries() if e.staging]
+        return self._of_load(staged[-1].staging, staged[-1], S.TYPED_SCHEMA) if staged else None
 
     def read_errors(self) -> DataFrame | None:
         """The error log of the latest load, or None before the first."""
-        paths = [e.errors for e in self.entries() if e.errors]
-        return self.spark.read.schema(S.ERROR_SCHEMA).parquet(paths[-1]) if paths else None
+        logged = [e for e in self.entries() if e.errors]
+        return self._of_load(logged[-1].errors, logged[-1], S.ERROR_SCHEMA) if logged else None
+
+    def new_folder(self) -> str:
+        """A fresh folder for the tables of the next version."""
+        return f"{self.root}/v{self._next_version():06d}-{uuid.uuid4().hex[:8]}"
+
+    def append_all(self, entries: list[Entry]) -> None:
+        """Commit entries in their order, each a version of its own."""
+        version = self._next_version()
+        for i, entry in enumerate(entries):
+            entry.version = version + i
+            self._append(entry)
 
     def commit_staging(self, batch_id: int | None = None, staging: DataFrame | None = None,
                        errors: DataFrame | None = None) -> Entry:
@@ -279,7 +346,8 @@ class StarStore:
                     previous: Entry | None, staging: DataFrame | None = None,
                     errors: DataFrame | None = None, write_dates: bool = False,
                     verify: Callable[[S.Star, DataFrame], None] | None = None,
-                    stream: str | None = None, epoch: int | None = None) -> Entry:
+                    stream: str | None = None, epoch: int | None = None,
+                    source: str | None = None, figures: dict[str, int] | None = None) -> Entry:
         """Write one load to a fresh folder, then append its commit entry.
 
         Only after every table is written does the entry appear; until then the
@@ -309,20 +377,82 @@ class StarStore:
         facts = (list(previous.facts) if previous else []) + [f"{folder}/facts_new"]
         entry = Entry(version, batch_id, STATUS_LOADED, None, f"{folder}/customers",
                       f"{folder}/products", dates_path, facts, staging_path, errors_path,
-                      stream, epoch)
+                      stream, epoch, f"{folder}/facts_new", source=source)
         if verify is not None:
             new_facts_written = self.spark.read.schema(S.FACT_SCHEMA).parquet(
                 f"{folder}/facts_new")
             verify(self.read(entry), new_facts_written)
+        if figures is not None:
+            written = self.spark.read.schema(S.FACT_SCHEMA).parquet(f"{folder}/facts_new")
+            entry.figures = figures | {"new_facts": written.count()}
         self._append(entry)
         return entry
 
-    def record_rejection(self, batch_id: int, reason: str) -> Entry:
-        """Log a batch that failed its checks; nothing else is written."""
-        entry = Entry(self._next_version(), batch_id, STATUS_REJECTED, reason)
+    def fact_lines(self, segments: list[str]) -> DataFrame:
+        """The fact lines of some segments, with the file that holds each as ``_file``."""
+        parts = [self.spark.createDataFrame([], S.FACT_SCHEMA).withColumn("_file", F.lit(None).cast("string"))]
+        for own in (True, False):
+            paths = [p for p in segments if p.startswith(self.root + "/") == own]
+            if paths:
+                reader = self.spark.read.schema(S.FACT_SCHEMA) if own else self.spark.read
+                parts.append(reader.parquet(*paths).select(
+                    *[F.col(f.name).cast(f.dataType).alias(f.name) for f in S.FACT_SCHEMA], F.col("_metadata.file_path").alias("_file")))
+        return reduce(DataFrame.unionByName, parts)
+
+    def restate(self, corrections: DataFrame) -> Entry | None:
+        """Give stored fact lines the values of ``corrections``, which has FACT_KEY, the measures and BatchID.
+
+        First the old and new values of all lines that change are written, with the
+        BatchID that corrects them. Then only the segments that hold such lines are
+        written anew, and the new version points to them; until then the old one stays
+        current. Without a change nothing is committed.
+        """
+        current = self.current()
+        folder = self.new_folder()
+        new = corrections.select(*S.FACT_KEY, "BatchID", *[F.col(m).alias("new_" + m) for m in S.FACT_MEASURES])
+        differs = reduce(Column.__or__, [~F.col(m).eqNullSafe(F.col("new_" + m)) for m in S.FACT_MEASURES])
+        changes = self.fact_lines(current.facts).join(new, S.FACT_KEY).where(differs).select(
+            *S.FACT_KEY, "BatchID", *[F.col(m).alias("old_" + m) for m in S.FACT_MEASURES], *["new_" + m for m in S.FACT_MEASURES], "_file")
+        write_table(changes, f"{folder}/restated")
+        changes = self.spark.read.schema(changes.schema).parquet(f"{folder}/restated")
+        files = [r[0] for r in changes.select("_file").distinct().collect()]
+        if not files:
+            return None
+
+        own = {s: s[len(self.root):] + "/" for s in current.facts if s.startswith(self.root + "/")}
+        elsewhere = any(not any(part in file for part in own.values()) for file in files)
+        touched = [s for s in current.facts if (any(own[s] in file for file in files) if s in own else elsewhere)]
+        lines = self.fact_lines(touched).drop("_file")
+        values = changes.select(*S.FACT_KEY, F.lit(True).alias("_changed"), *["new_" + m for m in S.FACT_MEASURES]).distinct()
+        restated = lines.join(values, S.FACT_KEY, "left").withColumns(
+            {m: F.when(F.col("_changed"), F.col("new_" + m)).otherwise(F.col(m)) for m in S.FACT_MEASURES})
+        write_clustered_fact(S.conform(restated, S.FACT_SCHEMA), f"{folder}/facts")
+        before, after = lines.count(), self.spark.read.schema(S.FACT_SCHEMA).parquet(f"{folder}/facts").count()
+        if before != after:
+            raise CheckFailed(f"{before} fact lines became {after}: a line has several corrections")
+        entry = replace(current, version=self._next_version(), status=STATUS_RESTATED, batch_id=None, source=None, figures=None, staging=None,
+                        errors=None, new_facts=None, stream=None, epoch=None, restated=f"{folder}/restated",
+                        facts=[s for s in current.facts if s not in touched] + [f"{folder}/facts"])
         self._append(entry)
         return entry
 
+    def restated_lines(self) -> DataFrame | None:
+        """Old and new values of every fact line that was restated, or None if none was."""
+        paths = [e.restated for e in self.entries() if e.restated]
+        return self.spark.read.parquet(*paths).drop("_file") if paths else None
+
+    def failed_checks(self) -> DataFrame:
+        """The columns that made each rejected delivery batch fail, from the commit log."""
+        rows = [(e.batch_id, f["column_name"], f["null_count"], f["too_long"]) for e in self.entries() if e.batch_id is not None for f in e.failed]
+        return self.spark.createDataFrame(rows, "BatchID int, column_name string, null_count bigint, too_long bigint")
+
+    def export_files(self) -> DataFrame:
+        """What became of each export file, from the commit log."""
+        rows = [(e.source, e.status == STATUS_LOADED, *(e.figures.get(n, 0) for n in ("raw_rows", "error_rows", "typed_rows", "new_facts")), e.reason)
+                for e in self.entries() if e.source is not None]
+        return self.spark.createDataFrame(
+            rows, "FileName string, loaded boolean, raw_rows bigint, error_rows bigint, typed_rows bigint, new_facts bigint, reason string")
+
 
 def staging_refresh(spark: SparkSession, typed: DataFrame, path: str) -> DataFrame:
     """Replace the staging table of the store at ``path`` with ``typed`` and read it back.

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starload import schemas as S
-from starload.functions import text
 from starload.operators import cleaning, quality
 from starload.plans import etl
 from starload.session import new_work_dir
@@ -53,8 +52,7 @@ def _rank_fields() -> list[Column]:
               rid.isNull().alias("_rid_null"), rid.alias("_rid_num")]
     for c in S.TYPED_FIELDS:
         fields += [F.col(c).isNull().alias(f"_n_{c}"), F.col(c).alias(c)]
-    fields.append(F.col("RawID").alias("RawID"))
-    return fields
+    return [*fields, F.col("RawID").alias("RawID"), F.col("BatchID").alias("BatchID")]
 
 
 def best_versions(cleaned: DataFrame) -> DataFrame:
@@ -69,20 +67,11 @@ def best_versions(cleaned: DataFrame) -> DataFrame:
 
 
 def unpack_best(df: DataFrame) -> DataFrame:
-    """RawID and the typed columns of a ``_best`` struct."""
-    return df.select(F.col("_best.RawID").alias("RawID"),
+    """RawID, BatchID and the typed columns of a ``_best`` struct."""
+    return df.select(F.col("_best.RawID").alias("RawID"), F.col("_best.BatchID").alias("BatchID"),
                      *[F.col(f"_best.{c}").alias(c) for c in S.TYPED_FIELDS])
 
 
-def passes_checks() -> Column:
-    """Typed-table rules that would fail a batch load: NOT NULL names and widths."""
-    cond = (F.col("ShipMode").isNotNull() & F.col("CustomerName").isNotNull()
-            & F.col("ProductName").isNotNull())
-    for c, n in S.TYPED_WIDTHS.items():
-        cond = cond & F.coalesce(text.code_point_length(F.col(c)) <= F.lit(n), F.lit(True))
-    return cond
-
-
 class ChangelogSink:
     """``foreachBatch`` target writing each epoch's rows to its own folder."""
 
@@ -118,9 +107,9 @@ def start_ingest(raw_stream: DataFrame, root: str, available_now: bool = True) -
     checkpoint (the file sink is exactly-once). With ``available_now=False`` the
     queries go on until they are stopped.
     """
-    cleaned = cleaning.clean_feed(raw_stream, keep=("RawID",))
+    cleaned = cleaning.clean_feed(raw_stream, keep=("RawID", "BatchID"))
     sink = ChangelogSink(f"{root}/best")
-    failing = cleaned.filter(cleaning.valid_condition() & ~passes_checks())
+    failing = cleaned.filter(cleaning.valid_condition() & ~quality.passes_checks())
     writers = {
         "errors": quality.error_log(raw_stream).writeStream.format("parquet").option("path", f"{root}/errors"),
         "quarantine": failing.writeStream.format("parquet").option("path", f"{root}/quarantine"),
@@ -138,7 +127,20 @@ def ingest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     if not path_exists(spark, f"{root}/best"):
         return spark.createDataFrame([], S.TYPED_SCHEMA)
     best = spark.read.parquet(f"{root}/best").groupBy("_oid", "_pid").agg(F.min("_best").alias("_best"))
-    return unpack_best(best).filter(cleaning.valid_condition() & passes_checks()).select(*S.TYPED_FIELDS)
+    return unpack_best(best).filter(cleaning.valid_condition() & quality.passes_checks()).select(*S.TYPED_FIELDS)
+
+
+def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines that the ingest leaves out now: valid best versions that fail the checks.
+
+    The quarantine table keeps every version that ever failed. Its lines are looked up
+    among the best versions, so one that a better version has replaced is no longer listed.
+    """
+    held = spark.read.schema("OrderID string, ProductID string").parquet(f"{root}/quarantine").select(
+        F.col("OrderID").alias("_oid"), F.col("ProductID").alias("_pid"))
+    best = spark.read.parquet(f"{root}/best").join(held, ["_oid", "_pid"], "left_semi").groupBy("_oid", "_pid").agg(F.min("_best").alias("_best"))
+    return unpack_best(best).filter(cleaning.valid_condition() & ~quality.passes_checks()).select(
+        "RawID", "BatchID", *S.TYPED_FIELDS, quality.failing_columns().alias("failed_columns"))
 
 
 def run_ingest(spark: SparkSession, source_path: str, root: str,
@@ -156,6 +158,13 @@ def stream_ingest_typed(spark: SparkSession, folder: str, out_dir: str | None =
     return run_ingest(spark, feed_source_path(folder), root)
 
 
+def stream_quarantine(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the feed and list the valid lines left out for a missing name or an over-wide value."""
+    root = out_dir or new_work_dir(spark, "stream_quarantine")
+    run_ingest(spark, feed_source_path(folder), root)
+    return quarantined_lines(spark, root)
+
+
 def daily_sales(typed: DataFrame) -> DataFrame:
     """Line count, sales and profit per OrderDate."""
     return typed.groupBy("OrderDate").agg(
@@ -211,7 +220,7 @@ class StarAppender:
         last = self.store.last_epoch(stream)
         if last is not None and epoch_id <= last:
             return
-        typed = etl.materialize(cleaning.raw_to_typed_rows(raw).filter(passes_checks()))
+        typed = etl.materialize(cleaning.raw_to_typed_rows(raw).filter(quality.passes_checks()))
         previous = self.store.current()
         result = etl.load_star(raw.sparkSession, typed, self.store.read(previous),
                                materialized=True, check=False)

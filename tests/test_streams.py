@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from starload.operators import cleaning
 from starload.sources import tables
-from starload.streaming.feed_stream import run_ingest
+from starload.streaming.feed_stream import quarantined_lines, run_ingest
 
 
 def test_ingest_in_small_steps_with_a_restart_and_a_quarantined_row(spark, tmp_path):
@@ -30,3 +30,10 @@ def test_ingest_in_small_steps_with_a_restart_and_a_quarantined_row(spark, tmp_p
     held = spark.read.parquet(f"{root}/quarantine")
     assert held.where("OrderID = 'MADE-UP-1'").count() == 1
     assert whole.exceptAll(found).join(held, ["OrderID", "ProductID"], "left_anti").isEmpty()
+
+    assert [r.failed_columns for r in quarantined_lines(spark, root).where("OrderID = 'MADE-UP-1'").collect()] == [["CustomerName"]]
+    # A later version of the line has a name, so the quarantine gives it back.
+    nameless.withColumns({"CustomerName": F.lit("A. Buyer"), "RawID": F.lit("1")}).write.mode("append").parquet(source)
+    found = run_ingest(spark, source, root)
+    assert found.where("OrderID = 'MADE-UP-1'").count() == 1
+    assert quarantined_lines(spark, root).where("OrderID = 'MADE-UP-1'").isEmpty()
