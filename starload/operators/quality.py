@@ -139,8 +139,10 @@ def failing_columns() -> Column:
 
 
 def passes_checks() -> Column:
-    """Whether a typed row keeps the NULL and width rules that would fail a batch load."""
-    return ~reduce(Column.__or__, [_fails(c) for c in S.TYPED_FIELDS])
+    """Whether a valid typed row also has its names and keeps the widths that a batch load checks."""
+    named = F.col("ShipMode").isNotNull() & F.col("CustomerName").isNotNull() & F.col("ProductName").isNotNull()
+    fits = [F.coalesce(text.code_point_length(F.col(c)) <= F.lit(n), F.lit(True)) for c, n in S.TYPED_WIDTHS.items()]
+    return reduce(Column.__and__, fits, named)
 
 
 def assert_loadable(typed: DataFrame) -> None:
