@@ -5,7 +5,8 @@ of parts: text is escaped, and an image, audio clip or document becomes a
 placeholder such as ``<|image|>``, whose reference and number of model tokens
 are kept beside the text. Strings that a chat template could take for its own
 marks get a backslash after their first character, and backslashes are
-doubled, so that reading back gives exactly the texts that went in.
+doubled, so that reading back gives exactly the texts that went in. A backslash
+between two texts of one turn breaks marks that only their join would make.
 """
 
 from __future__ import annotations
@@ -35,6 +36,18 @@ def _visit(part: Column) -> Column:
     return F.when(part["type"].isin(*ATTACHMENTS), placeholder).otherwise(escape(F.coalesce(part["text"], F.lit(""))))
 
 
+def _content(parts: Column) -> Column:
+    """A turn's parts as one text."""
+    def joined(part: Column, i: Column) -> Column:
+        after_text = (i > 0) & ~F.coalesce(F.get(parts, i - 1)["type"].isin(*ATTACHMENTS), F.lit(False))
+        is_text = ~F.coalesce(part["type"].isin(*ATTACHMENTS), F.lit(False))
+        # No mark goes on with a backslash, and two in a row would stand for one of the text.
+        goes_on = F.coalesce(part["text"].rlike(r"^[^\\]"), F.lit(False))
+        return F.concat(F.when(after_text & is_text & goes_on, "\\").otherwise(""), _visit(part))
+
+    return F.array_join(F.transform(parts, joined), "")
+
+
 def format_chats(messages: DataFrame, loss_role: str = "assistant") -> DataFrame:
     """One transcript for each conversation.
 
@@ -52,7 +65,7 @@ def format_chats(messages: DataFrame, loss_role: str = "assistant") -> DataFrame
     """
     parts = F.coalesce("parts", F.array().cast(PARTS))
     turns = messages.select(
-        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.array_join(F.transform(parts, _visit), "").alias("content"),
+        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), _content(parts).alias("content"),
         F.transform(F.filter(parts, lambda p: p["type"].isin(*ATTACHMENTS)),
                     lambda p: F.struct(p["type"].alias("type"), p["ref"].alias("ref"), F.coalesce(p["tokens"], F.lit(0)).alias("tokens"))).alias("attached"))
     head = F.concat(F.lit("<|turn|>"), escape(F.col("role")), F.lit("<|text|>"))
