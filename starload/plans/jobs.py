@@ -564,6 +564,11 @@ def csv_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return csv_lines.csv_malformed_lines(tables.read_feed_lines(spark, folder))
 
 
+def csv_stray_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Export fields with a double quote that doesn't enclose them, as in 24" wide."""
+    return csv_lines.csv_stray_quotes(tables.read_feed_lines(spark, folder))
+
+
 def latest_loadable_file(lines: DataFrame) -> str:
     """The last export file (by name) whose records pass the load checks."""
     def latest(some: DataFrame) -> str | None:

@@ -475,15 +475,16 @@ SELECT BatchID, OrderID, ProductID, OrderDate FROM typed_all
 WHERE OrderDate < DATE '2014-01-04' OR OrderDate > DATE '2017-12-30'"""
 
 
-def _lines_cte(quoted: bool) -> str:
+WHOLLY_QUOTED = """regexp_full_match(f, '(?s)"(?:[^"]|"")*"')"""
+
+
+def _lines_cte(quoted: bool, unquote: bool = True) -> str:
     line = r"regexp_replace(Line, '\r$', '')"
+    tokens = f"string_split({line}, ',')"
     if quoted:
-        tokens = (f"list_transform(regexp_extract_all(',' || {line}, "
-                  "',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1), lambda f: CASE WHEN "
-                  "regexp_full_match(f, '(?s)\".*\"') THEN replace(substr(f, 2, length(f) - 2), "
-                  "'\"\"', '\"') ELSE f END)")
-    else:
-        tokens = f"string_split({line}, ',')"
+        tokens = f"""regexp_extract_all(',' || {line}, ',("(?:[^"]|"")*(?:"[^,]*)?|[^,]*)', 1)"""
+    if quoted and unquote:
+        tokens = f"""list_transform({tokens}, lambda f: CASE WHEN {WHOLLY_QUOTED} THEN replace(substr(f, 2, length(f) - 2), '""', '"') ELSE f END)"""
     return (f"recs AS (SELECT FileName, LineNo, {tokens} AS t FROM feed_lines "
             f"WHERE LineNo <> 1 AND {line} <> '')")
 
@@ -497,6 +498,10 @@ def _ingest_select() -> str:
 
 CSV_INGEST_SQL = _with(_lines_cte(True)) + "\n" + _ingest_select()
 CSV_INGEST_UNQUOTED_SQL = _with(_lines_cte(False)) + "\n" + _ingest_select()
+CSV_STRAY_QUOTES_SQL = _with(_lines_cte(True, unquote=False)) + f"""
+SELECT FileName, LineNo, CAST(position AS INTEGER) AS position, f AS value
+FROM (SELECT FileName, LineNo, unnest(range(1, len(t) + 1)) AS position, unnest(t) AS f FROM recs)
+WHERE contains(f, '"') AND NOT {WHOLLY_QUOTED}"""
 CSV_MALFORMED_LINES_SQL = _with(_lines_cte(True)) + """
 SELECT FileName, LineNo, CAST(len(t) AS INTEGER) AS field_count FROM recs WHERE len(t) <> 21"""
 
@@ -715,6 +720,7 @@ REFERENCE_SQL = {
     "calendar_misses": CALENDAR_MISSES_SQL,
     "csv_ingest": CSV_INGEST_SQL,
     "csv_ingest_unquoted": CSV_INGEST_UNQUOTED_SQL,
+    "csv_stray_quotes": CSV_STRAY_QUOTES_SQL,
     "csv_malformed_lines": CSV_MALFORMED_LINES_SQL,
     "monthly_sales_by_category": MONTHLY_SALES_BY_CATEGORY_SQL,
     "stream_ingest_typed": STREAM_INGEST_TYPED_SQL,

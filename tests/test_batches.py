@@ -186,3 +186,14 @@ def test_pairs_of_a_large_order_are_made_in_blocks(spark):
     assert len(found) == len(expected) and {(r.product_a, r.product_b): r.orders_together for r in found} == expected
     pair = next(r for r in found if (r.product_a, r.product_b) == ("P1", "P2"))
     assert (pair.orders_a, pair.orders_b, pair.lift) == (3, 3, 3 * 4 / 9)
+
+
+def test_quotes_in_export_fields(spark):
+    lines = [('a,24" wide,b', ["a", '24" wide', "b"], [2]), ('"x,y",z', ["x,y", "z"], []), ('"say ""hi""",z', ['say "hi"', "z"], []),
+             ('"x,y" z,w', ['"x,y" z', "w"], [1]), ('a,"open,b', ["a", '"open,b'], [2]), (' "x,y"', [' "x', 'y"'], [1, 2]), ('"",""""', ["", '"'], []),
+             ('"a"b"c,d"', ['"a"b"c', 'd"'], [1, 2])]
+    df = spark.createDataFrame([("f", i, text) for i, (text, _, _) in enumerate(lines, 2)], tables.LINES_SCHEMA)
+    fields = {r.LineNo: r.t for r in df.select("LineNo", jobs.csv_lines.split_fields(F.col("Line")).alias("t")).collect()}
+    stray = {(r.LineNo, r.position) for r in jobs.csv_lines.csv_stray_quotes(df).collect()}
+    assert fields == {i: expected for i, (_, expected, _) in enumerate(lines, 2)}
+    assert stray == {(i, p) for i, (_, _, positions) in enumerate(lines, 2) for p in positions}
