@@ -313,6 +313,22 @@ def customer_retention(facts: DataFrame) -> DataFrame:
         "active_customers", "cohort_size", (F.col("active_customers") / F.col("cohort_size")).alias("retention"))
 
 
+def customer_rfm(facts: DataFrame) -> DataFrame:
+    """Score each customer from 1 to 5 by last order, number of orders and sales.
+
+    The score says which fifth of all customers has smaller values; equal values share a score.
+    """
+    scored = facts.groupBy("CustomerKey").agg(
+        F.max("OrderDateKey").alias("last_order"), F.count_distinct("OrderID").alias("order_count"), _money_sum("Sales").alias("total_sales"))
+    customers = facts.select("CustomerKey").distinct().count()
+    scores = {"recency_score": "last_order", "frequency_score": "order_count", "monetary_score": "total_sales"}
+    for score, value in scores.items():
+        # Ranked by the falling negative, so the rank counts the smaller values.
+        ranked = rank_within(scored.withColumns({"_all": F.lit(0), "_negative": -F.col(value)}), "_all", "_negative", "_rank")
+        scored = ranked.withColumn(score, (F.floor(5 * (F.col("_rank") - 1).cast("bigint") / customers) + 1).cast("int")).drop("_all", "_negative", "_rank")
+    return scored
+
+
 def products_bought_together(facts: DataFrame, products: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     """Pairs of products that occur in one order, and how much more often than chance.
 

@@ -497,6 +497,11 @@ def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_retention(_star(spark, folder).facts)
 
 
+def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer scored by how recently, how often and how much they buy."""
+    return reports.customer_rfm(_star(spark, folder).facts)
+
+
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of products in one order, and how much more often than chance they meet."""
     star = _star(spark, folder)

@@ -551,6 +551,12 @@ s AS (SELECT c, count(*) AS n FROM c GROUP BY c)
 SELECT c // 12 AS cohort_year, c % 12 + 1 AS cohort_month, m - c AS months_since, count(*) AS active_customers, n AS cohort_size,
        count(*) / n AS retention
 FROM m JOIN c USING (CustomerKey) JOIN s USING (c) GROUP BY c, m, n"""
+CUSTOMER_RFM_SQL = """
+WITH t AS (SELECT CustomerKey, max(OrderDateKey) AS last_order, count(DISTINCT OrderID) AS order_count,
+                  CAST(sum(Sales) AS DECIMAL(20,2)) AS total_sales FROM star_facts GROUP BY CustomerKey)
+SELECT *, """ + ", ".join(
+    f"CAST(1 + 5 * (rank() OVER (ORDER BY {value}) - 1) // (SELECT count(*) FROM t) AS INTEGER) AS {score}"
+    for score, value in [("recency_score", "last_order"), ("frequency_score", "order_count"), ("monetary_score", "total_sales")]) + " FROM t"
 PRODUCTS_BOUGHT_TOGETHER_SQL = """
 WITH b AS (SELECT DISTINCT OrderID, ProductID FROM star_facts JOIN star_products USING (ProductKey)),
 n AS (SELECT ProductID, count(*) AS n FROM b GROUP BY ProductID)
@@ -733,6 +739,7 @@ REFERENCE_SQL = {
     "stream_quarantine": STREAM_QUARANTINE_SQL,
     "delivery_times": DELIVERY_TIMES_SQL,
     "customer_retention": CUSTOMER_RETENTION_SQL,
+    "customer_rfm": CUSTOMER_RFM_SQL,
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
     "misread_dates": MISREAD_DATES_SQL,
     "incremental_batch_load": INCREMENTAL_BATCH_LOAD_SQL,
