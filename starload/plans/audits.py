@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload import schemas as S
@@ -36,6 +36,34 @@ def restate_facts(store: StarStore, feed: DataFrame) -> DataFrame:
     return store.read().facts
 
 
+def customer_history(store: StarStore) -> DataFrame:
+    """Every version of each customer's attributes, with the batches that began and ended it.
+
+    Batches loaded together left the rows that they changed. A batch loaded alone left
+    whole dimensions; its changes are the rows that the dimension before it doesn't have.
+    """
+    spark, layers, together, before = store.spark, [], {}, None
+    for e in store.entries():
+        if e.status == STATUS_BASE:
+            layers.append((0, store.read(e).customers.withColumn("BatchID", F.lit(None).cast("int"))))
+        elif e.status == STATUS_LOADED and e.part is not None:
+            folder = e.staging.rsplit("/", 1)[0]
+            together[folder] = together.get(folder, (e.version, 0))[0], e.part
+        elif e.status == STATUS_LOADED:
+            changed = store.read(e).customers
+            if before is not None:
+                changed = changed.exceptAll(store.read(before).customers)
+            layers.append((e.version, changed.withColumn("BatchID", F.lit(e.batch_id).cast("int"))))
+        before = e if e.status in (STATUS_BASE, STATUS_LOADED) else before
+    layers += [(first, store.read_through(f"{folder}/customer_changes", S.CUSTOMER_SCHEMA, last)) for folder, (first, last) in together.items()]
+    rows = spark.createDataFrame([], S.with_batch(S.CUSTOMER_SCHEMA)).withColumn("_load", F.lit(0))
+    for version, changed in layers:
+        rows = rows.unionByName(changed.withColumn("_load", F.lit(version)))
+    in_order = Window.partitionBy("CustomerKey").orderBy("_load", F.col("BatchID").asc_nulls_first())
+    return rows.select("CustomerKey", F.row_number().over(in_order).alias("version"), "CustomerID", *S.CUSTOMER_ATTRS,
+                       F.col("BatchID").alias("from_batch"), F.lead("BatchID").over(in_order).alias("to_batch"))
+
+
 def reconcile_load(store: StarStore, feed: DataFrame) -> DataFrame:
     """Per loaded or rejected batch, what became of its typed lines, with the sales involved.
 

@@ -638,6 +638,11 @@ def error_log_history(spark: SparkSession, folder: str, out_dir: str | None = No
     return store.of_all_batches("errors", S.ERROR_SCHEMA).select("BatchID", *S.ERROR_SCHEMA.names)
 
 
+def customer_history(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load every batch and return every version of each customer's attributes."""
+    return audits.customer_history(_all_batches_loaded(spark, folder, out_dir))
+
+
 def rejected_batches(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Load every batch and return the columns that made batches fail, with their counts."""
     return _all_batches_loaded(spark, folder, out_dir).failed_checks()

@@ -650,6 +650,13 @@ _EMPTY = ("empty_c AS (SELECT CAST(NULL AS BIGINT) AS CustomerKey, CAST(NULL AS
           "WHERE false), empty_p AS (SELECT CAST(NULL AS BIGINT) AS ProductKey, "
           "CAST(NULL AS VARCHAR) AS ProductID WHERE false)")
 _NORM = ", ".join(f"coalesce({a}, '')" for a in CUST_ATTRS)
+CUSTOMER_HISTORY_SQL = _with(FEED_CTES, _SEQ_CTES, _seq_keys("star_customers", "star_products"), f"""
+rows AS (SELECT CustomerKey, CustomerID, {', '.join(CUST_ATTRS)}, NULL AS BatchID FROM star_customers
+         UNION ALL SELECT k.CustomerKey, o.CustomerID, {', '.join('o.' + a for a in CUST_ATTRS)}, o.BatchID FROM opc_b o JOIN keys_c k USING (CustomerID)),
+seq AS (SELECT *, lag([{_NORM}]) OVER (PARTITION BY CustomerKey ORDER BY BatchID NULLS FIRST) AS prev FROM rows),
+changes AS (SELECT * FROM seq WHERE prev IS NULL OR prev <> [{_NORM}])""") + f"""
+SELECT CustomerKey, row_number() OVER w AS version, CustomerID, {', '.join(CUST_ATTRS)}, BatchID AS from_batch, lead(BatchID) OVER w AS to_batch
+FROM changes WINDOW w AS (PARTITION BY CustomerKey ORDER BY BatchID NULLS FIRST)"""
 REBUILD_STAR_FROM_FEED_SQL = _with(FEED_CTES, _SEQ_CTES, _EMPTY, _seq_keys("empty_c", "empty_p"), f"""
 seq AS (SELECT *, lag([{_NORM}]) OVER (PARTITION BY CustomerID ORDER BY BatchID) AS prev
         FROM opc_b),
@@ -734,6 +741,7 @@ REFERENCE_SQL = {
     "stream_reject_counts": STREAM_REJECT_COUNTS_SQL,
     "load_reconciliation": LOAD_RECONCILIATION_SQL,
     "error_log_history": ERROR_LOG_HISTORY_SQL,
+    "customer_history": CUSTOMER_HISTORY_SQL,
     "rejected_batches": REJECTED_BATCHES_SQL,
     "restate_facts": RESTATE_FACTS_SQL,
     "stream_quarantine": STREAM_QUARANTINE_SQL,

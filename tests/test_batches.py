@@ -52,6 +52,10 @@ def test_loading_together_equals_loading_singly(spark, tmp_path):
     for batch in (1, 2, 4, 5):
         etl.run_etl(singly, tables.batch(feed, batch), batch)
     assert star_rows(together) == star_rows(singly)
+    versions, same = ({tuple(r) for r in audits.customer_history(store).collect()} for store in (together, singly))
+    assert versions == same
+    assert {(r[2], r[1], r[6], r[10], r[11]) for r in versions} == {
+        ("C1", 1, "Paris", 1, 4), ("C1", 2, "Nice", 4, 5), ("C1", 3, "Lille", 5, None), ("C2", 1, "Lyon", 2, None)}
     assert together.read_staging().collect() == singly.read_staging().collect()
     assert {tuple(r) for r in together.failed_checks().collect()} == {(3, "ShipMode", 1, 0), (3, "ProductID", 0, 1)}
 
