@@ -13,8 +13,10 @@ replaced, inserted or left out in a passage of 44 words or more and 80 % of the
 shingles stay the same, SAME words in a row do.
 
 Paragraphs of equal words are one node. Only nodes and bucket keys are exchanged
-for all paragraphs; shingle sets are fetched for lines that share a bucket with
-others. Nodes joined by a chain of links form one cluster.
+for all paragraphs. Whatever else is needed of the paragraphs that met others is
+read from the texts again; a bit filter of fixed size leaves out most of the rest
+before rows are exchanged, and a join decides. Nodes joined by a chain of links
+form one cluster.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.llm.components import MOST_SENT, connected_components, cut_lineage
+from starload.llm.components import connected_components, cut_lineage
 from starload.llm.hashing import UniversalMinima, mix, run_hashes, shingle_hashes, word_hashes
 
 SHINGLE = 5
@@ -37,6 +39,10 @@ SAME = 2 * LENGTH - SHINGLE - 1
 BANDS, ROWS = 6, 2
 #: Lines of one bucket that are compared with each other in one block.
 BLOCK = 500
+#: The filter has a bit for each value of so many leading bits of a hash: 32 MB, whatever the number of hashes in it.
+FILTER_BITS = 28
+#: Clusters with more than this part of all places are joined without bringing their places together.
+HOT = 1000
 _MINIMA = UniversalMinima(BANDS * ROWS, seed=2)
 
 
@@ -87,9 +93,30 @@ class _Text:
         return at, run_hashes(self.words, at, np.full(len(at), LENGTH))
 
 
-def _rows(docs: DataFrame, schema: str, of_text: Callable[[_Text], tuple]) -> DataFrame:
-    """What ``of_text`` makes of each text, a tuple of columns; the doc_id is added if ``schema`` begins with it."""
+def _filter(hashes: DataFrame) -> np.ndarray:
+    """The bits of the hashes in the only column, 64 in each number."""
+    found = hashes.select(F.shiftrightunsigned(hashes.columns[0], 64 - FILTER_BITS).alias("bit"))
+    table = found.groupBy(F.expr("shiftright(bit, 6)").alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(bit & 63)))").alias("bits")).toArrow()
+    bits = np.zeros(2 ** (FILTER_BITS - 6), dtype=np.int64)
+    bits[table["at"].to_numpy()] = table["bits"].to_numpy()
+    return bits.view(np.uint64)
+
+
+def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash can be in the filter."""
+    bit = hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+    return (bits[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+
+
+def _rows(docs: DataFrame, schema: str, of_text: Callable[[_Text], tuple], among: DataFrame | None = None) -> DataFrame:
+    """What ``of_text`` makes of each text, a tuple of columns; the doc_id is added if ``schema`` begins with it.
+
+    ``among`` is a list of hashes, written before: only rows whose column of the
+    same name can be in it are returned, with few others.
+    """
     names = [field.split()[0] for field in schema.split(", ")]
+    bits = docs.sparkSession.sparkContext.broadcast(_filter(among)) if among else None
+    among_name = among.columns[0] if among else None
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,7 +126,8 @@ def _rows(docs: DataFrame, schema: str, of_text: Callable[[_Text], tuple]) -> Da
             columns = [pa.array(np.concatenate(x)) if isinstance(x[0], np.ndarray) else pa.array([y for z in x for y in z], pa.binary()) for x in zip(*parts)]
             if names[0] == "doc_id":
                 columns.insert(0, batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(parts)), [len(x[0]) for x in parts]))))
-            yield pa.RecordBatch.from_arrays(columns, names)
+            made = pa.RecordBatch.from_arrays(columns, names)
+            yield made.filter(pa.array(_passes(bits.value, made.column(among_name).to_numpy()))) if bits else made
 
     return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(rows, schema)
 
@@ -118,10 +146,10 @@ def _line_keys(text: _Text) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _keys(text: _Text) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket keys and nodes of the lines, and each distinct node under its own number."""
+    """Bucket keys and nodes of the lines, and each distinct node as a key with 0 for its node."""
     key, node = _line_keys(text)
     own = np.unique(np.concatenate([text.lines(), text.pieces()[1]])).view(np.int64)
-    return np.concatenate([key, own]), np.concatenate([node, own])
+    return np.concatenate([key, own]), np.concatenate([node, np.zeros_like(own)])
 
 
 def _line_sets(text: _Text) -> tuple[np.ndarray, list[bytes]]:
@@ -139,10 +167,11 @@ def _places(text: _Text) -> tuple[np.ndarray, ...]:
     return word, stop, place[text.starts[word]], place[text.ends[stop - 1]], np.concatenate([text.lines(), node]).view(np.int64)
 
 
-def _matching(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``rows`` joined with ``chosen`` by the first column of ``chosen``, which is written first."""
+def _matching(docs: DataFrame, schema: str, of_text: Callable[[_Text], tuple], chosen: DataFrame) -> DataFrame:
+    """The rows that ``of_text`` makes, joined with ``chosen`` by the first column of ``chosen``, which is written first."""
     chosen = cut_lineage(chosen)
-    return rows.join(F.broadcast(chosen) if chosen.count() <= MOST_SENT else chosen, chosen.columns[0])
+    key = chosen.columns[0]
+    return _rows(docs, schema, of_text, among=chosen.select(key)).join(chosen, key)
 
 
 def _links(blocks: DataFrame, min_percent: int) -> DataFrame:
@@ -166,8 +195,8 @@ def _links(blocks: DataFrame, min_percent: int) -> DataFrame:
 
 def _alike(docs: DataFrame, buckets: DataFrame, min_percent: int) -> DataFrame:
     """node and component of the lines that are similar to others; ``buckets`` are those with several nodes."""
-    members = cut_lineage(_matching(_rows(docs, "bucket long, node long", _line_keys), buckets).distinct())
-    sets = _matching(_rows(docs, "node long, shingles binary", _line_sets), members.select("node").distinct())
+    members = cut_lineage(_matching(docs, "bucket long, node long", _line_keys, buckets).distinct())
+    sets = _matching(docs, "node long, shingles binary", _line_sets, members.select("node").distinct())
     sets = cut_lineage(sets.groupBy("node").agg(F.any_value("shingles").alias("shingles")))
     # similar lines mostly share all their buckets; one bucket of the same nodes is enough
     sizes = (members.groupBy("bucket").agg(F.count("*").alias("nodes"), F.bit_xor(F.xxhash64("node")).alias("which"))
@@ -180,6 +209,17 @@ def _alike(docs: DataFrame, buckets: DataFrame, min_percent: int) -> DataFrame:
     return connected_components(_links(blocks, min_percent))
 
 
+def _in_several(placed: DataFrame) -> DataFrame:
+    """The places of clusters that occur in several documents, with the ``first`` of these."""
+    shared = cut_lineage(placed.groupBy("cluster_id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("places"))
+                         .where("first < last").drop("last"))
+    # fewer than HOT clusters can be so large, so their list can be sent to every task
+    large = F.col("places") * HOT > placed.count()
+    hot, others = (shared.where(x).drop("places") for x in (large, ~large))
+    return placed.join(F.broadcast(hot), "cluster_id").unionByName(
+        placed.join(F.broadcast(hot.select("cluster_id")), "cluster_id", "left_anti").join(others, "cluster_id"))
+
+
 def shared_passages(docs: DataFrame, min_percent: int = 80) -> DataFrame:
     """Passages of ``docs`` (``doc_id``, ``text``) that occur in more than one document.
 
@@ -200,17 +240,14 @@ def shared_passages(docs: DataFrame, min_percent: int = 80) -> DataFrame:
     """
     met = cut_lineage(_rows(docs, "bucket long, node long", _keys).groupBy("bucket")
                       .agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"))
-                      .where("n > 1 and (low < high or low = bucket)").select("bucket", "low", "high"))
+                      .where("n > 1 and (low < high or low = 0)").select("bucket", "low", "high"))
     groups = cut_lineage(_alike(docs, met.where("low < high").select("bucket"), min_percent))
-    equal = met.where("low = high").select(F.col("low").alias("node"))
+    equal = met.where("low = high").select(F.col("bucket").alias("node"))
     clusters = equal.join(groups, "node", "full").select("node", F.coalesce("component", "node").alias("cluster_id"))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    places = _rows(docs, f"doc_id {kind}, word long, stop long, start long, end long, node long", _places)
-    placed = cut_lineage(_matching(places, clusters).drop("node"))
-    shared = (placed.groupBy("cluster_id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .where("first < last").select("cluster_id", "first"))
-    found = placed.join(shared, "cluster_id").withColumn("kept", F.col("doc_id") == F.col("first"))
+    places = _matching(docs, f"doc_id {kind}, word long, stop long, start long, end long, node long", _places, clusters)
+    found = _in_several(cut_lineage(places.drop("node"))).withColumn("kept", F.col("doc_id") == F.col("first"))
     in_text = Window.partitionBy("doc_id", "kept").orderBy("word", F.desc("stop"))
     reached = F.max("stop").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     return (found.withColumn("opens", F.coalesce(F.col("word") >= reached, F.lit(True)).cast("int"))
