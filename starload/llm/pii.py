@@ -17,6 +17,8 @@ list of accepted descriptions that is looked up while texts are read once more.
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
@@ -43,24 +45,55 @@ GENEROUS = {
     "card": r"(?<![0-9A-Za-z])[0-9]{4}(?:[ ./-]{0,2}[0-9]{3,6}){2,4}(?![0-9A-Za-z])",
     "phone": r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}+[ .-]?+)?+(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9A-Za-z])",
 }
-CUES = r"(?i)\b(?:e-?mail|mail|contact|write|ip|host|server|card|visa|credit|pay|phone|tel|call|mobile|fax)\b"
+#: Words that announce personal data, in English, German, French and Spanish. Those of the first group may have any ending.
+CUES = (r"(?iu)(?<!\pL)(?:(?:e-?mail|contact|kontakt|phone|telephon|telefon|t[eé]l[eé]phon|tel[eé]fon|credit|kredit|schreib|[eé]cri[rv]|escr[ií]b|anruf|appel|llam)\pL*"
+        r"|mail|write|courriel|correo|ip|host|server|serveur|servidor|card|visa|karte|carte|tarjeta|pay|tel|t[eé]l|call|mobile|m[oó]vil|handy|portable|fax)(?!\pL)")
+#: Running sums over the matches of one text are made in blocks of so many.
+BLOCK = 64
 #: What describes a candidate, and how many values each has.
 FEATURES = {"kind_no": 4, "digits": 21, "separators": 6, "sound": 2, "cue": 2}
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is named there."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each of the whole numbers, their sum or maximum up to it, as ``combine`` says.
+
+    Appending to a list copies it, so blocks are worked on first, then what they
+    add up to: time hardly grows faster than the list.
+    """
+    none = F.array().cast("array<bigint>")
+
+    def one_by_one(numbers: Column) -> Column:
+        return F.aggregate(numbers, none, lambda done, x: F.concat(done, F.array(combine(F.coalesce(F.get(done, F.size(done) - 1), F.lit(0)), x))))
+
+    def in_blocks(v: Column) -> Column:
+        count = F.ceil(F.size(v) / BLOCK).cast("int")
+        blocks = F.transform(F.sequence(F.lit(1), count), lambda i: one_by_one(F.slice(v, (i - 1) * BLOCK + 1, F.lit(BLOCK))))
+        return F.when(F.size(v) == 0, none).otherwise(_with(blocks, joined))
+
+    def joined(blocks: Column) -> Column:
+        ends = F.transform(F.slice(blocks, F.lit(1), F.size(blocks) - 1), lambda x: F.element_at(x, -1))
+        before = one_by_one(F.concat(F.array(F.lit(0).cast("bigint")), ends))
+        return F.flatten(F.zip_with(blocks, before, lambda xs, start: F.transform(xs, lambda x: combine(start, x))))
+
+    return _with(values, in_blocks)
+
+
 def _found(text: Column, pattern: str) -> Column:
     """All matches: ``start``, ``end``, the matched ``text`` and the characters ``before`` it."""
     pairs = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1), lambda m, gap: F.struct(m.alias("m"), gap.alias("gap")))
-    none = F.array().cast("array<struct<start: long, end: long, text: string, before: string>>")
 
-    def place(acc: Column, x: Column) -> Column:
-        start = acc["at"] + F.length(x["gap"])
-        end = start + F.length(x["m"])
-        span = F.struct(start.alias("start"), end.alias("end"), x["m"].alias("text"), F.substring(x["gap"], -24, 24).alias("before"))
-        return F.when(x["m"].isNull(), acc).otherwise(F.struct(end.alias("at"), F.concat(acc["found"], F.array(span)).alias("found")))
+    def place(pairs: Column) -> Column:
+        ends = _running(F.transform(pairs, lambda x: (F.length(x["gap"]) + F.length(x["m"])).cast("bigint")), operator.add)
+        return F.zip_with(pairs, ends, lambda x, end: F.struct(
+            (end - F.length(x["m"])).alias("start"), end.alias("end"), x["m"].alias("text"), F.substring(x["gap"], -24, 24).alias("before")))
 
-    walked = F.aggregate(pairs, F.struct(F.lit(0).cast("long").alias("at"), none.alias("found")), place, lambda acc: acc["found"])
-    return F.when(text.rlike(pattern), walked).otherwise(none)
+    matches = _with(F.filter(pairs, lambda x: x["m"].isNotNull()), place)
+    return F.when(text.rlike(pattern), matches).otherwise(F.array().cast("array<struct<start: long, end: long, text: string, before: string>>"))
 
 
 def _digits(text: Column) -> Column:
@@ -153,13 +186,27 @@ def _numbered(spans: Column, no: int) -> Column:
     return F.transform(spans, lambda x: F.struct(x["start"].alias("start"), F.lit(no).alias("no"), x["end"].alias("end")))
 
 
-def _in_order(spans: list[Column]) -> Column:
-    """Spans of each kind as one list, by start, then kind."""
-    numbered = F.concat(*[_numbered(found, i % len(KINDS)) for i, found in enumerate(spans)])
+def _in_order(numbered: Column) -> Column:
+    """Spans with the number of their kind, by start, then kind."""
     names = F.array(*map(F.lit, KINDS))
     return F.transform(F.array_sort(numbered), lambda x: F.struct(F.get(names, x["no"]).alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
 
 
+def _apart(candidates: Column, spans: Column) -> Column:
+    """The candidates that overlap none of the spans, with the number of their kind."""
+    # A span overlaps a candidate if it starts before the candidate's end and reaches beyond its start.
+    events = F.array_sort(F.concat(
+        F.transform(candidates, lambda x: F.struct(x["end"].alias("at"), F.lit(0).cast("bigint").alias("reach"), x["start"].alias("start"), x["kind_no"].alias("no"))),
+        F.transform(spans, lambda x: F.struct(x["start"].alias("at"), x["end"].alias("reach"), F.lit(None).cast("bigint").alias("start"), F.lit(None).cast("int").alias("no")))))
+
+    def free(events: Column) -> Column:
+        reached = _running(F.transform(events, lambda x: x["reach"]), F.greatest)
+        marked = F.zip_with(events, reached, lambda x, reach: F.when(reach <= x["start"], F.struct(x["start"].alias("start"), x["no"].alias("no"), x["at"].alias("end"))))
+        return F.filter(marked, lambda x: x.isNotNull())
+
+    return _with(events, free)
+
+
 def find_personal_data(docs: DataFrame, accepted: list[int]) -> DataFrame:
     """``docs`` with ``plain_spans`` and ``spans``; columns of these names are replaced.
 
@@ -170,15 +217,15 @@ def find_personal_data(docs: DataFrame, accepted: list[int]) -> DataFrame:
     and empty texts have no spans.
     """
     text = F.coalesce("text", F.lit(""))
-    docs = docs.withColumn("plain_spans", _in_order([_plain(text, kind) for kind in KINDS]))
+    docs = docs.withColumn("plain_spans", _in_order(F.concat(*[_numbered(_plain(text, kind), no) for no, kind in enumerate(KINDS)])))
     if not accepted:
         return docs.withColumn("spans", F.col("plain_spans"))
 
-    def adds(x: Column) -> Column:
-        return F.array_contains(F.array(*map(F.lit, accepted)), _code(x)) & ~F.exists("plain_spans", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"]))
-
-    known = [of_kind("plain_spans", kind) for kind in KINDS]
-    return docs.withColumn("spans", _in_order(known + [F.filter(_candidates(text, kind), adds) for kind in KINDS]))
+    codes = F.array(*map(F.lit, accepted))
+    candidates = F.concat(*[F.filter(_candidates(text, kind), lambda x: F.array_contains(codes, _code(x))) for kind in KINDS])
+    known = F.concat(*[_numbered(of_kind("plain_spans", kind), no) for no, kind in enumerate(KINDS)])
+    return docs.withColumn("spans", _with(candidates, lambda found: F.when(F.size(found) == 0, F.col("plain_spans"))
+                                          .otherwise(_in_order(F.concat(known, _apart(found, F.col("plain_spans")))))))
 
 
 def redact(docs: DataFrame) -> DataFrame:
@@ -190,13 +237,13 @@ def redact(docs: DataFrame) -> DataFrame:
     """
     found = find_personal_data(docs.select("text", F.struct("*").alias("_row")), learn_descriptions(docs))
 
-    def replace(acc: Column, x: Column) -> Column:
-        gap = F.substring(F.col("text"), (acc["at"] + 1).cast("int"), F.greatest(x["start"] - acc["at"], F.lit(0)).cast("int"))
-        mark = F.when(x["start"] >= acc["at"], F.concat(F.lit("<"), x["kind"], F.lit(">"))).otherwise("")
-        return F.struct(F.greatest(acc["at"], x["end"]).alias("at"), F.concat(acc["out"], gap, mark).alias("out"))
+    def piece(x: Column, at: Column) -> Column:
+        gap = F.substring(F.col("text"), (at + 1).cast("int"), (x["start"] - at).cast("int"))
+        rest = F.substring(F.col("text"), (at + 1).cast("int"), F.length("text"))
+        return F.when(x.isNull(), rest).when(x["start"] >= at, F.concat(gap, F.lit("<"), x["kind"], F.lit(">"))).otherwise("")
 
-    walked = F.aggregate("spans", F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out")), replace)
-    clean = found.withColumn("_walked", walked).withColumn("_clean", F.when(F.size("spans") == 0, F.col("text")).otherwise(
-        F.concat("_walked.out", F.expr("substring(text, int(_walked.at) + 1)"))))
+    # one more place than there are spans: the last piece is the text after them
+    places = F.concat(F.array(F.lit(0).cast("bigint")), _running(F.transform("spans", lambda x: x["end"]), F.greatest))
+    clean = found.withColumn("_clean", F.when(F.size("spans") == 0, F.col("text")).otherwise(F.array_join(F.zip_with("spans", places, piece), "")))
     columns = {"text": F.col("_clean"), "n_chars": F.length("_clean").cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None}
     return clean.select(*[columns[c].alias(c) if c in columns else F.col("_row")[c].alias(c) for c in docs.columns])

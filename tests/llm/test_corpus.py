@@ -242,6 +242,43 @@ def test_personal_data_in_plain_form_and_redaction(spark):
     assert pii.redact(docs).columns == ["doc_id", "text", "kept"]
 
 
+def luhn(digits):
+    return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+
+def test_plain_personal_data_equals_brute_force(spark):
+    # all addresses and numbers are random characters made up for this test
+    draw = random.Random(21)
+    parts = ["a.b", "@", "x-y", ".", "+", "-", " ", "(", ")", "10", "255", "256", "007", "4111111111111111", "4111 1111-1111 1111", "555", "ñ", "\n", "\U0001f600", "9.8.7.6", "m@n.o"]
+    texts = ["".join(draw.choices(parts, k=draw.choice([3, 12, 60, 900]))) for _ in range(400)]
+    digits = lambda found: re.sub("[^0-9]", "", found)
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda x: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda x: all(int(part) <= 255 for part in x.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda x: 12 <= len(digits(x)) <= 19 and luhn(digits(x))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda x: 9 <= len(digits(x)) <= 15),
+    }
+    found = pii.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), []).collect()
+    for r in found:
+        want = [(m.start(), no, m.end(), kind) for no, (kind, (pattern, fits)) in enumerate(rules.items()) for m in re.finditer(pattern, texts[r.doc_id]) if fits(m[0])]
+        assert [(s.kind, s.start, s.end) for s in r.plain_spans] == [(kind, start, end) for start, _, end, kind in sorted(want)]
+
+
+def test_texts_with_thousands_of_addresses(spark):
+    # made-up addresses; every third is spelled out, every fifth stands inside an e-mail address
+    pieces = [f"u{i} (at) h{i} (dot) example" if i % 3 == 0 else f"10.1.2.{i % 256}@mail.example" if i % 5 == 0 else f"10.9.{i // 256}.{i % 256}" for i in range(5000)]
+    rows = [(i, f"mail ann{i}@mail.example for {10**9 + i} units") for i in range(300)] + [(999, " and ".join(pieces))]
+    clean = {r.doc_id: r.text for r in pii.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[999] == " and ".join("<ip>" if i % 3 and i % 5 else "<email>" for i in range(5000))
+
+
+@pytest.mark.parametrize("before, announced", [
+    ("write to", True), ("meine Telefonnummer:", True), ("appelez-moi au", True), ("llámame al móvil", True), ("Écrivez à", True),
+    ("the shipment of", False), ("eine Lieferung von", False), ("un hostal de", False), ("cartel", False)])
+def test_words_that_announce_personal_data(spark, before, announced):
+    assert spark.range(1).select(F.lit(before).rlike(pii.CUES)).first()[0] == announced
+
+
 def test_numbers_without_a_plus_sign_are_learnt(spark):
     draw = random.Random(7)
     number = lambda: f"({draw.randrange(200, 999)}) 555-{draw.randrange(1000, 9999)}"
