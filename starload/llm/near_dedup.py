@@ -187,6 +187,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
-    """``docs`` without all but the first document of each near-duplicate group."""
-    surplus = near_duplicates(docs, shingle_words, min_percent).where("not kept").select("doc_id").distinct()
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without all but the first document of each near-duplicate group.
+
+    Of rows that repeat both doc_id and text, one stays; this holds for rows
+    without a doc_id too, which have no group. Rows that repeat the doc_id of a
+    kept document with another text all stay, and so does every row whose text
+    is null or blank. All columns are kept.
+    """
+    surplus = cut_lineage(near_duplicates(docs, shingle_words, min_percent).where("not kept").select("doc_id").distinct())
+    left = docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    repeated = cut_lineage(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select(F.col("doc_id").alias("_id")))
+    if repeated.isEmpty():
+        return left
+    again = F.col("doc_id").eqNullSafe(F.col("_id"))
+    worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    unsure = left.join(repeated, again, "left_semi")
+    return (left.join(repeated, again, "left_anti").unionByName(unsure.where(~worded))
+            .unionByName(unsure.where(worded).dropDuplicates(["doc_id", "text"])))

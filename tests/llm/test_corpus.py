@@ -10,6 +10,7 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -73,7 +74,18 @@ def test_near_duplicates_equal_brute_force(spark):
         assert r.n_shingles == len(sets[r.doc_id])
         assert (r.component_id, r.kept) == ((want[r.doc_id], want[r.doc_id] == r.doc_id) if r.doc_id is not None else (None, True))
     left = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, DOCS), shingle_words=4)
-    assert left.columns == ["doc_id", "text", "kept"] and left.count() == sum(r.kept for r in found)
+    kept = {r.doc_id for r in found if r.kept}
+    assert left.columns == ["doc_id", "text", "kept"]
+    assert Counter(map(tuple, left.collect())) == Counter({row for row in rows if row[0] in kept})
+
+
+def test_repeated_rows_of_a_kept_document_stay_once(spark):
+    rows = [(1, "one text of five words", "x")] * 3 + [(1, "quite another text under one id", "x"), (2, "ONE text of five words", "x"), (3, None, "x"), (3, None, "x"), (4, " ", "x")]
+    rows += [(None, "no id but equal words", "x")] * 2 + [(None, "no id and other words", "x"), (None, None, "x"), (None, None, "x")]
+    left = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, DOCS))
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter({
+        (1, "one text of five words"): 1, (1, "quite another text under one id"): 1, (3, None): 2, (4, " "): 1,
+        (None, "no id but equal words"): 1, (None, "no id and other words"): 1, (None, None): 2})
 
 
 def test_signatures_of_similar_documents_pass_the_filter():
