@@ -33,6 +33,11 @@ def parse_mixed_date(c: Column) -> Column:
     return F.coalesce(*attempts)
 
 
+def with_century(c: Column) -> Column:
+    """Slash dates with a two-digit year given four digits: 11/8/16 becomes 11/8/2016."""
+    return F.regexp_replace(c, r"/(?=[0-9]{2}\z)", "/20")
+
+
 def date_key(d: Column) -> Column:
     """The date as the integer yyyyMMdd."""
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")

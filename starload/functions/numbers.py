@@ -40,6 +40,23 @@ def to_discount(c: Column) -> Column:
     return to_decimal(c, 5, 2)
 
 
+def without_dollar(c: Column) -> Column:
+    """Amount text without the dollar sign that it may start with."""
+    return F.regexp_replace(F.trim(c), r"^[$]", "")
+
+
+def to_whole(c: Column) -> Column:
+    """Text of a whole number that may hold commas and end in a point and zeros, as a 32-bit INT."""
+    return to_int(F.regexp_replace(F.trim(F.replace(c, F.lit(","), F.lit(""))), r"[.]0+\z", ""))
+
+
+def to_share(c: Column) -> Column:
+    """Discount text as a share: 20% and 20 give 0.20, 1% gives 0.01 and 1 gives 1.00."""
+    t = F.trim(c)
+    percent = to_discount(F.regexp_replace(t, r"%\z", "")) * F.lit(0.01).cast("decimal(3,2)")
+    return F.when(t.endswith("%"), percent.cast("decimal(5,2)")).otherwise(rescale_percent(to_discount(c)))
+
+
 def rescale_percent(c: Column) -> Column:
     """Read a discount above 1 as a percentage: divide by 100, keep two places.
 

@@ -106,13 +106,27 @@ def cleaned_columns() -> dict[str, Column]:
     return out
 
 
-def clean_feed(raw: DataFrame, keep: Sequence[str] = ("RawID",)) -> DataFrame:
+def tolerant_columns() -> dict[str, Column]:
+    """The columns of :func:`cleaned_columns`, with more texts read as dates and numbers.
+
+    Slash dates may have a two-digit year, amounts a leading dollar sign, quantities
+    commas or a point and zeros at the end, and discounts a percent sign.
+    """
+    return cleaned_columns() | {
+        **{c: dates.parse_mixed_date(dates.with_century(text.trim_spaces(F.col(c)))) for c in S.DATE_FIELDS},
+        **{c: numbers.to_money(numbers.without_dollar(F.col(c))) for c in S.MONEY_FIELDS},
+        "Quantity": numbers.to_whole(F.col("Quantity")),
+        "Discount": numbers.to_share(F.col("Discount")),
+    }
+
+
+def clean_feed(raw: DataFrame, keep: Sequence[str] = ("RawID",), tolerant: bool = False) -> DataFrame:
     """Clean and type raw lines in one projection, keeping ``keep`` untouched.
 
     The result has ``keep`` followed by the twenty typed columns; values that do
     not parse are NULL. Nothing is filtered or deduplicated here.
     """
-    exprs = cleaned_columns()
+    exprs = tolerant_columns() if tolerant else cleaned_columns()
     return raw.select(*[F.col(c) for c in keep], *[e.alias(c) for c, e in exprs.items()])
 
 
@@ -191,13 +205,14 @@ def dedup_latest(
     )
 
 
-def raw_to_typed_rows(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def raw_to_typed_rows(raw: DataFrame, by: Sequence[str] = (), tolerant: bool = False) -> DataFrame:
     """Typed rows of a load before its checks: clean, rank, keep valid winners.
 
     Rows are ranked before validation, so an invalid latest version removes
     its whole group, valid older versions included. ``by`` names columns such
-    as BatchID that split the input into independent loads.
+    as BatchID that split the input into independent loads; ``tolerant`` reads
+    more texts, see :func:`tolerant_columns`.
     """
-    cleaned = clean_feed(raw, keep=("RawID", *by))
+    cleaned = clean_feed(raw, keep=("RawID", *by), tolerant=tolerant)
     winners = dedup_latest(cleaned, by=by)
     return require_fields(winners).select(*by, *S.TYPED_FIELDS)

@@ -182,6 +182,13 @@ def with_changes(target: DataFrame, changes: DataFrame, surrogate_key: str) -> D
     return target.join(latest, surrogate_key, "left_anti").unionByName(latest)
 
 
+def with_new_rows(target: DataFrame, source: DataFrame, natural_key: str, surrogate_key: str) -> DataFrame:
+    """``target`` and the rows of ``source`` whose natural key it lacks; stored rows stay as they are."""
+    new = source.join(target.select(natural_key), natural_key, "left_anti")
+    keyed = assign_surrogate_keys(new, surrogate_key, [natural_key], max_key(target, surrogate_key))
+    return target.unionByName(keyed.select(target.columns))
+
+
 def merge_customers_changes(target: DataFrame, typed: DataFrame) -> DataFrame:
     """Customer merge fed by :func:`one_per_customer`, tagged by outcome."""
     return merge_changes(target, one_per_customer(typed), "CustomerID", "CustomerKey",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from starload import schemas as S
 from starload.functions.dates import date_key
 from starload.operators import cleaning, quality
 from starload.plans.etl import materialize
-from starload.sources.store import STATUS_BASE, STATUS_LOADED, STATUS_REJECTED, StarStore
+from starload.sources.store import STATUS_BASE, STATUS_LOADED, STATUS_MENDED, STATUS_REJECTED, StarStore
 
 
 def in_calendar(date: Column) -> Column:
@@ -41,6 +43,7 @@ def customer_history(store: StarStore) -> DataFrame:
 
     Batches loaded together left the rows that they changed. A batch loaded alone left
     whole dimensions; its changes are the rows that the dimension before it doesn't have.
+    So did jobs that mend the star, whose versions have no batch.
     """
     spark, layers, together, before = store.spark, [], {}, None
     for e in store.entries():
@@ -49,12 +52,12 @@ def customer_history(store: StarStore) -> DataFrame:
         elif e.status == STATUS_LOADED and e.part is not None:
             folder = e.staging.rsplit("/", 1)[0]
             together[folder] = together.get(folder, (e.version, 0))[0], e.part
-        elif e.status == STATUS_LOADED:
+        elif e.status in (STATUS_LOADED, STATUS_MENDED):
             changed = store.read(e).customers
             if before is not None:
                 changed = changed.exceptAll(store.read(before).customers)
             layers.append((e.version, changed.withColumn("BatchID", F.lit(e.batch_id).cast("int"))))
-        before = e if e.status in (STATUS_BASE, STATUS_LOADED) else before
+        before = e if e.status in (STATUS_BASE, STATUS_LOADED, STATUS_MENDED) else before
     layers += [(first, store.read_through(f"{folder}/customer_changes", S.CUSTOMER_SCHEMA, last)) for folder, (first, last) in together.items()]
     rows = spark.createDataFrame([], S.with_batch(S.CUSTOMER_SCHEMA)).withColumn("_load", F.lit(0))
     for version, changed in layers:
@@ -68,7 +71,8 @@ def reconcile_load(store: StarStore, feed: DataFrame) -> DataFrame:
     """Per loaded or rejected batch, what became of its typed lines, with the sales involved.
 
     Raises CheckFailed if the fact that the last load stored hasn't the rows and
-    sales of the first one and all lines that the batches added.
+    sales of the first one, all lines that the batches added, and those that were
+    mended or restated in between.
     """
     spark, entries = store.spark, store.entries()
     known = spark.createDataFrame([(e.batch_id, e.status == STATUS_REJECTED) for e in entries if e.batch_id is not None], "BatchID int, rejected boolean")
@@ -77,8 +81,8 @@ def reconcile_load(store: StarStore, feed: DataFrame) -> DataFrame:
         F.count("*").alias("_rows"), F.sum("Sales").alias("_sales"))
     lines = (cleaning.raw_to_typed_rows(feed, by=("BatchID",)).select("BatchID", *S.LINE_KEY, "OrderDate", "Sales")
              .join(known, "BatchID").join(added, ["BatchID", *S.LINE_KEY], "left"))
-    outcome = (F.when(F.col("rejected"), "batch rejected").when(~in_calendar(F.col("OrderDate")), "outside calendar")
-               .when(F.col("_rows").isNotNull(), "inserted").otherwise("already loaded"))
+    outcome = (F.when(F.col("rejected"), "batch rejected").when(F.col("_rows").isNotNull(), "inserted")
+               .when(~in_calendar(F.col("OrderDate")), "outside calendar").otherwise("already loaded"))
 
     def total(column: str) -> Column:
         return F.coalesce(F.sum(column), F.lit(0)).cast("decimal(20,2)")
@@ -92,7 +96,13 @@ def reconcile_load(store: StarStore, feed: DataFrame) -> DataFrame:
     start = (store.read(first[0]).facts if first else spark.createDataFrame([], S.FACT_SCHEMA)).agg(F.count("*"), total("Sales")).first()
     more = traced.agg(F.coalesce(F.sum("fact_rows"), F.lit(0)), total("fact_sales")).first()
     stored = store.read(stars[-1]).facts.agg(F.count("*"), total("Sales")).first() if stars else start
-    for name, before, new, now in zip(("rows", "sales"), start, more, stored):
-        if before + new != now:
+    mended = [e for e in entries if stars and e.version < stars[-1].version]
+    late = [spark.read.schema(S.FACT_SCHEMA).parquet(e.new_facts).select("Sales", F.lit(1).alias("_rows"))
+            for e in mended if e.status == STATUS_MENDED and e.new_facts]
+    late += [spark.read.parquet(e.restated).select((F.col("new_Sales") - F.col("old_Sales")).alias("Sales"), F.lit(0).alias("_rows"))
+             for e in mended if e.restated]
+    others = reduce(DataFrame.unionByName, late).agg(F.sum("_rows"), total("Sales")).first() if late else (0, 0)
+    for name, before, new, other, now in zip(("rows", "sales"), start, more, others, stored):
+        if before + new + (other or 0) != now:
             raise quality.CheckFailed(f"the fact has {now} {name}, but {before} before the loads and {new} of the batches", [name])
     return traced

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starload import schemas as S
 from starload.functions.dates import date_key
 from starload.operators import cleaning, dimensions, facts, monitoring, quality, reports
-from starload.plans import audits, etl
+from starload.plans import audits, etl, mending
 from starload.session import new_work_dir
 from starload.sources import csv_lines, store as store_mod, tables
 
@@ -648,6 +648,21 @@ def rejected_batches(spark: SparkSession, folder: str, out_dir: str | None = Non
     return _all_batches_loaded(spark, folder, out_dir).failed_checks()
 
 
+def backfill_missed_orders(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load every batch, then the orders that the calendar kept out; returns the fact lines that this adds."""
+    return mending.backfill_missed_orders(_all_batches_loaded(spark, folder, out_dir))
+
+
+def repair_rejects(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load every batch, then rejected lines that are still readable; returns these lines."""
+    return mending.repair_rejects(_all_batches_loaded(spark, folder, out_dir), _feed(spark, folder))
+
+
+def unify_customers(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load every batch, then fold customers whose IDs differ only in case; returns those that were folded."""
+    return mending.unify_customers(_all_batches_loaded(spark, folder, out_dir))
+
+
 def restate_facts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Bring the stored fact up to date with the feed's latest values of its lines; returns it."""
     store = etl.store_on_star_folder(spark, out_dir or new_work_dir(spark, "restate"), folder)

@@ -596,18 +596,49 @@ keys_p AS (SELECT ProductKey, ProductID FROM {base_p}
                             + row_number() OVER (ORDER BY fb, ProductID), ProductID FROM new_p)"""
 
 
-INCREMENTAL_BATCH_LOAD_SQL = _with(FEED_CTES, _SEQ_CTES, _seq_keys("star_customers", "star_products"),
-                                   """
+_LOADED_CTES = _seq_keys("star_customers", "star_products") + f""",
 res AS (SELECT b.BatchID, b.OrderID, c.DateKEY AS OrderDateKey, k.CustomerKey, p.ProductKey,
                b.Sales, b.Quantity, b.Discount, b.Profit
         FROM typed_ok b JOIN keys_p p USING (ProductID) JOIN keys_c k USING (CustomerID)
         JOIN cal c ON b.OrderDate = c.FullDate),
 firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY OrderID, ProductKey
-                                                      ORDER BY BatchID) AS r FROM res) WHERE r = 1)""") + f"""
-SELECT {FACT_COLS} FROM star_facts
-UNION ALL
-SELECT {FACT_COLS} FROM firsts f WHERE NOT EXISTS (
-  SELECT 1 FROM star_facts s WHERE s.OrderID = f.OrderID AND s.ProductKey = f.ProductKey)"""
+                                                      ORDER BY BatchID) AS r FROM res) WHERE r = 1),
+loaded AS (SELECT {FACT_COLS} FROM star_facts
+           UNION ALL
+           SELECT {FACT_COLS} FROM firsts f WHERE NOT EXISTS (
+             SELECT 1 FROM star_facts s WHERE s.OrderID = f.OrderID AND s.ProductKey = f.ProductKey))"""
+INCREMENTAL_BATCH_LOAD_SQL = _with(FEED_CTES, _SEQ_CTES, _LOADED_CTES) + f"\nSELECT {FACT_COLS} FROM loaded"
+
+# Work on the star after all batches.
+BACKFILL_MISSED_ORDERS_SQL = _with(FEED_CTES, _SEQ_CTES, _LOADED_CTES) + f"""
+SELECT {FACT_COLS} FROM (
+  SELECT *, CAST(strftime(OrderDate, '%Y%m%d') AS INTEGER) AS OrderDateKey
+  FROM typed_ok JOIN keys_p USING (ProductID) JOIN keys_c USING (CustomerID)
+  WHERE OrderDate NOT BETWEEN DATE '2014-01-04' AND DATE '2017-12-30'
+  QUALIFY row_number() OVER (PARTITION BY OrderID, ProductKey ORDER BY BatchID) = 1) m
+WHERE NOT EXISTS (SELECT 1 FROM loaded f WHERE f.OrderID = m.OrderID AND f.ProductKey = m.ProductKey)"""
+_READABLE = "SELECT *, Discount AS raw_discount FROM order_feed JOIN batch_ok USING (BatchID) WHERE ok"
+for _c in ["OrderDate", "ShipDate"]:
+    _READABLE = f"SELECT * REPLACE (regexp_replace({_t(_c)}, '/([0-9][0-9])$', '/20\\1') AS {_c}) FROM ({_READABLE})"
+for _c in ["Sales", "Profit"]:
+    _READABLE = f"SELECT * REPLACE (regexp_replace({_t(_c)}, '^[$]', '') AS {_c}) FROM ({_READABLE})"
+_READABLE = f"SELECT * REPLACE (regexp_replace(trim(replace(Quantity, ',', ''), ' '), '[.]0+$', '') AS Quantity) FROM ({_READABLE})"
+REPAIR_REJECTS_SQL = _with(FEED_CTES, _SEQ_CTES, _LOADED_CTES, f"""
+readable AS (SELECT * REPLACE (CASE WHEN regexp_full_match({_t('raw_discount')}, '{DEC} *%')
+                                    THEN CAST(TRY_CAST(rtrim({_t('raw_discount')}, ' %') AS DECIMAL(5,2)) * 0.01 AS DECIMAL(5,2))
+                                    ELSE Discount END AS Discount)
+             FROM ({cleaned_select(f'({_READABLE})', 'RawID, BatchID, raw_discount')})),
+best AS (SELECT * FROM readable QUALIFY row_number() OVER (PARTITION BY BatchID, OrderID, ProductID ORDER BY {RANK}) = 1)""") + f"""
+SELECT BatchID, OrderID, ProductID, CustomerID, OrderDate, Sales, Quantity, Discount, Profit FROM best b
+WHERE {VALID} AND NOT ({CHECK_BAD}) AND OrderDate BETWEEN DATE '2014-01-04' AND DATE '2017-12-30'
+  AND NOT EXISTS (SELECT 1 FROM loaded f JOIN keys_p p USING (ProductKey) WHERE f.OrderID = b.OrderID AND p.ProductID = b.ProductID)
+QUALIFY row_number() OVER (PARTITION BY OrderID, ProductID ORDER BY BatchID) = 1"""
+UNIFY_CUSTOMERS_SQL = _with(FEED_CTES, _SEQ_CTES, _LOADED_CTES, """
+ids AS (SELECT *, translate(CustomerID, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS id FROM keys_c),
+kept AS (SELECT id, min(CustomerKey) AS kept_CustomerKey, min_by(CustomerID, CustomerKey) AS kept_CustomerID FROM ids GROUP BY id)""") + """
+SELECT CustomerKey, CustomerID, kept_CustomerKey, kept_CustomerID, count(f.OrderID) AS moved_rows,
+       CAST(coalesce(sum(f.Sales), 0) AS DECIMAL(20,2)) AS moved_sales
+FROM ids JOIN kept USING (id) LEFT JOIN loaded f USING (CustomerKey) WHERE CustomerKey <> kept_CustomerKey GROUP BY ALL"""
 
 _FIRSTS = """
 res AS (SELECT b.BatchID, b.OrderID, b.ProductID, p.ProductKey, b.Sales
@@ -751,6 +782,9 @@ REFERENCE_SQL = {
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
     "misread_dates": MISREAD_DATES_SQL,
     "incremental_batch_load": INCREMENTAL_BATCH_LOAD_SQL,
+    "backfill_missed_orders": BACKFILL_MISSED_ORDERS_SQL,
+    "repair_rejects": REPAIR_REJECTS_SQL,
+    "unify_customers": UNIFY_CUSTOMERS_SQL,
     "rebuild_star_from_feed": REBUILD_STAR_FROM_FEED_SQL,
 }
 

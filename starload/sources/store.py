@@ -43,6 +43,9 @@ STATUS_LOADED = "loaded"
 STATUS_REJECTED = "rejected"
 STATUS_STAGED = "staged"
 STATUS_RESTATED = "restated"
+STATUS_MENDED = "mended"
+# Entries that hold a star.
+STAR_STATUSES = (STATUS_BASE, STATUS_LOADED, STATUS_RESTATED, STATUS_MENDED)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -195,8 +198,8 @@ class StarStore:
         return sorted(out, key=lambda e: (e.version, e.status != STATUS_REJECTED))
 
     def current(self) -> Entry | None:
-        """The latest entry that holds a star (base, loaded or restated)."""
-        stars = [e for e in self.entries() if e.status in (STATUS_BASE, STATUS_LOADED, STATUS_RESTATED)]
+        """The latest entry that holds a star."""
+        stars = [e for e in self.entries() if e.status in STAR_STATUSES]
         return stars[-1] if stars else None
 
     def finished_batches(self) -> set[int]:
@@ -273,7 +276,7 @@ class StarStore:
         return self.read_through(path, schema, entry.part).where(F.col("BatchID") == entry.part).drop("BatchID")
 
     def of_all_batches(self, table: str, schema: T.StructType) -> DataFrame:
-        """What every committed delivery batch wrote to its ``errors`` or ``new_facts``, with BatchID.
+        """What every committed delivery batch wrote to its ``errors``, ``new_facts`` or ``staging``, with BatchID.
 
         Batches that were loaded together are read together. A stopped run leaves
         rows of batches that it didn't commit; those come after the last committed one.
@@ -399,6 +402,52 @@ class StarStore:
                     *[F.col(f.name).cast(f.dataType).alias(f.name) for f in S.FACT_SCHEMA], F.col("_metadata.file_path").alias("_file")))
         return reduce(DataFrame.unionByName, parts)
 
+    def _segments_of(self, files: list[str], entry: Entry) -> list[str]:
+        """The fact segments of a version that hold these files; all segments from elsewhere count as one."""
+        own = {s: s[len(self.root):] + "/" for s in entry.facts if s.startswith(self.root + "/")}
+        elsewhere = any(not any(part in file for part in own.values()) for file in files)
+        return [s for s in entry.facts if (any(own[s] in file for file in files) if s in own else elsewhere)]
+
+    def _commit_mended(self, star: S.Star, facts: list[str], folder: str, new_facts: str | None = None) -> Entry:
+        """Write the dimensions of ``star`` and commit them with fact segments that are written already."""
+        star = replace(star, dates=dimensions.seed_calendar(self.spark, star.dates))
+        run_concurrently([(write_table, S.conform(df, S.STAR_SCHEMAS[name]), f"{folder}/{name}")
+                          for name, df in star.tables().items() if name != "facts"])
+        entry = Entry(self._next_version(), None, STATUS_MENDED, None, f"{folder}/customers", f"{folder}/products",
+                      f"{folder}/dates", facts, new_facts=new_facts)
+        self._append(entry)
+        return entry
+
+    def extend(self, star: S.Star, new_facts: DataFrame) -> DataFrame:
+        """Add lines that no batch load brought, with the dimensions of ``star``; returns the stored lines."""
+        current, folder = self.current(), self.new_folder()
+        write_clustered_fact(S.conform(new_facts, S.FACT_SCHEMA), f"{folder}/facts_new")
+        self._commit_mended(star, [*(current.facts if current else []), f"{folder}/facts_new"], folder, f"{folder}/facts_new")
+        return self.spark.read.schema(S.FACT_SCHEMA).parquet(f"{folder}/facts_new")
+
+    def fold_customers(self, folded: DataFrame) -> None:
+        """Remove customers and give their fact lines to others: ``folded`` has CustomerKey and kept_CustomerKey.
+
+        Only the fact segments that hold such lines are written anew, and the old
+        version stays current until all is written. Raises CheckFailed if lines or
+        sales got lost.
+        """
+        current, folder = self.current(), self.new_folder()
+        star, moves = self.read(current), folded.select("CustomerKey", "kept_CustomerKey")
+        files = [r[0] for r in self.fact_lines(current.facts).join(moves, "CustomerKey", "left_semi").select("_file").distinct().collect()]
+        touched = self._segments_of(files, current)
+        facts = [s for s in current.facts if s not in touched]
+        if touched:
+            lines = self.fact_lines(touched).drop("_file")
+            moved = lines.join(moves, "CustomerKey", "left").withColumn("CustomerKey", F.coalesce("kept_CustomerKey", "CustomerKey"))
+            write_clustered_fact(S.conform(moved, S.FACT_SCHEMA), f"{folder}/facts")
+            written = self.spark.read.schema(S.FACT_SCHEMA).parquet(f"{folder}/facts")
+            before, after = (df.agg(F.count("*"), F.sum("Sales")).first() for df in (lines, written))
+            if before != after:
+                raise CheckFailed(f"folding customers changed the fact's lines and sales from {tuple(before)} to {tuple(after)}")
+            facts.append(f"{folder}/facts")
+        self._commit_mended(replace(star, customers=star.customers.join(moves, "CustomerKey", "left_anti")), facts, folder)
+
     def restate(self, corrections: DataFrame) -> Entry | None:
         """Give stored fact lines the values of ``corrections``, which has FACT_KEY, the measures and BatchID.
 
@@ -419,9 +468,7 @@ class StarStore:
         if not files:
             return None
 
-        own = {s: s[len(self.root):] + "/" for s in current.facts if s.startswith(self.root + "/")}
-        elsewhere = any(not any(part in file for part in own.values()) for file in files)
-        touched = [s for s in current.facts if (any(own[s] in file for file in files) if s in own else elsewhere)]
+        touched = self._segments_of(files, current)
         lines = self.fact_lines(touched).drop("_file")
         values = changes.select(*S.FACT_KEY, F.lit(True).alias("_changed"), *["new_" + m for m in S.FACT_MEASURES]).distinct()
         restated = lines.join(values, S.FACT_KEY, "left").withColumns(
