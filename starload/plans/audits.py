@@ -38,32 +38,37 @@ def restate_facts(store: StarStore, feed: DataFrame) -> DataFrame:
     return store.read().facts
 
 
-def customer_history(store: StarStore) -> DataFrame:
-    """Every version of each customer's attributes, with the batches that began and ended it.
+def dimension_changes(store: StarStore, name: str) -> DataFrame:
+    """The rows that each version of ``customers`` or ``products`` added or changed, with BatchID, in order of ``_load`` and BatchID.
 
     Batches loaded together left the rows that they changed. A batch loaded alone left
     whole dimensions; its changes are the rows that the dimension before it doesn't have.
     So did jobs that mend the star, whose versions have no batch.
     """
-    spark, layers, together, before = store.spark, [], {}, None
+    spark, schema, layers, together, before = store.spark, S.STAR_SCHEMAS[name], [], {}, None
     for e in store.entries():
         if e.status == STATUS_BASE:
-            layers.append((0, store.read(e).customers.withColumn("BatchID", F.lit(None).cast("int"))))
+            layers.append((0, getattr(store.read(e), name).withColumn("BatchID", F.lit(None).cast("int"))))
         elif e.status == STATUS_LOADED and e.part is not None:
             folder = e.staging.rsplit("/", 1)[0]
             together[folder] = together.get(folder, (e.version, 0))[0], e.part
         elif e.status in (STATUS_LOADED, STATUS_MENDED):
-            changed = store.read(e).customers
+            changed = getattr(store.read(e), name)
             if before is not None:
-                changed = changed.exceptAll(store.read(before).customers)
+                changed = changed.exceptAll(getattr(store.read(before), name))
             layers.append((e.version, changed.withColumn("BatchID", F.lit(e.batch_id).cast("int"))))
         before = e if e.status in (STATUS_BASE, STATUS_LOADED, STATUS_MENDED) else before
-    layers += [(first, store.read_through(f"{folder}/customer_changes", S.CUSTOMER_SCHEMA, last)) for folder, (first, last) in together.items()]
-    rows = spark.createDataFrame([], S.with_batch(S.CUSTOMER_SCHEMA)).withColumn("_load", F.lit(0))
+    layers += [(first, store.read_through(f"{folder}/{name[:-1]}_changes", schema, last)) for folder, (first, last) in together.items()]
+    rows = spark.createDataFrame([], S.with_batch(schema)).withColumn("_load", F.lit(0))
     for version, changed in layers:
         rows = rows.unionByName(changed.withColumn("_load", F.lit(version)))
+    return rows
+
+
+def customer_history(store: StarStore) -> DataFrame:
+    """Every version of each customer's attributes, with the batches that began and ended it."""
     in_order = Window.partitionBy("CustomerKey").orderBy("_load", F.col("BatchID").asc_nulls_first())
-    return rows.select("CustomerKey", F.row_number().over(in_order).alias("version"), "CustomerID", *S.CUSTOMER_ATTRS,
+    return dimension_changes(store, "customers").select("CustomerKey", F.row_number().over(in_order).alias("version"), "CustomerID", *S.CUSTOMER_ATTRS,
                        F.col("BatchID").alias("from_batch"), F.lead("BatchID").over(in_order).alias("to_batch"))
 
 

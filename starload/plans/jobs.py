@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starload import schemas as S
 from starload.functions.dates import date_key
 from starload.operators import cleaning, dimensions, facts, monitoring, quality, reports
-from starload.plans import audits, etl, mending
+from starload.plans import audits, dashboard, etl, mending
 from starload.session import new_work_dir
 from starload.sources import csv_lines, store as store_mod, tables
 
@@ -648,6 +648,11 @@ def rejected_batches(spark: SparkSession, folder: str, out_dir: str | None = Non
     return _all_batches_loaded(spark, folder, out_dir).failed_checks()
 
 
+def dashboard_refresh(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load every batch and keep the stored sales and profit table current; returns it with each row's last batch."""
+    return dashboard.refresh_dashboard(_all_batches_loaded(spark, folder, out_dir))
+
+
 def backfill_missed_orders(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Load every batch, then the orders that the calendar kept out; returns the fact lines that this adds."""
     return mending.backfill_missed_orders(_all_batches_loaded(spark, folder, out_dir))

@@ -610,6 +610,24 @@ loaded AS (SELECT {FACT_COLS} FROM star_facts
 INCREMENTAL_BATCH_LOAD_SQL = _with(FEED_CTES, _SEQ_CTES, _LOADED_CTES) + f"\nSELECT {FACT_COLS} FROM loaded"
 
 # Work on the star after all batches.
+DASHBOARD_REFRESH_SQL = _with(FEED_CTES, _SEQ_CTES, _LOADED_CTES, f"""
+steps AS (SELECT b, row_number() OVER (ORDER BY b) AS n FROM (SELECT BatchID AS b FROM batch_ok WHERE ok UNION ALL SELECT 0)),
+lines AS (SELECT *, 0 AS since FROM star_facts UNION ALL BY NAME
+          SELECT {FACT_COLS}, BatchID AS since FROM firsts
+          WHERE (OrderID, ProductKey) NOT IN (SELECT (OrderID, ProductKey) FROM star_facts)),
+variants AS (SELECT ProductKey, {', '.join(PROD_ATTRS)}, 0 AS b FROM star_products
+             UNION ALL SELECT ProductKey, {', '.join(PROD_ATTRS)}, BatchID FROM fv_b JOIN keys_p USING (ProductID)),
+kinds AS (SELECT ProductKey, Category, b AS since, lead(b) OVER (PARTITION BY ProductKey ORDER BY b) AS until FROM (
+  SELECT *, [{', '.join(f"coalesce({a}, '')" for a in PROD_ATTRS)}] AS v FROM variants
+  QUALIFY lag(v) OVER (PARTITION BY ProductKey ORDER BY b) IS DISTINCT FROM v)),
+tables AS (SELECT b, n, Year, Quarter, Month, MonthName, Category, {MEASURES}
+           FROM steps JOIN lines l ON l.since <= b JOIN kinds k ON k.ProductKey = l.ProductKey AND k.since <= b AND coalesce(k.until > b, true)
+           JOIN cal ON DateKEY = OrderDateKey GROUP BY ALL),
+marked AS (SELECT *, lag((n + 1, total_sales, total_profit, total_quantity, order_count)) OVER (PARTITION BY Year, Month, Category ORDER BY n)
+                     IS DISTINCT FROM (n, total_sales, total_profit, total_quantity, order_count) AS changed FROM tables)""") + """
+SELECT Year, Quarter, Month, MonthName, Category, total_sales, total_profit, total_quantity, order_count, profit_margin, last_batch
+FROM marked JOIN (SELECT Year, Month, Category AS c, nullif(max(b) FILTER (changed), 0) AS last_batch FROM marked GROUP BY ALL) m USING (Year, Month)
+WHERE Category IS NOT DISTINCT FROM c AND n = (SELECT max(n) FROM steps)"""
 BACKFILL_MISSED_ORDERS_SQL = _with(FEED_CTES, _SEQ_CTES, _LOADED_CTES) + f"""
 SELECT {FACT_COLS} FROM (
   SELECT *, CAST(strftime(OrderDate, '%Y%m%d') AS INTEGER) AS OrderDateKey
@@ -782,6 +800,7 @@ REFERENCE_SQL = {
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
     "misread_dates": MISREAD_DATES_SQL,
     "incremental_batch_load": INCREMENTAL_BATCH_LOAD_SQL,
+    "dashboard_refresh": DASHBOARD_REFRESH_SQL,
     "backfill_missed_orders": BACKFILL_MISSED_ORDERS_SQL,
     "repair_rejects": REPAIR_REJECTS_SQL,
     "unify_customers": UNIFY_CUSTOMERS_SQL,

@@ -44,6 +44,7 @@ STATUS_REJECTED = "rejected"
 STATUS_STAGED = "staged"
 STATUS_RESTATED = "restated"
 STATUS_MENDED = "mended"
+STATUS_REPORTED = "reported"
 # Entries that hold a star.
 STAR_STATUSES = (STATUS_BASE, STATUS_LOADED, STATUS_RESTATED, STATUS_MENDED)
 
@@ -168,6 +169,9 @@ class Entry:
     failed: list[dict] = field(default_factory=list)
     # Old and new values of restated fact lines.
     restated: str | None = None
+    # The rows of the dashboard table, and the last version of the star that they cover.
+    dashboard: str | None = None
+    covers: int | None = None
 
 
 class StarStore:
@@ -488,6 +492,14 @@ class StarStore:
         paths = [e.restated for e in self.entries() if e.restated]
         return self.spark.read.parquet(*paths).drop("_file") if paths else None
 
+    def commit_dashboard(self, rows: DataFrame, covers: int) -> Entry:
+        """Store the rows of the dashboard table up to a version of the star."""
+        path = f"{self.new_folder()}/dashboard"
+        write_table(rows, path)
+        entry = Entry(self._next_version(), None, STATUS_REPORTED, dashboard=path, covers=covers)
+        self._append(entry)
+        return entry
+
     def failed_checks(self) -> DataFrame:
         """The columns that made each rejected delivery batch fail, from the commit log."""
         rows = [(e.batch_id, f["column_name"], f["null_count"], f["too_long"]) for e in self.entries() if e.batch_id is not None for f in e.failed]
