@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors in a block, and queries that are sent to it together.
-BLOCK, QUERIES = 4096, 256
+#: Vectors in a block, and queries that are compared with it together.
+BLOCK, QUERIES = 8192, 256
 
 
 class SortedLists:
@@ -62,21 +62,25 @@ class SortedLists:
             yield self.ids[left[first]], scores[first].astype(np.int64)
 
 
-def _packed(rows: DataFrame, blocks: int, name: str) -> DataFrame:
-    """One row for each block, with its ids and vectors."""
-    return (rows.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias(name))
-            .agg(F.collect_list(F.struct("id", "vector")).alias(f"{name}_rows")))
-
-
-def _table(rows: pa.Scalar, width: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors of a packed block; shorter vectors are filled with zeros."""
-    ids, vectors = rows.values.field("id").to_numpy(), rows.values.field("vector")
+def _table(rows: list[pa.RecordBatch], width: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of some rows; shorter vectors are filled with zeros."""
+    table = pa.Table.from_batches(rows)
+    ids, vectors = table["id"].to_numpy(), table["vector"].combine_chunks()
     sizes = vectors.value_lengths().to_numpy()
-    out = np.zeros((len(ids), max(width or 0, int(sizes.max()))), dtype=np.int64)
+    out = np.zeros((len(ids), max(width, int(sizes.max()))), dtype=np.int64)
     out[np.arange(out.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy()
     return ids, out
 
 
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
+    """The batch cut where the block changes or its queries begin: block, whether these are queries, and rows."""
+    blocks, asks = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("block", "asks"))
+    edges = np.flatnonzero((blocks[1:] != blocks[:-1]) | (asks[1:] != asks[:-1])) + 1
+    for start, stop in zip([0, *edges], [*edges, len(blocks)]):
+        if start < stop:
+            yield int(blocks[start]), bool(asks[start]), batch.slice(start, stop - start)
+
+
 def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     """The k vectors with the largest inner product for each query.
 
@@ -87,30 +91,39 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     one with the smallest vector counts. A shorter vector counts as if it ended
     in zeros. Products of components must stay below 2 ** 53 in sum.
 
-    Queries and vectors are dealt into blocks by a hash of the id, and every
-    block of queries meets every block of vectors.
+    Vectors are dealt into blocks by a hash of the id, and every query goes to
+    every block. A task reads the vectors of a block once and then its queries
+    row by row, so it holds one block and a few queries, however many there are.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, lists = None, None
+        block, held, lists = None, [], None
         for batch in batches:
-            for number, vectors, asked in zip(batch.column("block").to_pylist(), batch.column("block_rows"), batch.column("part_rows")):
+            for number, asks, part in _runs(batch):
                 if number != block:
-                    block, lists = number, SortedLists(*_table(vectors))
-                ids, table = _table(asked, lists.vectors.shape[1])
-                found = [*lists.best(table[:, : lists.vectors.shape[1]].astype(np.float64), k, ids)]
-                sizes = [len(x) for x, _ in found]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(ids, sizes)), pa.array(np.concatenate([x for x, _ in found])), pa.array(np.concatenate([s for _, s in found]))],
-                    ["query_id", "id", "score"])
+                    block, held, lists = number, [], None
+                if not asks:
+                    held.append(part)
+                    continue
+                if held:
+                    lists, held = SortedLists(*_table(held)), []
+                for start in range(0, len(part) if lists else 0, QUERIES):
+                    width = lists.vectors.shape[1]
+                    ids, table = _table([part.slice(start, QUERIES)], width)
+                    found = [*lists.best(table[:, :width].astype(np.float64), k, ids)]
+                    sizes = [len(x) for x, _ in found]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.repeat(ids, sizes)), pa.array(np.concatenate([x for x, _ in found])), pa.array(np.concatenate([s for _, s in found]))],
+                        ["query_id", "id", "score"])
 
     def usable(df: DataFrame) -> DataFrame:
         whole = df.where("id is not null and vector is not null").where(~F.exists("vector", lambda x: x.isNull()))
         return whole.groupBy("id").agg(F.min("vector").alias("vector"))
 
     queries, vectors = usable(queries), usable(vectors)
-    blocks, parts = -(-vectors.count() // BLOCK) or 1, -(-queries.count() // QUERIES) or 1
-    asked = _packed(queries, parts, "part").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    pairs = _packed(vectors, blocks, "block").join(asked, "block")
-    found = pairs.select("block", "block_rows", "part_rows").mapInArrow(rows, "query_id long, id long, score long")
+    blocks = -(-vectors.count() // BLOCK) or 1
+    dealt = vectors.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("asks"), "id", "vector")
+    asked = queries.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("asks"), "id", "vector")
+    pairs = dealt.unionByName(asked).repartition(blocks, "block").sortWithinPartitions("block", "asks")
+    found = pairs.mapInArrow(rows, "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -165,6 +165,18 @@ def test_top_k_equals_brute_force(spark):
     assert topk.top_k(vectors.limit(0), vectors, 5).isEmpty() and topk.top_k(few, vectors.limit(0), 5).isEmpty()
 
 
+def test_top_k_over_several_blocks_holds_one_vector_a_row(spark, monkeypatch):
+    monkeypatch.setattr(topk, "BLOCK", 40)
+    monkeypatch.setattr(topk, "QUERIES", 3)
+    table = np.random.default_rng(2).integers(-9, 9, (200, 5))
+    vectors = spark.createDataFrame([(i, [int(x) for x in v]) for i, v in enumerate(table)], "id long, vector array<long>")
+    found = topk.top_k(vectors.where("id % 10 = 0"), vectors, 4)
+    want = {(q, rank, i, -score) for q in range(0, 200, 10)
+            for rank, (score, i) in enumerate(sorted((-int(table[q] @ table[i]), i) for i in range(200) if i != q)[:4], 1)}
+    assert {tuple(r) for r in found.collect()} == want
+    assert "collect_list" not in found._jdf.queryExecution().toString()
+
+
 def test_toxicity_on_held_out_texts(spark):
     draw, rows, labels = random.Random(2), [], []
     for i in range(1500):
