@@ -20,8 +20,15 @@ REASONS = [cleaning.REASON_MISSING_KEYS, cleaning.REASON_BAD_DATES, cleaning.REA
 
 
 def repeated_raw_rows(feed: DataFrame) -> DataFrame:
-    """Row contents that occur more than once, all columns compared, NULL equal NULL."""
-    return (feed.groupBy(*feed.columns).count().filter(F.col("count") > 1)
+    """Row contents that occur more than once, all columns compared, NULL equal NULL.
+
+    Rows are compared by a SHA-256 digest of all columns, so only digests are
+    exchanged. Each value goes into it after its length, NULL as a dash.
+    """
+    texts = [F.col(c).cast("string") for c in feed.columns]
+    content = F.concat(*[F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts])
+    digests = feed.select("RawID", "BatchID", F.unhex(F.sha2(content, 256)).alias("_digest"))
+    return (digests.repartition("_digest").groupBy("RawID", "BatchID", "_digest").count().filter(F.col("count") > 1)
             .select("RawID", "BatchID", F.col("count").alias("copies")))
 
 

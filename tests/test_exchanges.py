@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from starload import schemas as S
-from starload.operators import cleaning
+from starload.operators import cleaning, monitoring
 from starload.sources import tables
 
 # order lines made up for the test
@@ -34,3 +34,9 @@ def test_lines_are_ranked_after_the_exchange(feed):
     assert sorted((r.BatchID, r.OrderID, r.Quantity) for r in typed.collect()) == [(1, "O-1", 1), (1, "O-2", 1), (2, "O-1", 3)]
     in_parts = cleaning.raw_to_typed_rows(feed, by=("BatchID",), parts=3)
     assert in_parts.columns == ["BatchID", *S.TYPED_FIELDS] and in_parts.exceptAll(typed).isEmpty() and typed.exceptAll(in_parts).isEmpty()
+
+
+def test_repeated_rows_are_counted_after_the_exchange(feed):
+    found = monitoring.repeated_raw_rows(feed)
+    assert "Aggregate" not in before_exchange(found)
+    assert [tuple(r) for r in found.collect()] == [("1", 1, 2)]
