@@ -8,7 +8,7 @@ unpivoted, not from one scan per reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload import schemas as S
@@ -35,15 +35,17 @@ def repeated_raw_rows(feed: DataFrame) -> DataFrame:
 def cross_batch_duplicates(feed: DataFrame) -> DataFrame:
     """Order lines (trimmed OrderID, ProductID) delivered in two or more batches.
 
-    Rows are first counted per (line, batch, quantity text), which collapses
-    repeats before the line-level aggregation.
+    Rows are dealt out by line and counted per (line, batch, quantity text). Only
+    lines of several batches go on to the distinct counts, which copy each row.
     """
     oid, pid = text.trim_spaces(F.col("OrderID")), text.trim_spaces(F.col("ProductID"))
+    line = Window.partitionBy("OrderID", "ProductID")
     per = (feed.filter(oid.isNotNull() & pid.isNotNull())
-           .groupBy(oid.alias("OrderID"), pid.alias("ProductID"), "BatchID",
-                    text.trim_spaces(F.col("Quantity")).alias("Quantity"))
-           .count())
-    return (per.groupBy("OrderID", "ProductID").agg(
+           .select(oid.alias("OrderID"), pid.alias("ProductID"), "BatchID", text.trim_spaces(F.col("Quantity")).alias("Quantity"))
+           .repartition("OrderID", "ProductID")
+           .groupBy("OrderID", "ProductID", "BatchID", "Quantity").count())
+    several = per.withColumn("_several", F.min("BatchID").over(line) < F.max("BatchID").over(line)).filter("_several")
+    return (several.groupBy("OrderID", "ProductID").agg(
         F.count_distinct("BatchID").alias("batch_count"),
         F.min("BatchID").alias("first_batch"),
         F.max("BatchID").alias("last_batch"),

@@ -40,3 +40,9 @@ def test_repeated_rows_are_counted_after_the_exchange(feed):
     found = monitoring.repeated_raw_rows(feed)
     assert "Aggregate" not in before_exchange(found)
     assert [tuple(r) for r in found.collect()] == [("1", 1, 2)]
+
+
+def test_lines_of_several_batches_are_counted_after_the_exchange(feed):
+    found = monitoring.cross_batch_duplicates(feed)
+    assert "Aggregate" not in before_exchange(found)
+    assert [tuple(r) for r in found.collect()] == [("O-1", "P-1", 2, 1, 2, 3, 2)]
