@@ -1,11 +1,10 @@
 """Structured Streaming loads of the order feed.
 
 The feed is read as a stream of Parquet files. The typed ingest keeps no state
-between micro-batches: each writes its best version of every order line (trimmed
-OrderID, ProductID), as a struct whose leading fields encode the load's ranking
-(latest OrderDate, then RawID as a number, then the cleaned columns, NULLs
-last). A reader takes the minimum over all micro-batches, so the result does not
-depend on how arrivals are grouped, and late lines simply join the comparison.
+between micro-batches: each writes its cleaned lines as they are. A reader takes
+the best version of every order line (trimmed OrderID, ProductID) over all
+micro-batches, ranked as in a batch load, so the result does not depend on how
+arrivals are grouped, and late lines simply join the comparison.
 
 Each epoch writes its own folder, overwritten if the epoch is replayed after a
 failure; together with the query checkpoint this gives exactly-once results
@@ -18,7 +17,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,32 +43,12 @@ def read_feed_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
-def _rank_fields() -> list[Column]:
-    """Struct fields that order versions best-first under ``min``."""
-    od = F.col("OrderDate")
-    rid = cleaning.raw_id_number(F.col("RawID"))
-    fields = [od.isNull().alias("_od_null"), (-F.unix_date(od)).alias("_od_neg"),
-              rid.isNull().alias("_rid_null"), rid.alias("_rid_num")]
-    for c in S.TYPED_FIELDS:
-        fields += [F.col(c).isNull().alias(f"_n_{c}"), F.col(c).alias(c)]
-    return [*fields, F.col("RawID").alias("RawID"), F.col("BatchID").alias("BatchID")]
-
-
-def best_versions(cleaned: DataFrame) -> DataFrame:
-    """Per trimmed (OrderID, ProductID), the best-ranked cleaned version.
-
-    The minimum is associative, so versions that are already the best of a part
-    can be reduced again.
-    """
-    keyed = cleaned.select(F.col("OrderID").alias("_oid"), F.col("ProductID").alias("_pid"),
-                           F.struct(*_rank_fields()).alias("_best"))
-    return keyed.groupBy("_oid", "_pid").agg(F.min("_best").alias("_best"))
-
-
-def unpack_best(df: DataFrame) -> DataFrame:
-    """RawID, BatchID and the typed columns of a ``_best`` struct."""
-    return df.select(F.col("_best.RawID").alias("RawID"), F.col("_best.BatchID").alias("BatchID"),
-                     *[F.col(f"_best.{c}").alias(c) for c in S.TYPED_FIELDS])
+def best_versions(spark: SparkSession, root: str, of: DataFrame | None = None) -> DataFrame:
+    """Per trimmed (OrderID, ProductID), the best-ranked version that arrived; with ``of``, only for its lines."""
+    versions = spark.read.parquet(f"{root}/versions").filter(cleaning.has_line_key())
+    if of is not None:
+        versions = versions.join(of, S.LINE_KEY, "left_semi")
+    return cleaning.dedup_latest(versions, ties=("BatchID",))
 
 
 class ChangelogSink:
@@ -108,12 +87,12 @@ def start_ingest(raw_stream: DataFrame, root: str, available_now: bool = True) -
     queries go on until they are stopped.
     """
     cleaned = cleaning.clean_feed(raw_stream, keep=("RawID", "BatchID"))
-    sink = ChangelogSink(f"{root}/best")
+    sink = ChangelogSink(f"{root}/versions")
     failing = cleaned.filter(cleaning.valid_condition() & ~quality.passes_checks())
     writers = {
         "errors": quality.error_log(raw_stream).writeStream.format("parquet").option("path", f"{root}/errors"),
         "quarantine": failing.writeStream.format("parquet").option("path", f"{root}/quarantine"),
-        "ingest": cleaned.writeStream.foreachBatch(lambda batch, epoch: sink(best_versions(batch), epoch)),
+        "ingest": cleaned.writeStream.foreachBatch(sink),
     }
     queries = []
     for name, writer in writers.items():
@@ -124,10 +103,9 @@ def start_ingest(raw_stream: DataFrame, root: str, available_now: bool = True) -
 
 def ingest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Current result of the ingest stream: valid winners that pass the checks."""
-    if not path_exists(spark, f"{root}/best"):
+    if not path_exists(spark, f"{root}/versions"):
         return spark.createDataFrame([], S.TYPED_SCHEMA)
-    best = spark.read.parquet(f"{root}/best").groupBy("_oid", "_pid").agg(F.min("_best").alias("_best"))
-    return unpack_best(best).filter(cleaning.valid_condition() & quality.passes_checks()).select(*S.TYPED_FIELDS)
+    return best_versions(spark, root).filter(cleaning.valid_condition() & quality.passes_checks()).select(*S.TYPED_FIELDS)
 
 
 def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -136,10 +114,8 @@ def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
     The quarantine table keeps every version that ever failed. Its lines are looked up
     among the best versions, so one that a better version has replaced is no longer listed.
     """
-    held = spark.read.schema("OrderID string, ProductID string").parquet(f"{root}/quarantine").select(
-        F.col("OrderID").alias("_oid"), F.col("ProductID").alias("_pid"))
-    best = spark.read.parquet(f"{root}/best").join(held, ["_oid", "_pid"], "left_semi").groupBy("_oid", "_pid").agg(F.min("_best").alias("_best"))
-    return unpack_best(best).filter(cleaning.valid_condition() & ~quality.passes_checks()).select(
+    held = spark.read.schema("OrderID string, ProductID string").parquet(f"{root}/quarantine")
+    return best_versions(spark, root, of=held).filter(cleaning.valid_condition() & ~quality.passes_checks()).select(
         "RawID", "BatchID", *S.TYPED_FIELDS, quality.failing_columns().alias("failed_columns"))
 
 

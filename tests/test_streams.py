@@ -23,6 +23,7 @@ def test_ingest_in_small_steps_with_a_restart_and_a_quarantined_row(spark, tmp_p
     feed.where("BatchID % 2 = 1").repartition(2).write.mode("append").parquet(source)
     found = run_ingest(spark, source, root, max_files_per_trigger=1)
 
+    assert spark.read.parquet(f"{root}/versions").count() == feed.count() + nameless.count()
     whole = cleaning.raw_to_typed_rows(feed)
     passing = whole.where("ShipMode is not null and CustomerName is not null and ProductName is not null")
     assert found.count() > 0 and found.exceptAll(passing).isEmpty()
