@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starload import schemas as S
 from starload.operators import cleaning, quality
 from starload.plans import etl
-from starload.session import new_work_dir
+from starload.session import new_work_dir, sized_for
 from starload.sources import tables
 from starload.sources.store import StarStore, path_exists, read_small_files
 
@@ -45,10 +45,12 @@ def read_feed_stream(spark: SparkSession, path: str,
 
 def best_versions(spark: SparkSession, root: str, of: DataFrame | None = None) -> DataFrame:
     """Per trimmed (OrderID, ProductID), the best-ranked version that arrived; with ``of``, only for its lines."""
-    versions = spark.read.parquet(f"{root}/versions").filter(cleaning.has_line_key())
+    stored = spark.read.parquet(f"{root}/versions")
+    versions = stored.filter(cleaning.has_line_key())
     if of is not None:
-        versions = versions.join(of, S.LINE_KEY, "left_semi")
-    return cleaning.dedup_latest(versions, ties=("BatchID",))
+        line = F.xxhash64(*S.LINE_KEY)
+        versions = cleaning.with_marks(versions, line, cleaning.marks_of(of.select(line.alias("_line")))).join(of, S.LINE_KEY, "left_semi")
+    return cleaning.dedup_latest(versions, ties=("BatchID",), lines=stored.count())
 
 
 class ChangelogSink:
@@ -196,13 +198,15 @@ class StarAppender:
         last = self.store.last_epoch(stream)
         if last is not None and epoch_id <= last:
             return
-        typed = etl.materialize(cleaning.raw_to_typed_rows(raw).filter(quality.passes_checks()))
-        previous = self.store.current()
-        result = etl.load_star(raw.sparkSession, typed, self.store.read(previous),
-                               materialized=True, check=False)
-        self.store.commit_load(None, result.star, result.new_facts, previous, staging=typed,
-                               verify=etl.check_load, stream=stream, epoch=epoch_id,
-                               write_dates=previous is None or previous.dates is None)
+        lines = raw.count()
+        with sized_for(lines, raw.sparkSession, self.store.spark):
+            typed = etl.materialize(cleaning.raw_to_typed_rows(raw, lines=lines).filter(quality.passes_checks()))
+            previous = self.store.current()
+            result = etl.load_star(raw.sparkSession, typed, self.store.read(previous),
+                                   materialized=True, check=False)
+            self.store.commit_load(None, result.star, result.new_facts, previous, staging=typed,
+                                   verify=etl.check_load, stream=stream, epoch=epoch_id,
+                                   write_dates=previous is None or previous.dates is None)
 
 
 def stream_fact_append(spark: SparkSession, folder: str, out_dir: str | None = None,
