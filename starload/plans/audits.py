@@ -11,7 +11,7 @@ from starload import schemas as S
 from starload.functions.dates import date_key
 from starload.operators import cleaning, quality
 from starload.plans.etl import materialize
-from starload.sources.store import STATUS_BASE, STATUS_LOADED, STATUS_MENDED, STATUS_REJECTED, StarStore
+from starload.sources.store import STATUS_BASE, STATUS_LOADED, STATUS_MENDED, STATUS_REJECTED, StarStore, sized_by_fact
 
 
 def in_calendar(date: Column) -> Column:
@@ -32,6 +32,7 @@ def latest_values(feed: DataFrame, products: DataFrame) -> DataFrame:
     return latest.join(products.select("ProductID", "ProductKey").distinct(), "ProductID").select(*S.FACT_KEY, "_row.*")
 
 
+@sized_by_fact
 def restate_facts(store: StarStore, feed: DataFrame) -> DataFrame:
     """Bring the stored fact up to date with corrections that the insert-only load ignored; returns it."""
     store.restate(latest_values(feed, store.read().products))
@@ -72,6 +73,7 @@ def customer_history(store: StarStore) -> DataFrame:
                        F.col("BatchID").alias("from_batch"), F.lead("BatchID").over(in_order).alias("to_batch"))
 
 
+@sized_by_fact
 def reconcile_load(store: StarStore, feed: DataFrame) -> DataFrame:
     """Per loaded or rejected batch, what became of its typed lines, with the sales involved.
 
