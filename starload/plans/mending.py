@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload import schemas as S
+from starload.functions import text
 from starload.operators import cleaning, dimensions, facts, quality
 from starload.plans.audits import in_calendar
 from starload.plans.etl import check_load, materialize
-from starload.sources.store import STATUS_LOADED, StarStore
+from starload.sources.store import STATUS_LOADED, StarStore, sized_by_fact
 
 # The letters that are read alike in CustomerIDs.
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -25,6 +26,7 @@ def of_loaded_batches(store: StarStore, lines: DataFrame) -> DataFrame:
     return lines.where(F.col("BatchID").isin(loaded))
 
 
+@sized_by_fact
 def backfill_missed_orders(store: StarStore) -> DataFrame:
     """Add the typed lines of loaded batches that lie outside the default calendar; returns the new fact lines.
 
@@ -50,17 +52,23 @@ def backfill_missed_orders(store: StarStore) -> DataFrame:
     return store.extend(mended, new)
 
 
+@sized_by_fact
 def repair_rejects(store: StarStore, feed: DataFrame) -> DataFrame:
     """Add lines of loaded batches whose dates and numbers a more tolerant reading gives; returns these lines.
 
     Lines outside the default calendar or against the load checks are left out
     singly. Customers and products that the star lacks are added, stored ones stay
-    as they are. Of several batches with one line, the first counts.
+    as they are. Of several batches with one line, the first counts. Only lines whose
+    keys the fact may lack are read again, with all their versions.
     """
     spark, star = store.spark, store.read()
-    typed = cleaning.raw_to_typed_rows(of_loaded_batches(store, feed), by=("BatchID",), tolerant=True)
-    usable = typed.where(in_calendar(F.col("OrderDate")) & quality.passes_checks())
     stored = star.facts.select(*S.FACT_KEY).join(star.products.select("ProductKey", "ProductID"), "ProductKey").select(*S.LINE_KEY)
+    raw = of_loaded_batches(store, feed)
+    keys = [text.trim_spaces(F.col(c)).alias(c) for c in S.LINE_KEY]
+    lacking = raw.select(*keys).where(cleaning.has_line_key()).join(stored, S.LINE_KEY, "left_anti")
+    lacking = cleaning.with_marks(raw, F.xxhash64(*keys), cleaning.marks_of(lacking.select(F.xxhash64(*S.LINE_KEY).alias("_line"))))
+    typed = cleaning.raw_to_typed_rows(lacking, by=("BatchID",), tolerant=True, lines=raw.count())
+    usable = typed.where(in_calendar(F.col("OrderDate")) & quality.passes_checks())
     values = [c for c in usable.columns if c not in S.LINE_KEY]
     lines = materialize(
         usable.join(stored, S.LINE_KEY, "left_anti").groupBy(*S.LINE_KEY)
@@ -76,6 +84,7 @@ def repair_rejects(store: StarStore, feed: DataFrame) -> DataFrame:
     return lines.select("BatchID", *S.LINE_KEY, "CustomerID", "OrderDate", "Sales", "Quantity", "Discount", "Profit")
 
 
+@sized_by_fact
 def unify_customers(store: StarStore) -> DataFrame:
     """Fold customers whose IDs differ only in the case of A to Z into the one with the smallest key.
 

@@ -7,7 +7,7 @@ import pytest
 from conftest import data_dir
 from starload import schemas as S, session
 from starload.operators import cleaning
-from starload.plans import audits, etl
+from starload.plans import audits, etl, mending
 from starload.sources import tables
 from starload.streaming import feed_stream
 
@@ -44,7 +44,7 @@ def test_tasks_that_rank_lines_grow_with_the_input(spark, large):
     assert lines > 8 * 150 and cleaning.dedup_latest(cleaned).rdd.getNumPartitions() == -(-lines // 150)
 
 
-def test_a_large_load_equals_a_small_one(spark, large, tmp_path):
+def test_a_large_load_equals_a_small_one(spark, large, monkeypatch, tmp_path):
     folder = data_dir("sf0.001")
     feed = tables.read_feed(spark, folder)
     small = etl.incremental_batch_load(etl.store_on_star_folder(spark, f"{tmp_path}/small", folder), feed)
@@ -58,6 +58,9 @@ def test_a_large_load_equals_a_small_one(spark, large, tmp_path):
         assert same(big.of_all_batches(table, schema), small.of_all_batches(table, schema)), table
     assert same(big.read_staging(), small.read_staging())
     assert same(audits.reconcile_load(big, feed), traced)
+    repaired = mending.repair_rejects(big, feed)
+    monkeypatch.undo()
+    assert repaired.count() > 0 and same(repaired, mending.repair_rejects(small, feed))
     assert settings == [spark.conf.get(name) for name in ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes")]
 
 
