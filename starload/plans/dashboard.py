@@ -19,7 +19,7 @@ from starload.operators import dimensions, reports
 from starload.operators.facts import calendar_for_join
 from starload.plans.audits import dimension_changes
 from starload.plans.etl import materialize
-from starload.sources.store import STAR_STATUSES, STATUS_LOADED, Entry, StarStore, empty_star
+from starload.sources.store import STAR_STATUSES, STATUS_LOADED, Entry, StarStore, empty_star, sized_by_fact
 
 ROW = ["Year", "Quarter", "Month", "MonthName", "Category"]
 FIGURES = {"total_sales": "decimal(20,2)", "total_profit": "decimal(20,2)", "total_quantity": "bigint", "order_count": "bigint"}
@@ -43,6 +43,7 @@ def read_dashboard(store: StarStore, version: int | None = None) -> DataFrame |
     return table.select(*ROW, *FIGURES, margin.alias("profit_margin"), "last_batch")
 
 
+@sized_by_fact
 def refresh_dashboard(store: StarStore) -> DataFrame | None:
     """Bring the stored table up to date with all versions of the star since the last refresh; returns it.
 
