@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from urllib.parse import unquote, urlparse
+
 import pytest
 
 from conftest import data_dir
@@ -71,3 +74,12 @@ def test_a_large_stream_equals_a_small_one(spark, large, tmp_path):
     large()
     for i, job in enumerate(jobs):
         assert same(job(spark, folder, f"{tmp_path}/big{i}"), small[i]), job.__name__
+
+
+def test_rows_kept_for_reuse_are_small_and_read_by_column(spark):
+    typed = cleaning.raw_to_typed_rows(tables.read_feed(spark, data_dir("sf0.01")))
+    kept = etl.materialize(typed)
+    assert same(kept, typed)
+    files = [unquote(urlparse(name).path) for name in kept.inputFiles()]
+    assert files and sum(os.path.getsize(name) for name in files) < 100 * kept.count()
+    assert "ReadSchema: struct<City:string>" in kept.select("City")._jdf.queryExecution().executedPlan().toString()
