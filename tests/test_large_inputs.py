@@ -6,10 +6,11 @@ import os
 from urllib.parse import unquote, urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from starload import schemas as S, session
-from starload.operators import cleaning
+from starload.operators import cleaning, facts
 from starload.plans import audits, etl, mending
 from starload.sources import tables
 from starload.streaming import feed_stream
@@ -67,6 +68,21 @@ def test_a_large_load_equals_a_small_one(spark, large, monkeypatch, tmp_path):
     assert settings == [spark.conf.get(name) for name in ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes")]
 
 
+def test_only_lines_that_may_be_known_are_exchanged_to_find_new_ones(spark, large):
+    # fact lines made up for the test: the first two are stored or come twice, the third is new
+    def lines(*rows):
+        return S.conform(spark.createDataFrame(rows, "BatchID int, OrderID string, ProductKey bigint, Quantity int").select(
+            "*", *[F.lit(1).alias(c) for c in S.FACT_FIELDS if c not in ("OrderID", "ProductKey", "Quantity")]), S.with_batch(S.FACT_SCHEMA))
+    stored = lines((0, "O-1", 1, 1), (0, "O-0", 1, 1)).drop("BatchID")
+    resolved = lines((1, "O-1", 1, 5), (3, "O-2", 1, 6), (2, "O-2", 1, 7), (3, "O-3", 1, 8), (3, "O-3", 2, 9))
+    large()
+    new = facts.new_of_batches(stored, resolved, resolved, 5)
+    assert sorted((r.BatchID, r.OrderID, r.ProductKey, r.Quantity) for r in new.collect()) == [(2, "O-2", 1, 7), (3, "O-3", 1, 8), (3, "O-3", 2, 9)]
+    # one side looks for known lines, the other keeps its rows where they are
+    kept, known = (part.toString() for part in (new._jdf.queryExecution().optimizedPlan().children().apply(i) for i in (0, 1)))
+    assert "min_by" not in kept.split("Join LeftAnti")[0] and "Join LeftSemi" in known and "min_by" in known
+
+
 def test_a_large_stream_equals_a_small_one(spark, large, tmp_path):
     folder = data_dir("sf0.001")
     jobs = (feed_stream.stream_ingest_typed, feed_stream.stream_quarantine, feed_stream.stream_fact_append)
